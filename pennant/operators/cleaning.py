@@ -143,3 +143,149 @@ def row_count_report(table_name: str, before: DataFrame, after: DataFrame) -> Da
                      F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("rows_after"))
     return agg.select(F.lit(table_name).alias("table_name"), "rows_before", "rows_after",
                       (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+
+
+# Whitespace as Python's str.strip() sees it, as a regular-expression class for SQL.
+_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{001C}-\x{001F}]"
+_STRIP = f"'^{_WS}+|{_WS}+$'"
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# The cleaned long table in plain SQL over stat_events and team_aliases.
+CLEAN_EVENTS_SQL = f"""
+WITH k AS (
+  SELECT *, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key
+  FROM stat_events
+  WHERE statistic IN ({_sql_list(vocab.VALID_STATS)})
+    AND player IS NOT NULL AND player <> '' AND NOT REGEXP_FULL_MATCH(player, '[0-9]+')
+    AND player <> 'Team | Roster' AND value IS NOT NULL AND value <> 0
+)
+SELECT MIN(k.entry_id) AS entry_id, k.year, k.league, k.statistic, k.player,
+       COALESCE(a.franchise, k.team_key) AS team, k.value,
+       ARG_MIN(k.loaded_at, k.entry_id) AS loaded_at
+FROM k LEFT JOIN team_aliases a ON a.alias = k.team_key
+GROUP BY k.year, k.league, k.statistic, k.player, COALESCE(a.franchise, k.team_key), k.value
+"""
+
+
+def with_clean_events(body: str) -> str:
+    """Prefix SQL that reads ``clean_events`` with its definition as a common table expression."""
+    body = body.strip()
+    cte = f"clean_events AS ({CLEAN_EVENTS_SQL})"
+    if body[:4].upper() == "WITH":
+        return f"WITH {cte},{body[4:]}"
+    return f"WITH {cte}\n{body}"
+
+
+# Rows the page screen keeps, in plain SQL over leader_rows.
+_NUM = f"REGEXP_REPLACE(REPLACE(value, ',', ''), {_STRIP}, '', 'g')"
+_NUMBER_RE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SCREEN_RAW_ROWS_SQL = f"""
+SELECT src_order, year, league, statistic, player, team, value, scraped_at
+FROM leader_rows
+WHERE statistic <> '' AND player <> '' AND value <> ''
+  AND LOWER(statistic) NOT IN ({_sql_list(vocab.HEADER_WORDS)})
+  AND {" AND ".join(f"POSITION('{m}' IN statistic) = 0" for m in vocab.NAV_MARKERS)}
+  AND statistic NOT IN ({_sql_list(vocab.JUNK_STATS)})
+  AND NOT REGEXP_FULL_MATCH(player, '[0-9]+') AND player <> 'Team | Roster'
+  AND REGEXP_MATCHES({_NUM}, '{_NUMBER_RE}')
+  AND TRY_CAST({_NUM} AS DOUBLE) <> 0
+"""
+
+# The leaders table built from raw rows, in plain SQL.
+BUILD_LEADERS_SQL = f"""
+WITH k AS (
+  SELECT src_order, year, league, statistic, player,
+         NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key,
+         CASE WHEN REGEXP_MATCHES({_NUM}, '{_NUMBER_RE}') THEN TRY_CAST({_NUM} AS DOUBLE) END AS v
+  FROM leader_rows
+  WHERE statistic IN ({_sql_list(vocab.VALID_STATS)})
+    AND player IS NOT NULL AND player <> '' AND NOT REGEXP_FULL_MATCH(player, '[0-9]+')
+    AND player <> 'Team | Roster'
+)
+SELECT MIN(k.src_order) AS src_order, k.year, k.league, k.statistic, k.player,
+       COALESCE(a.franchise, k.team_key) AS team, k.v AS value
+FROM k LEFT JOIN team_aliases a ON a.alias = k.team_key
+WHERE k.v IS NOT NULL AND k.v <> 0
+GROUP BY k.year, k.league, k.statistic, k.player, COALESCE(a.franchise, k.team_key), k.v
+"""
+
+# Raw rows the leaders cleaning rejects, with the first failing test.
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT src_order, year, league, statistic, player, team, value,
+    CASE WHEN statistic IS NULL OR statistic NOT IN ({_sql_list(vocab.VALID_STATS)}) THEN 'bad_label'
+         WHEN player IS NULL OR player = '' OR REGEXP_FULL_MATCH(player, '[0-9]+')
+              OR player = 'Team | Roster' THEN 'junk_player'
+         WHEN NOT REGEXP_MATCHES({_NUM}, '{_NUMBER_RE}') THEN 'bad_value'
+         WHEN TRY_CAST({_NUM} AS DOUBLE) = 0 THEN 'zero_value' END AS reason
+  FROM leader_rows
+) WHERE reason IS NOT NULL
+"""
+
+# Repeated entries of the loaded long table removed, earliest load kept.
+DEDUP_EXACT_SQL = """
+SELECT MIN(entry_id) AS entry_id, year, league, statistic, player, team, value,
+       ARG_MIN(loaded_at, entry_id) AS loaded_at
+FROM stat_events GROUP BY year, league, statistic, player, team, value
+"""
+
+# The number each raw value reads as.
+COERCE_NUMERIC_SQL = f"""
+SELECT src_order, value,
+       CASE WHEN REGEXP_MATCHES({_NUM}, '{_NUMBER_RE}') THEN TRY_CAST({_NUM} AS DOUBLE) END AS number
+FROM leader_rows
+"""
+
+# Every raw team text with its franchise and row count.
+NORMALIZE_TEAM_SQL = f"""
+WITH r AS (
+  SELECT team AS raw_team, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key,
+         COUNT(*) AS rows
+  FROM leader_rows GROUP BY team
+)
+SELECT r.raw_team, COALESCE(a.franchise, r.team_key) AS team, r.rows
+FROM r LEFT JOIN team_aliases a ON a.alias = r.team_key
+"""
+
+_PLAYER_SLUGS = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in vocab.INGEST_STATS.items())
+_FIG = f"REGEXP_REPLACE(value, {_STRIP}, '', 'g')"
+
+# Pivot groups (year, league, player, raw team) of screened rows, before keeping one per key.
+PLAYER_GROUPS_SQL = f"""
+WITH s AS ({SCREEN_RAW_ROWS_SQL}),
+b AS (
+  SELECT year, league, player, team, src_order,
+         CASE REGEXP_REPLACE(REGEXP_REPLACE(LOWER(statistic), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')
+              {_PLAYER_SLUGS} END AS col,
+         CASE WHEN REGEXP_MATCHES({_FIG}, '{_NUMBER_RE}') THEN TRY_CAST({_FIG} AS DOUBLE) END AS fig
+  FROM s
+)
+SELECT year, league, player, team,
+  {", ".join(f"FIRST(fig ORDER BY src_order) FILTER (WHERE col = '{c}') AS {c}" for c in vocab.PLAYER_STATS)}
+FROM b WHERE col IS NOT NULL AND fig IS NOT NULL
+GROUP BY year, league, player, team
+"""
+
+# The wide player table built from raw rows.
+BUILD_PLAYERS_SQL = f"""
+WITH g AS ({PLAYER_GROUPS_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY year, league, player ORDER BY team) AS rn FROM g),
+k AS (SELECT *, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key FROM r WHERE rn = 1)
+SELECT k.year, k.league, k.player AS player_name, COALESCE(a.franchise, k.team_key) AS team,
+       {", ".join(f"k.{c}" for c in vocab.PLAYER_STATS)}
+FROM k LEFT JOIN team_aliases a ON a.alias = k.team_key
+"""
+
+# Rows before and after cleaning for the leaders and players tables.
+CLEANING_AUDIT_SQL = f"""
+SELECT 'leaders' AS table_name, (SELECT COUNT(*) FROM leader_rows) AS rows_before,
+       (SELECT COUNT(*) FROM ({BUILD_LEADERS_SQL})) AS rows_after,
+       (SELECT COUNT(*) FROM leader_rows) - (SELECT COUNT(*) FROM ({BUILD_LEADERS_SQL})) AS rows_removed
+UNION ALL
+SELECT 'players', (SELECT COUNT(*) FROM ({PLAYER_GROUPS_SQL})), (SELECT COUNT(*) FROM ({BUILD_PLAYERS_SQL})),
+       (SELECT COUNT(*) FROM ({PLAYER_GROUPS_SQL})) - (SELECT COUNT(*) FROM ({BUILD_PLAYERS_SQL}))
+"""

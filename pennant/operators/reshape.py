@@ -108,3 +108,50 @@ def pivot_player_best(events: DataFrame, report_map=vocab.REPORT_MAP) -> DataFra
                          & F.col("value").isNotNull()))
     return base.groupBy("player", "stat").agg(
         F.max("value").alias("best"), F.countDistinct("year").alias("seasons"))
+
+
+def _sql_pairs(pairs) -> str:
+    return ", ".join(f"('{a}', '{b}')" for a, b in pairs)
+
+
+# The wide pivot of the loaded long table in plain SQL over stat_events.
+PIVOT_EVENTS_WIDE_SQL = f"""
+WITH m(statistic, col) AS (VALUES {_sql_pairs(vocab.REPORT_MAP)}),
+b AS (
+  SELECT e.year, e.league, e.player, e.team, e.statistic, e.entry_id, e.value, m.col
+  FROM stat_events e JOIN m ON e.statistic = m.statistic
+  WHERE e.player IS NOT NULL AND e.team IS NOT NULL AND e.value IS NOT NULL
+)
+SELECT year, league, player AS player_name, team,
+  {", ".join(f"FIRST(value ORDER BY statistic, entry_id) FILTER (WHERE col = '{c}') AS {c}" for c in WIDE_STATS)}
+FROM b GROUP BY year, league, player, team
+"""
+
+# The merged player-season table in plain SQL (a real full outer join).
+PLAYER_SEASONS_SQL = f"""
+WITH w AS ({PIVOT_EVENTS_WIDE_SQL})
+SELECT COALESCE(p.year, w.year) AS year, COALESCE(p.league, w.league) AS league,
+       COALESCE(p.player_name, w.player_name) AS player_name, COALESCE(p.team, w.team) AS team,
+       {", ".join((f"COALESCE(p.{c}, w.{c}) AS {c}" if c in vocab.PLAYER_STATS else f"w.{c} AS {c}") for c in SEASON_STATS)},
+       CAST(FLOOR(COALESCE(p.year, w.year) / 10) * 10 AS INTEGER) AS decade
+FROM season_players p FULL OUTER JOIN w
+  ON p.year = w.year AND p.league = w.league AND p.player_name = w.player_name AND p.team = w.team
+"""
+
+# Each player's best value and season count per report column.
+PIVOT_PLAYER_BEST_SQL = f"""
+WITH m(statistic, col) AS (VALUES {_sql_pairs(vocab.REPORT_MAP)})
+SELECT e.player, m.col AS stat, MAX(e.value) AS best, COUNT(DISTINCT e.year) AS seasons
+FROM stat_events e JOIN m ON e.statistic = m.statistic
+WHERE e.player IS NOT NULL AND e.value IS NOT NULL
+GROUP BY e.player, m.col
+"""
+
+
+def with_player_seasons(body: str) -> str:
+    """Prefix SQL that reads ``player_seasons`` with its definition."""
+    body = body.strip()
+    cte = f"player_seasons AS ({PLAYER_SEASONS_SQL})"
+    if body[:4].upper() == "WITH":
+        return f"WITH {cte},{body[4:]}"
+    return f"WITH {cte}\n{body}"

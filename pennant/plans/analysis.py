@@ -15,8 +15,9 @@ from pyspark.sql import Window
 from pennant import vocab
 from pennant.functions.names import fold_name
 from pennant.functions.text import decade_of
+from pennant.operators.cleaning import with_clean_events
 from pennant.operators.relations import exact_median, group_leaders
-from pennant.operators.reshape import pivot_events_wide
+from pennant.operators.reshape import PIVOT_EVENTS_WIDE_SQL, pivot_events_wide
 
 
 def season_stat_leaders(entries: DataFrame) -> DataFrame:
@@ -27,14 +28,14 @@ def season_stat_leaders(entries: DataFrame) -> DataFrame:
     return leaders.join(ties, keys).select(*keys, "player", "team", "value", "tied")
 
 
-SEASON_STAT_LEADERS_SQL = """
+SEASON_STAT_LEADERS_SQL = with_clean_events("""
 WITH kept AS (SELECT * FROM clean_events),
 best AS (SELECT year, league, statistic, MAX(value) AS value FROM kept GROUP BY 1, 2, 3),
 lead AS (SELECT k.* FROM kept k JOIN best b USING (year, league, statistic, value))
 SELECT year, league, statistic, player, team, value,
        COUNT(*) OVER (PARTITION BY year, league, statistic) AS tied
 FROM lead
-"""
+""")
 
 
 def player_career_summary(entries: DataFrame) -> DataFrame:
@@ -50,12 +51,12 @@ def player_career_summary(entries: DataFrame) -> DataFrame:
     )
 
 
-PLAYER_CAREER_SUMMARY_SQL = """
+PLAYER_CAREER_SUMMARY_SQL = with_clean_events("""
 SELECT player, COUNT(*) AS entries, COUNT(DISTINCT year) AS seasons,
        COUNT(DISTINCT league) AS leagues, COUNT(DISTINCT statistic) AS categories,
        COUNT(DISTINCT team) AS franchises, MIN(year) AS first_year, MAX(year) AS last_year
 FROM clean_events GROUP BY player
-"""
+""")
 
 
 def franchise_decade_appearances(entries: DataFrame) -> DataFrame:
@@ -68,11 +69,11 @@ def franchise_decade_appearances(entries: DataFrame) -> DataFrame:
     )
 
 
-FRANCHISE_DECADE_APPEARANCES_SQL = """
+FRANCHISE_DECADE_APPEARANCES_SQL = with_clean_events("""
 SELECT team, CAST(FLOOR(year / 10) * 10 AS INTEGER) AS decade, COUNT(*) AS entries,
        COUNT(DISTINCT player) AS players, COUNT(DISTINCT statistic) AS statistics
 FROM clean_events WHERE team IS NOT NULL GROUP BY 1, 2
-"""
+""")
 
 
 def two_league_player_years(players: DataFrame, events: DataFrame) -> DataFrame:
@@ -125,13 +126,13 @@ def consecutive_year_leaders(entries: DataFrame, min_seasons: int = 2) -> DataFr
     return out.select(*keys, "first_year", "last_year", "seasons")
 
 
-CONSECUTIVE_YEAR_LEADERS_SQL = """
+CONSECUTIVE_YEAR_LEADERS_SQL = with_clean_events("""
 WITH y AS (SELECT DISTINCT player, league, statistic, year FROM clean_events WHERE year IS NOT NULL),
 r AS (SELECT *, year - ROW_NUMBER() OVER (PARTITION BY player, league, statistic ORDER BY year) AS g FROM y)
 SELECT player, league, statistic, MIN(year) AS first_year, MAX(year) AS last_year,
        CAST(MAX(year) - MIN(year) + 1 AS INTEGER) AS seasons
 FROM r GROUP BY player, league, statistic, g HAVING MAX(year) - MIN(year) + 1 >= 2
-"""
+""")
 
 
 def cross_source_conflicts(players: DataFrame, events: DataFrame) -> DataFrame:
@@ -243,7 +244,7 @@ def stat_percentile_ranks(entries: DataFrame) -> DataFrame:
     return j.select("entry_id", *keys, "player", "value", "rank", pct.cast("double").alias("pct"))
 
 
-STAT_PERCENTILE_RANKS_SQL = """
+STAT_PERCENTILE_RANKS_SQL = with_clean_events("""
 SELECT entry_id, year, league, statistic, player, value,
        RANK() OVER (PARTITION BY year, league, statistic ORDER BY value DESC) AS rank,
        CASE WHEN COUNT(*) OVER (PARTITION BY year, league, statistic) = 1 THEN 1.0
@@ -251,7 +252,7 @@ SELECT entry_id, year, league, statistic, player, value,
                   - RANK() OVER (PARTITION BY year, league, statistic ORDER BY value DESC))
                  / (COUNT(*) OVER (PARTITION BY year, league, statistic) - 1.0) END AS pct
 FROM clean_events
-"""
+""")
 
 
 def stat_value_outliers(entries: DataFrame, spread: float = 10.0) -> DataFrame:
@@ -271,7 +272,7 @@ def stat_value_outliers(entries: DataFrame, spread: float = 10.0) -> DataFrame:
         F.when(F.col("mad") > 0, F.col("__dev") / F.col("mad")).alias("score"))
 
 
-STAT_VALUE_OUTLIERS_SQL = """
+STAT_VALUE_OUTLIERS_SQL = with_clean_events("""
 WITH m AS (SELECT statistic, MEDIAN(value) AS median FROM clean_events GROUP BY statistic),
 d AS (SELECT c.statistic, MEDIAN(ABS(c.value - m.median)) AS mad
       FROM clean_events c JOIN m USING (statistic) GROUP BY c.statistic)
@@ -280,7 +281,7 @@ SELECT c.entry_id, c.statistic, c.player, c.year, c.value, m.median,
 FROM clean_events c JOIN m USING (statistic) JOIN d USING (statistic)
 WHERE (d.mad > 0 AND ABS(c.value - m.median) > 10 * d.mad)
    OR (d.mad = 0 AND c.value <> m.median)
-"""
+""")
 
 
 def late_row_profile(rows: DataFrame, buckets: int = 64) -> DataFrame:
@@ -327,3 +328,22 @@ SELECT league, COUNT(*) AS rows,
          AS max_lag_seconds
 FROM r GROUP BY league
 """
+
+
+CROSS_SOURCE_CONFLICTS_SQL = f"""
+WITH w AS ({PIVOT_EVENTS_WIDE_SQL}),
+j AS (SELECT p.*, {", ".join(f"w.{c} AS ev_{c}" for c in vocab.PLAYER_STATS)}
+      FROM season_players p JOIN w
+        ON p.year = w.year AND p.league = w.league AND p.player_name = w.player_name AND p.team = w.team)
+{" UNION ALL ".join(f"SELECT year, league, player_name, team, '{c}' AS stat, {c} AS players_value, ev_{c} AS events_value FROM j WHERE {c} IS NOT NULL AND ev_{c} IS NOT NULL AND {c} <> ev_{c}" for c in vocab.PLAYER_STATS)}
+"""
+
+PEAK_TREND_FIT_SQL = """
+WITH p AS (
+  SELECT league, year, MAX(home_runs) AS hr FROM season_players
+  WHERE league IN ('AL', 'NL') AND home_runs IS NOT NULL AND year IS NOT NULL GROUP BY league, year
+)
+SELECT league, COUNT(*) AS seasons, REGR_SLOPE(hr, year) AS slope, REGR_INTERCEPT(hr, year) AS intercept,
+       CASE WHEN VAR_POP(hr) = 0 THEN 1.0 ELSE REGR_R2(hr, year) END AS r2
+FROM p GROUP BY league HAVING COUNT(*) >= 2
+"""

@@ -73,3 +73,25 @@ def page_refetch_changes(pages: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"),
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("latest_page_id"))
     return g.where(F.col("fetches") >= 2)
+
+
+# The expected-page manifest in plain SQL (base URL and seasons as the job's defaults).
+PAGE_MANIFEST_SQL = """
+WITH e AS (
+  SELECT CAST(y.range AS INTEGER) AS year, l.league,
+         'https://leaders.example/yearly/yr' || CAST(y.range AS VARCHAR) || l.letter || '.shtml' AS url
+  FROM range(2000, 2024) y, (VALUES ('AL', 'a'), ('NL', 'n')) l(league, letter)
+), f AS (
+  SELECT url, COUNT(*) AS fetches, FIRST(status ORDER BY fetched_at DESC, page_id DESC) AS latest_status
+  FROM leader_pages GROUP BY url
+)
+SELECT e.year, e.league, e.url, COALESCE(f.fetches, 0) AS fetches, f.latest_status
+FROM e LEFT JOIN f ON e.url = f.url
+"""
+
+PAGE_REFETCH_CHANGES_SQL = """
+SELECT url, COUNT(*) AS fetches, COUNT(DISTINCT html) AS versions, MIN(fetched_at) AS first_fetch,
+       MAX(fetched_at) AS last_fetch, FIRST(page_id ORDER BY fetched_at DESC, page_id DESC) AS latest_page_id
+FROM leader_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+GROUP BY url HAVING COUNT(*) >= 2
+"""

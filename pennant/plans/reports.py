@@ -16,7 +16,7 @@ from pennant import vocab
 from pennant.functions.numbers import exact_mean, round_half_even, whole_or_three_places
 from pennant.functions.text import is_all_digits
 from pennant.operators.relations import minmax_scale
-from pennant.operators.reshape import SEASON_STATS, pivot_player_best
+from pennant.operators.reshape import SEASON_STATS, pivot_player_best, with_player_seasons
 
 EVENT_VIEW = ("year", "league", "statistic", "player", "team", "value")
 
@@ -207,3 +207,95 @@ def filter_domains(ps: DataFrame, events: DataFrame, stats=SEASON_STATS) -> Data
     columns = (counts.select(stack.alias("s")).where(F.col("s.n") > 0)
                      .select(F.lit("stat_column").alias("dimension"), F.col("s.value").alias("value")))
     return bounds.unionByName(leagues).unionByName(teams).unionByName(statistics).unionByName(columns)
+
+
+# Plain-SQL statements of the report datasets (tables as views under their names).
+
+KPI_SUMMARY_SQL = with_player_seasons("""
+SELECT (SELECT COUNT(DISTINCT player_name) FROM player_seasons) AS players,
+       (SELECT COUNT(DISTINCT year) FROM player_seasons) AS seasons,
+       COALESCE((SELECT CAST(TRUNC(MAX(home_runs)) AS BIGINT) FROM player_seasons), 0) AS hr_max,
+       COALESCE((SELECT MAX(batting_avg) FROM player_seasons), 0.0) AS ba_max,
+       (SELECT COUNT(*) FROM stat_events) AS entries,
+       (SELECT COUNT(*) FROM player_seasons) AS player_seasons
+""")
+
+PEAK_BY_SEASON_SQL = with_player_seasons("""
+SELECT year, MAX(home_runs) AS home_runs FROM player_seasons WHERE year IS NOT NULL GROUP BY year
+""")
+
+STAT_HISTOGRAM_SQL = with_player_seasons("""
+WITH v AS (SELECT batting_avg AS v FROM player_seasons WHERE batting_avg IS NOT NULL),
+s AS (SELECT MIN(v) AS lo, MAX(v) AS hi, AVG(v) AS mean, COUNT(*) AS n FROM v),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1
+                  ELSE LEAST(CAST(FLOOR((v.v - s.lo) / ((s.hi - s.lo) / 20)) AS INTEGER) + 1, 20) END AS bin
+      FROM v, s),
+c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin),
+bins AS (SELECT CAST(UNNEST(CASE WHEN hi = lo THEN [1] ELSE RANGE(1, 21) END) AS INTEGER) AS bin,
+                lo, hi, mean FROM s WHERE n > 0)
+SELECT bins.bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + (bins.bin - 1) * ((hi - lo) / 20) END AS lo,
+       CASE WHEN hi = lo THEN hi ELSE lo + bins.bin * ((hi - lo) / 20) END AS hi,
+       COALESCE(c.n, 0) AS n, mean
+FROM bins LEFT JOIN c ON bins.bin = c.bin
+""")
+
+DECADE_COMPARE_SQL = with_player_seasons("""
+SELECT decade,
+       CAST(ROUND_EVEN(AVG(CAST(home_runs AS DECIMAL(30,10))), 3) AS DOUBLE) AS home_runs,
+       CAST(ROUND_EVEN(AVG(CAST(batting_avg AS DECIMAL(30,10))), 3) AS DOUBLE) AS batting_avg,
+       CAST(decade AS VARCHAR) || 's' AS decade_label
+FROM player_seasons WHERE decade IS NOT NULL GROUP BY decade
+""")
+
+LEADERS_TABLE_SQL = """
+SELECT year, league, statistic, player, team, value,
+       CASE WHEN value = FLOOR(value) THEN CAST(CAST(value AS DECIMAL(38,0)) AS VARCHAR)
+            ELSE PRINTF('%.3f', value) END AS value_text
+FROM stat_events
+WHERE (statistic IS NULL OR statistic NOT IN ('East', 'West', 'Central', 'A.L.', 'N.L.'))
+  AND (player IS NULL OR NOT (player = 'Team | Roster' OR REGEXP_FULL_MATCH(player, '[0-9]+')))
+  AND value IS NOT NULL AND value <> 0
+ORDER BY year DESC, league NULLS LAST, statistic NULLS LAST, player NULLS LAST, team NULLS LAST,
+         value NULLS LAST
+LIMIT 200
+"""
+
+TEAM_APPEARANCES_SQL = """
+SELECT * FROM (
+  SELECT team, COUNT(*) AS leader_appearances FROM stat_events WHERE team IS NOT NULL
+  GROUP BY team ORDER BY leader_appearances DESC, team LIMIT 15
+) ORDER BY leader_appearances, team DESC
+"""
+
+SCATTER_PAIRS_SQL = with_player_seasons("""
+SELECT home_runs, batting_avg, player_name, team, year FROM player_seasons
+WHERE home_runs IS NOT NULL AND batting_avg IS NOT NULL
+""")
+
+LEADERS_TIMELINE_SQL = """
+SELECT year, league, statistic, player, team, value FROM stat_events ORDER BY year DESC
+"""
+
+RAW_EXPLORER_SQL = with_player_seasons("SELECT * FROM player_seasons ORDER BY year DESC")
+
+FILTER_PLAYERS_SQL = """
+SELECT * FROM season_players
+WHERE year BETWEEN 1950 AND 1999 AND league = 'AL' AND team IN ('Herons', 'Lanterns')
+"""
+
+FILTER_EVENTS_SQL = """
+SELECT * FROM stat_events WHERE year BETWEEN 1950 AND 1999 AND statistic = 'Home Runs'
+"""
+
+FILTER_DOMAINS_SQL = with_player_seasons(f"""
+SELECT 'year_min' AS dimension, CAST(MIN(year) AS VARCHAR) AS value FROM player_seasons HAVING MIN(year) IS NOT NULL
+UNION ALL SELECT 'year_max', CAST(MAX(year) AS VARCHAR) FROM player_seasons HAVING MAX(year) IS NOT NULL
+UNION ALL SELECT DISTINCT 'league', league FROM player_seasons WHERE league IS NOT NULL
+UNION ALL SELECT DISTINCT 'team', team FROM player_seasons WHERE team IS NOT NULL
+UNION ALL SELECT DISTINCT 'statistic', statistic FROM stat_events WHERE statistic IS NOT NULL
+UNION ALL SELECT 'stat_column', col FROM (
+  SELECT UNNEST([{", ".join(f"'{c}'" for c in SEASON_STATS)}]) AS col,
+         UNNEST([{", ".join(f"COUNT({c})" for c in SEASON_STATS)}]) AS n FROM player_seasons
+) WHERE n > 0
+""")
