@@ -285,6 +285,10 @@ def season_stat_leaders(spark, folder):
     return analysis.season_stat_leaders(_clean_events(spark, folder))
 
 
+def stat_leader_margins(spark, folder):
+    return analysis.stat_leader_margins(_clean_events(spark, folder))
+
+
 def player_career_summary(spark, folder):
     return analysis.player_career_summary(_clean_events(spark, folder))
 

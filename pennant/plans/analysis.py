@@ -347,3 +347,38 @@ SELECT league, COUNT(*) AS seasons, REGR_SLOPE(hr, year) AS slope, REGR_INTERCEP
        CASE WHEN VAR_POP(hr) = 0 THEN 1.0 ELSE REGR_R2(hr, year) END AS r2
 FROM p GROUP BY league HAVING COUNT(*) >= 2
 """
+
+
+def stat_leader_margins(entries: DataFrame) -> DataFrame:
+    """How far each season's leader stood above the next value, per league and statistic.
+
+    ``leader_value`` is the largest value, ``leaders`` the entries tied at it,
+    ``runner_up_value`` the largest value below it (null when none) and
+    ``margin`` their difference.  Works on distinct values with their counts:
+    the top value is an aggregate, and the runner-up an aggregate over the
+    values below it, so no group is ever sorted as a whole.
+    """
+    keys = ["year", "league", "statistic"]
+    counted = (entries.where(F.col("value").isNotNull())
+                      .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__n")))
+    top = counted.groupBy(*keys).agg(F.max_by(F.struct("value", "__n"), "value").alias("t"))
+    below = counted.join(top, keys).where(F.col("value") < F.col("t.value"))
+    second = below.groupBy(*keys).agg(F.max("value").alias("runner_up_value"))
+    out = top.join(second, keys, "left")
+    return out.select(*keys, F.col("t.value").alias("leader_value"), F.col("t.__n").alias("leaders"),
+                      "runner_up_value", (F.col("t.value") - F.col("runner_up_value")).alias("margin"))
+
+
+STAT_LEADER_MARGINS_SQL = with_clean_events("""
+WITH c AS (
+  SELECT year, league, statistic, value, COUNT(*) AS n FROM clean_events
+  WHERE value IS NOT NULL GROUP BY year, league, statistic, value
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY year, league, statistic ORDER BY value DESC) AS rk FROM c
+)
+SELECT a.year, a.league, a.statistic, a.value AS leader_value, a.n AS leaders,
+       b.value AS runner_up_value, a.value - b.value AS margin
+FROM r a LEFT JOIN r b
+  ON a.year = b.year AND a.league = b.league AND a.statistic = b.statistic AND b.rk = 2
+WHERE a.rk = 1
+""")
