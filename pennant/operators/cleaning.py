@@ -100,17 +100,16 @@ def clean_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
         & F.col("value").isNotNull() & (F.col("value") != 0)
     )
     kept = map_team(kept, aliases)
-    keys = list(vocab.ENTRY_COLUMNS)
-    first = F.min(F.struct("entry_id", "loaded_at"))
-    out = kept.groupBy(*keys).agg(first.alias("first"))
-    return out.select("first.entry_id", *keys, "first.loaded_at")
+    return dedup_exact(kept)
 
 
 def dedup_exact(events: DataFrame) -> DataFrame:
     """One row per distinct entry (six columns, null equal to null): the smallest entry_id."""
     keys = list(vocab.ENTRY_COLUMNS)
-    out = events.groupBy(*keys).agg(F.min(F.struct("entry_id", "loaded_at")).alias("first"))
-    return out.select("first.entry_id", *keys, "first.loaded_at")
+    # min and min_by keep fixed-width buffers, so Spark can use hash aggregation.
+    out = events.groupBy(*keys).agg(F.min("entry_id").alias("entry_id"),
+                                    F.min_by("loaded_at", "entry_id").alias("loaded_at"))
+    return out.select("entry_id", *keys, "loaded_at")
 
 
 def dedup_keyed(players: DataFrame, key=vocab.PLAYER_KEY) -> DataFrame:

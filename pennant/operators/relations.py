@@ -74,29 +74,38 @@ def minmax_scale(df: DataFrame, group: str, value: str, out: str = "scaled",
     return df.withColumn(out, scaled)
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+def weighted_median(counted: DataFrame, keys: list[str], value: str, weight: str,
+                    out: str = "median") -> DataFrame:
+    """Exact median per group of values given with their multiplicities.
 
-    Works on distinct values with their multiplicities: rows are first counted
-    per (group, value), a map-side combined aggregate, and the running count
-    over the distinct values locates the middle positions.  A group holding a
-    large share of the rows costs only as much as its distinct values.
+    ``counted`` holds one row per (group, value) with its count in
+    ``weight``.  A running sum over the distinct values, ordered, locates the
+    middle position(s); for an even total the two middle values are averaged.
     """
-    counted = (df.where(F.col(value).isNotNull())
-                 .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     wall = Window.partitionBy(*keys)
-    ranked = (counted.withColumn("__hi", F.sum("__c").over(w))
-                     .withColumn("__n", F.sum("__c").over(wall))
-                     .withColumn("__lo", F.col("__hi") - F.col("__c") + 1))
+    ranked = (counted.withColumn("__hi", F.sum(weight).over(w))
+                     .withColumn("__n", F.sum(weight).over(wall))
+                     .withColumn("__lo", F.col("__hi") - F.col(weight) + 1))
     lower = F.floor((F.col("__n") + 1) / 2)
     upper = F.ceil((F.col("__n") + 1) / 2)
     hit_lo = (F.col("__lo") <= lower) & (lower <= F.col("__hi"))
     hit_hi = (F.col("__lo") <= upper) & (upper <= F.col("__hi"))
     picked = ranked.where(hit_lo | hit_hi)
     return picked.groupBy(*keys).agg(
-        ((F.max(F.when(hit_lo, F.col(value))) + F.max(F.when(hit_hi, F.col(value)))) / 2).alias(out),
-        F.max("__n").alias("n"))
+        ((F.max(F.when(hit_lo, F.col(value))) + F.max(F.when(hit_hi, F.col(value)))) / 2).alias(out))
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    Rows are first counted per (group, value), a map-side combined
+    aggregate, so a group holding a large share of the rows costs only as
+    much as its distinct values.
+    """
+    counted = (df.where(F.col(value).isNotNull())
+                 .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
+    return weighted_median(counted, keys, value, "__c", out)
 
 
 def null_last(c: Column) -> list[Column]:

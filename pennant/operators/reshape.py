@@ -69,9 +69,15 @@ def pivot_events_wide(events: DataFrame, report_map=vocab.REPORT_MAP) -> DataFra
                           col.alias("__col"))
                   .where(F.col("__col").isNotNull() & F.col("player").isNotNull()
                          & F.col("team").isNotNull() & F.col("value").isNotNull()))
-    ordering = F.struct("statistic", "entry_id")
-    aggs = [F.min_by("value", F.when(F.col("__col") == c, ordering)).alias(c)
-            for c in dict.fromkeys(c for _, c in report_map)]
+    # The labels of one column are tried in text order, each taking its earliest
+    # entry: the same as ordering by (statistic, entry_id), with numeric buffers
+    # only, so the pivot runs as a hash aggregate.
+    labels: dict[str, list[str]] = {}
+    for label, c in report_map:
+        labels.setdefault(c, []).append(label)
+    aggs = [F.coalesce(*[F.min_by("value", F.when(F.col("statistic") == lb, F.col("entry_id")))
+                         for lb in sorted(lbs)]).alias(c)
+            for c, lbs in labels.items()]
     out = base.groupBy("year", "league", "player", "team").agg(*aggs)
     return out.withColumnRenamed("player", "player_name")
 

@@ -16,7 +16,7 @@ from pennant import vocab
 from pennant.functions.names import fold_name
 from pennant.functions.text import decade_of
 from pennant.operators.cleaning import with_clean_events
-from pennant.operators.relations import exact_median, group_leaders
+from pennant.operators.relations import group_leaders, weighted_median
 from pennant.operators.reshape import PIVOT_EVENTS_WIDE_SQL, pivot_events_wide
 
 
@@ -258,18 +258,26 @@ FROM clean_events
 def stat_value_outliers(entries: DataFrame, spread: float = 10.0) -> DataFrame:
     """Entries far from their statistic's median, measured in median absolute deviations.
 
-    Both medians are exact and computed from per-value counts, so each
-    statistic (a handful of very large groups) reduces to its distinct values.
+    Both medians are exact.  They come from one table of per-value counts:
+    the median of the values, then the median of each distinct value's
+    distance from it weighted by its count.  Each statistic (a handful of very
+    large groups) thus reduces to its distinct values, and the entries are
+    read once more only to flag the outliers.
     """
-    m = exact_median(entries, ["statistic"], "value", "median").drop("n")
-    dev = entries.join(m, "statistic").withColumn("__dev", F.abs(F.col("value") - F.col("median")))
-    d = exact_median(dev, ["statistic"], "__dev", "mad").drop("n")
-    j = dev.join(d, "statistic")
-    flag = (((F.col("mad") > 0) & (F.col("__dev") > spread * F.col("mad")))
+    counted = (entries.where(F.col("value").isNotNull())
+                      .groupBy("statistic", "value").agg(F.count(F.lit(1)).alias("__w")))
+    m = weighted_median(counted, ["statistic"], "value", "__w", "median")
+    dev = (counted.join(m, "statistic")
+                  .select("statistic", F.abs(F.col("value") - F.col("median")).alias("__dev"), "__w"))
+    d = weighted_median(dev, ["statistic"], "__dev", "__w", "mad")
+    limits = m.join(d, "statistic")
+    j = entries.where(F.col("value").isNotNull()).join(limits, "statistic")
+    dist = F.abs(F.col("value") - F.col("median"))
+    flag = (((F.col("mad") > 0) & (dist > spread * F.col("mad")))
             | ((F.col("mad") == 0) & (F.col("value") != F.col("median"))))
     return j.where(flag).select(
         "entry_id", "statistic", "player", "year", "value", "median",
-        F.when(F.col("mad") > 0, F.col("__dev") / F.col("mad")).alias("score"))
+        F.when(F.col("mad") > 0, dist / F.col("mad")).alias("score"))
 
 
 STAT_VALUE_OUTLIERS_SQL = with_clean_events("""
@@ -294,8 +302,8 @@ def late_row_profile(rows: DataFrame, buckets: int = 64) -> DataFrame:
     window over the ranges, and the running maximum inside a range uses a
     window partitioned by range.
     """
-    lo = rows.select(F.min("src_order")).scalar()
-    hi = rows.select(F.max("src_order")).scalar()
+    span = rows.select(F.struct(F.min("src_order").alias("lo"), F.max("src_order").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     width = F.greatest(F.lit(1).cast("bigint"), F.ceil((hi - lo + 1) / buckets))
     t = F.unix_micros(F.col("scraped_at"))
     based = rows.select("league", "src_order", t.alias("__t"),

@@ -95,8 +95,9 @@ def stat_histogram(ps: DataFrame, column: str = "batting_avg", bins: int = 20) -
     vals = ps.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                      F.avg("v").alias("mean"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # One scalar subquery carries both bounds; Spark evaluates it once.
+    bounds = stats.select(F.struct("lo", "hi").alias("b")).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / bins
     bin_expr = (F.when(hi == lo, F.lit(1))
                  .otherwise(F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins)))).cast("int")
@@ -178,13 +179,18 @@ def scatter_pairs(ps: DataFrame, x: str = "home_runs", y: str = "batting_avg") -
 
 
 def leaders_timeline(events: DataFrame) -> DataFrame:
-    """Every entry, newest season first, uncapped."""
-    return events.select(*EVENT_VIEW).orderBy(F.desc("year"))
+    """Every entry, newest season first, uncapped.
+
+    Later sort keys order rows within a season; they also let the range
+    partitioner of the global sort split one large season over many tasks.
+    """
+    return events.select(*EVENT_VIEW).orderBy(F.desc("year"), *[F.asc_nulls_last(c) for c in EVENT_VIEW[1:]])
 
 
 def raw_explorer(table: DataFrame) -> DataFrame:
-    """A whole table, newest season first."""
-    return table.orderBy(F.desc("year"))
+    """A whole table, newest season first (other columns order rows within a season)."""
+    rest = [F.asc_nulls_last(c) for c in table.columns if c != "year"]
+    return table.orderBy(F.desc("year"), *rest)
 
 
 def filter_domains(ps: DataFrame, events: DataFrame, stats=SEASON_STATS) -> DataFrame:
