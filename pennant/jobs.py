@@ -44,11 +44,17 @@ def quarantine_rejected_rows(spark, folder):
 
 
 def clean_events(spark, folder):
-    return _clean_events(spark, folder)
+    """Cleaned long table; counts before and after are observed while it runs (``CleaningCounts``)."""
+    al = t.team_aliases(spark, folder)
+    counts = storage.CleaningCounts("events")
+    return counts.track(t.stat_events(spark, folder), lambda ev: cleaning.clean_events(ev, al))
 
 
 def clean_players(spark, folder):
-    return cleaning.clean_players(t.season_players(spark, folder), t.team_aliases(spark, folder))
+    """Cleaned wide table; counts before and after are observed while it runs."""
+    al = t.team_aliases(spark, folder)
+    counts = storage.CleaningCounts("players")
+    return counts.track(t.season_players(spark, folder), lambda p: cleaning.clean_players(p, al))
 
 
 def normalize_team(spark, folder):

@@ -7,6 +7,8 @@ table whose column types follow the half-parses rule.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from pennant.sources.csv_lines import csv_scan
 
 REQUIRED_FILES = ("events.csv", "players.csv")
 
+log = logging.getLogger("pennant")
+
 
 def with_file_parts(df: DataFrame) -> DataFrame:
     """Add ``folder`` and ``base`` (file name within the folder) from ``file_name``."""
@@ -191,4 +195,6 @@ def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFram
         expected = out.count()
         if stored != expected:
             raise RuntimeError(f"stored {stored} rows of {table} but expected {expected}")
+        log.info("imported %s: %d rows from %d files; columns %s", path, stored, len(file_names),
+                 ", ".join(c for c, _ in cols))
     return report

@@ -10,6 +10,7 @@ marker, so they see the old or the new table, never a mix.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -22,6 +23,8 @@ from pennant.operators.reshape import build_players, leader_row_groups
 from pennant.sources import tables
 from pennant.sources.html_rows import page_cells
 
+log = logging.getLogger("pennant")
+
 
 def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = None,
                    fmt: str = "parquet", **options) -> int:
@@ -84,8 +87,10 @@ def store_leaders(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataF
     Returns the stored table and the rows before/after report.
     """
     leaders = build_leaders(rows, aliases)
-    write_verified(leaders, path)
+    written = write_verified(leaders, path)
     stored = rows.sparkSession.read.parquet(path)
+    before = rows.count()
+    log.info("leaders: %d rows before cleaning, %d after, %d removed", before, written, before - written)
     return stored, row_count_report("leaders", rows, stored)
 
 
@@ -93,9 +98,35 @@ def store_players(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataF
     """Build the wide player table from screened raw rows, write it and report the key de-duplication."""
     screened = screen_raw_rows(rows)
     players = build_players(screened, aliases)
-    write_verified(players, path)
+    written = write_verified(players, path)
     stored = rows.sparkSession.read.parquet(path)
-    return stored, row_count_report("players", leader_row_groups(screened), stored)
+    groups = leader_row_groups(screened)
+    before = groups.count()
+    log.info("players: %d pivot groups before de-duplication, %d after", before, written)
+    return stored, row_count_report("players", groups, stored)
+
+
+class CleaningCounts:
+    """Row counts of one cleaning step, gathered while the cleaned rows are computed.
+
+    ``track`` attaches observations to the input and output; after any action
+    on the returned output, ``report()`` gives the counts without another pass.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self._before = Observation(f"{name}_before")
+        self._after = Observation(f"{name}_after")
+
+    def track(self, before: DataFrame, clean) -> DataFrame:
+        observed_in = before.observe(self._before, F.count(F.lit(1)).alias("rows"))
+        return clean(observed_in).observe(self._after, F.count(F.lit(1)).alias("rows"))
+
+    def report(self) -> dict:
+        b, a = self._before.get["rows"], self._after.get["rows"]
+        out = {"table_name": self.name, "rows_before": b, "rows_after": a, "rows_removed": b - a}
+        log.info("%s: %d rows before cleaning, %d after, %d removed", self.name, b, a, b - a)
+        return out
 
 
 def cleaning_audit(rows: DataFrame, aliases: DataFrame) -> DataFrame:

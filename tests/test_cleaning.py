@@ -133,3 +133,29 @@ def test_clean_players_rows_come_from_input(spark, odd):
     mapped = map_team(players, al)
     assert out.exceptAll(mapped.select(*out.columns)).count() == 0
     assert out.count() == out.select("year", "league", "player_name").distinct().count()
+
+
+def test_observed_cleaning_counts(spark, odd):
+    from pennant.plans.storage import CleaningCounts
+    events, al = tables.stat_events(spark, odd), tables.team_aliases(spark, odd)
+    counts = CleaningCounts("events")
+    out = counts.track(events, lambda ev: cleaning.clean_events(ev, al))
+    n = out.count()
+    report = counts.report()
+    assert report["rows_before"] == events.count() and report["rows_after"] == n
+    assert report["rows_removed"] == report["rows_before"] - n
+
+
+def test_upsert_replaces_keys_and_keeps_the_rest(spark, odd):
+    from pennant.plans.storage import upsert_season_players
+    stored = tables.season_players(spark, odd)
+    rows, al = tables.leader_rows(spark, odd), tables.team_aliases(spark, odd)
+    fresh = reshape.build_players(cleaning.screen_raw_rows(rows), al)
+    merged = upsert_season_players(stored, fresh)
+    keys = ["year", "league", "player_name"]
+    assert merged.join(fresh.select(*keys), keys, "left_semi").exceptAll(fresh).count() == 0
+    assert fresh.exceptAll(merged).count() == 0
+    untouched = stored.join(fresh.select(*keys), keys, "left_anti")
+    rest = merged.join(fresh.select(*keys), keys, "left_anti")
+    assert rest.exceptAll(untouched).count() == 0 and untouched.exceptAll(rest).count() == 0
+    assert rest.where(F.col("player_name").isNull()).count() == stored.where(F.col("player_name").isNull()).count()
