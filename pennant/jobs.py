@@ -16,7 +16,6 @@ from pennant.plans import analysis, imports, pages, presets, reports, storage
 from pennant.session import work_path
 from pennant.sources import tables as t
 from pennant.sources.csv_lines import csv_scan as _csv_scan
-from pennant.sources.html_rows import page_cells
 from pennant.streaming import leaders as stream_leaders
 from pennant.streaming import pages as stream_pages
 from pennant.streaming import volume as stream_volume

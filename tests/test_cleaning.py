@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from helpers import EVENT_SCHEMA, aliases, raw_rows, sorted_rows
+from helpers import aliases, raw_rows, sorted_rows
 from pennant.operators import cleaning, reshape
 from pennant.operators.teams import map_team
 from pennant.plans import presets
