@@ -63,3 +63,10 @@ def map_values(c: Column, mapping: dict[str, str] | tuple[tuple[str, str], ...])
 def decade_of(year: Column) -> Column:
     """Year rounded down to a multiple of ten, as an integer."""
     return (F.floor(year / 10) * 10).cast("int")
+
+
+def display_label(column: Column, labels: dict[str, str] | None = None) -> Column:
+    """Chart label of a stat column: its report label when known, ``_`` as spaces, title case."""
+    from pennant import vocab
+    known = map_values(column, labels or vocab.REPORT_LABELS)
+    return F.initcap(F.translate(F.coalesce(known, column), "_", " "))

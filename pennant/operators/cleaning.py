@@ -21,6 +21,11 @@ EVENT_COLUMNS = ("entry_id", "year", "league", "statistic", "player", "team", "v
 PLAYER_COLUMNS = ("year", "league", "player_name", "team") + vocab.PLAYER_STATS
 
 
+def drop_null_keys(df: DataFrame, keys) -> DataFrame:
+    """Rows whose ``keys`` are all present (year, statistic and player for entries)."""
+    return df.dropna(subset=list(keys))
+
+
 def screen_condition(statistic: Column, player: Column, value: Column,
                      junk_stats=vocab.JUNK_STATS) -> Column:
     """True for a row a leader page reader keeps.

@@ -43,3 +43,19 @@ def csv_scan(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", null_markers(split_fields(F.col("line"))).alias("fields"))
     j = body.join(headers, body.file_name == headers.h_file, "left")
     return j.select("file_name", "line_no", "header", "fields")
+
+
+def read_csv_files(spark, path: str, markers=vocab.CSV_NULL_TOKENS) -> DataFrame:
+    """Read headed CSV files from storage with every column as text.
+
+    Doubled quotes inside quoted fields are unescaped, fields are not
+    trimmed, and the missing-value markers become null (an empty field
+    included), as a text-only CSV read does.
+    """
+    raw = (spark.read.option("header", "true").option("escape", '"').option("quote", '"')
+                .option("inferSchema", "false")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                .csv(path))
+    marker_set = F.array(*[F.lit(m) for m in markers])
+    return raw.select(*[F.when(F.array_contains(marker_set, F.col(f"`{c}`")), F.lit(None))
+                         .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
