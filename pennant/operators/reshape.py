@@ -48,7 +48,11 @@ def build_players(screened: DataFrame, aliases: DataFrame, order: str = "src_ord
     is an aggregate of one row per group (``min_by`` on the team), so a player
     with many rows is combined before any shuffle.
     """
-    groups = leader_row_groups(screened, order)
+    return players_from_groups(leader_row_groups(screened, order), aliases)
+
+
+def players_from_groups(groups: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Keep the smallest-raw-team pivot group per year, league and player, then fold the team."""
     ordering = F.struct(F.col("team").isNull(), F.col("team"))
     best = (groups.groupBy("year", "league", F.col("player").alias("player_name"))
                   .agg(F.min_by(F.struct("team", *vocab.PLAYER_STATS), ordering).alias("g")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 from pennant.operators.cleaning import build_leaders, row_count_report, screen_raw_rows
-from pennant.operators.reshape import build_players, leader_row_groups
+from pennant.operators.reshape import build_players, leader_row_groups, players_from_groups
 from pennant.sources import tables
 from pennant.sources.html_rows import page_cells
 
@@ -97,11 +97,12 @@ def store_leaders(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataF
 def store_players(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Build the wide player table from screened raw rows, write it and report the key de-duplication."""
     screened = screen_raw_rows(rows)
-    players = build_players(screened, aliases)
+    groups = leader_row_groups(screened)
+    seen = Observation("player_groups")
+    players = players_from_groups(groups.observe(seen, F.count(F.lit(1)).alias("rows")), aliases)
     written = write_verified(players, path)
     stored = rows.sparkSession.read.parquet(path)
-    groups = leader_row_groups(screened)
-    before = groups.count()
+    before = seen.get["rows"]
     log.info("players: %d pivot groups before de-duplication, %d after", before, written)
     return stored, row_count_report("players", groups, stored)
 
