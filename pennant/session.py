@@ -22,6 +22,21 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster: many initial shuffle partitions that
+# adaptive execution coalesces to ~256 MB each, splitting of skewed join
+# partitions, and scan splits sized so a task's input fits executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def get_session(app_name: str = "pennant", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for pennant jobs.

@@ -58,3 +58,53 @@ def test_import_report_errors(spark):
            for r in imports.import_report(df, aliases(spark, [("Anaheim Angels", "Angels")])).collect()}
     assert got == {("ok", "events"): (1, True), ("ok", "players"): (1, True),
                    ("ok", "awards"): (None, False), ("half", "events"): (None, False)}
+
+
+def _python_fields(line):
+    import csv
+    fields = next(csv.reader([line])) if line else [""]
+    return fields
+
+
+def test_scan_matches_python_csv_reader(spark, odd):
+    from pennant import vocab
+    from pennant.sources import tables
+    lines = tables.import_lines(spark, odd)
+    markers = set(vocab.CSV_NULL_TOKENS)
+    header = {}
+    want = {}
+    for r in lines.collect():
+        f = _python_fields(r.line)
+        if r.line_no == 1:
+            header[r.file_name] = f
+        else:
+            want[(r.file_name, r.line_no)] = [None if x in markers else x for x in f]
+    got = {(r.file_name, r.line_no): (r.header, r.fields) for r in csv_scan(lines).collect()}
+    assert set(got) == set(want)
+    for k, (h, fields) in got.items():
+        assert fields == want[k], (k, fields, want[k])
+        assert h == header.get(k[0])
+
+
+def test_types_match_brute_force(spark, odd):
+    import re
+    from pennant.sources import tables
+    scanned = imports.with_file_parts(csv_scan(tables.import_lines(spark, odd)))
+    rows = scanned.collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r)
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    want = {}
+    for f, rs in by_file.items():
+        if any(len(r.fields) != len(r.header) for r in rs):
+            continue
+        for i, name in enumerate(rs[0].header):
+            vals = [r.fields[i] for r in rs if r.fields[i] is not None]
+            parsed = [float(v.strip()) for v in vals if number.fullmatch(v.strip())]
+            numeric = len(parsed) >= 1 and 2 * len(parsed) >= len(vals)
+            kind = ("BIGINT" if all(p == int(p) for p in parsed) else "DOUBLE") if numeric else "STRING"
+            want[(f, i + 1)] = (name, kind, len(vals), len(vals) - len(parsed) if numeric else 0)
+    got = {(r.file_name, r.position): (r.column_name, r.inferred_type, r.non_null, r.nulls_added)
+           for r in imports.infer_types(scanned).collect()}
+    assert got == want
