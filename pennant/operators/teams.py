@@ -57,7 +57,7 @@ def alias_closure(aliases: DataFrame, max_rounds: int | None = None) -> DataFram
 
     Returns ``alias, final, steps``.
     """
-    edges = aliases.select("alias", "franchise").dropDuplicates(["alias"])
+    edges = aliases.groupBy("alias").agg(F.min("franchise").alias("franchise"))
     n = edges.count()
     rounds = max_rounds or max(1, (max(n, 1) - 1).bit_length() + 1)
     names = edges.select(F.col("alias").alias("name"))

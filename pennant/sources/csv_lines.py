@@ -19,9 +19,13 @@ FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 def split_fields(line: Column) -> Column:
     """The raw fields of a CSV line, quotes removed, as an array of strings."""
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    quoted = lambda x: x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    unquote = lambda x: F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"')
-    return F.transform(raw, lambda x: F.when(quoted(x), unquote(x)).otherwise(x))
+
+    def unquote(x: Column) -> Column:
+        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+        inner = F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"')
+        return F.when(quoted, inner).otherwise(x)
+
+    return F.transform(raw, unquote)
 
 
 def null_markers(fields: Column, markers=vocab.CSV_NULL_TOKENS) -> Column:
