@@ -198,21 +198,26 @@ def filter_domains(ps: DataFrame, events: DataFrame, stats=SEASON_STATS) -> Data
 
     Season bounds, leagues and teams come from the player-season table,
     statistics from the entries, and stat columns are those with any value.
-    Every part is an aggregate; the parts are unioned.
+    The merged table is read twice (one aggregate, one distinct), then the
+    parts are unioned.
     """
-    bounds = ps.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).select(
-        F.explode(F.array(F.struct(F.lit("year_min").alias("dimension"), F.col("lo").cast("string").alias("value")),
-                          F.struct(F.lit("year_max").alias("dimension"), F.col("hi").cast("string").alias("value"))))
-        .alias("d")).select("d.*").where(F.col("value").isNotNull())
-    leagues = ps.where(F.col("league").isNotNull()).select(F.lit("league").alias("dimension"), F.col("league").alias("value")).distinct()
-    teams = ps.where(F.col("team").isNotNull()).select(F.lit("team").alias("dimension"), F.col("team").alias("value")).distinct()
+    # One aggregate gives the season bounds and each stat column's value count.
+    summary = ps.agg(F.min("year").alias("lo"), F.max("year").alias("hi"),
+                     *[F.count(c).alias(c) for c in stats])
+    entries = F.array(
+        F.struct(F.lit("year_min").alias("dimension"), F.col("lo").cast("string").alias("value")),
+        F.struct(F.lit("year_max").alias("dimension"), F.col("hi").cast("string").alias("value")),
+        *[F.struct(F.lit("stat_column").alias("dimension"),
+                   F.when(F.col(c) > 0, F.lit(c)).alias("value")) for c in stats])
+    fixed = summary.select(F.explode(entries).alias("d")).select("d.*").where(F.col("value").isNotNull())
+    # One distinct pass gives the leagues and teams.
+    labels = F.array(F.struct(F.lit("league").alias("dimension"), F.col("league").alias("value")),
+                     F.struct(F.lit("team").alias("dimension"), F.col("team").alias("value")))
+    named = (ps.select(F.explode(labels).alias("d")).select("d.*")
+               .where(F.col("value").isNotNull()).distinct())
     statistics = events.where(F.col("statistic").isNotNull()).select(
         F.lit("statistic").alias("dimension"), F.col("statistic").alias("value")).distinct()
-    counts = ps.agg(*[F.count(c).alias(c) for c in stats])
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("value"), F.col(c).alias("n")) for c in stats]))
-    columns = (counts.select(stack.alias("s")).where(F.col("s.n") > 0)
-                     .select(F.lit("stat_column").alias("dimension"), F.col("s.value").alias("value")))
-    return bounds.unionByName(leagues).unionByName(teams).unionByName(statistics).unionByName(columns)
+    return fixed.unionByName(named).unionByName(statistics)
 
 
 # Plain-SQL statements of the report datasets (tables as views under their names).
