@@ -135,3 +135,27 @@ def test_percentile_rank_is_partition_independent(spark, small):
         assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_heatmap_brute_force(spark, small):
+    from pennant import vocab
+    ev = tables.stat_events(spark, small).toPandas()
+    cols = dict(vocab.REPORT_MAP)
+    ev = ev[ev.statistic.isin(list(cols)) & ev.player.notna() & ev.value.notna()].copy()
+    ev["stat"] = ev.statistic.map(cols)
+    best = ev.groupby(["player", "stat"]).value.max()
+    cats = best.groupby(level=0).size()
+    chosen = sorted([(-n, p) for p, n in cats.items() if n >= 2])[:30]
+    stats = sorted(set(best.index.get_level_values(1)))
+    want = {}
+    for s in stats:
+        vals = {p: best.get((p, s)) for _, p in chosen}
+        present = [v for v in vals.values() if v is not None]
+        lo, hi = (min(present), max(present)) if present else (None, None)
+        for n, p in chosen:
+            v = vals[p]
+            scaled = 0.5 if not present or hi <= lo else (None if v is None else (v - lo) / (hi - lo))
+            want[(p, s)] = (-n, v, None if scaled is None else round(scaled, 9))
+    got = {(r.player, r.stat): (r.categories, r.value, None if r.scaled is None else round(r.scaled, 9))
+           for r in reports.dominance_heatmap(tables.stat_events(spark, small)).collect()}
+    assert got == want

@@ -108,3 +108,63 @@ def test_types_match_brute_force(spark, odd):
     got = {(r.file_name, r.position): (r.column_name, r.inferred_type, r.non_null, r.nulls_added)
            for r in imports.infer_types(scanned).collect()}
     assert got == want
+
+
+def test_import_report_brute_force(spark, odd):
+    import csv
+    import re
+    from pennant import vocab
+    from pennant.sources import tables
+    lines = tables.import_lines(spark, odd)
+    al = {r.alias: r.franchise for r in tables.team_aliases(spark, odd).collect()}
+    markers = set(vocab.CSV_NULL_TOKENS)
+    files = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        fields = next(csv.reader([r.line])) if r.line else [""]
+        files.setdefault(r.file_name, []).append([None if f in markers else f for f in fields])
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def num(v):
+        t = None if v is None else v.replace(",", "").strip()
+        return float(t) if t is not None and number.fullmatch(t) else None
+
+    def junk(p):
+        return p is None or p == "" or p.isdigit() or p == "Team | Roster"
+
+    def team(t):
+        t = None if t is None else (t.strip() or None)
+        return al.get(t, t)
+
+    want = {}
+    folders = {}
+    for f in files:
+        folder, base = f.rsplit("/", 1)
+        folders.setdefault(folder, set()).add(base)
+    for f, rows in files.items():
+        folder, base = f.rsplit("/", 1)
+        name = base[:-4]
+        header, body = rows[0], rows[1:]
+        if not {"events.csv", "players.csv"} <= folders[folder] or any(len(b) != len(header) for b in body):
+            want[(folder, name)] = None
+            continue
+        col = {h: i for i, h in reversed(list(enumerate(header)))}
+
+        def get(b, c):
+            return b[col[c]] if c in col else None
+
+        if base == "events.csv":
+            kept = set()
+            for b in body:
+                v = num(get(b, "value"))
+                if get(b, "statistic") in vocab.VALID_STATS and not junk(get(b, "player")) and v not in (None, 0):
+                    kept.add((get(b, "year"), get(b, "league"), get(b, "statistic"), get(b, "player"),
+                              team(get(b, "team")), v))
+            want[(folder, name)] = len(kept)
+        elif base == "players.csv":
+            want[(folder, name)] = len({(get(b, "year"), get(b, "league"), get(b, "player_name"))
+                                        for b in body if not junk(get(b, "player_name"))})
+        else:
+            want[(folder, name)] = len(body)
+    got = {(r.folder, r.table_name): r.rows
+           for r in imports.import_report(lines, tables.team_aliases(spark, odd)).collect()}
+    assert got == want
