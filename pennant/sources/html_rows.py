@@ -182,4 +182,6 @@ def page_cells(pages: DataFrame) -> DataFrame:
     row_index (document order within the page), statistic, player, team, value.
     """
     ok = fetched_pages(pages).select("page_id", "year", "league", "html")
+    # A page without a table tag yields nothing; skip it before the Python step.
+    ok = ok.where(F.col("html").rlike("(?i)<table"))
     return ok.mapInPandas(_extract_batches, ROW_SCHEMA)
