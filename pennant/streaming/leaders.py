@@ -35,6 +35,16 @@ def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int
     return cleaned.join(b, cond, "left_anti")
 
 
+def write_entries(entries: DataFrame, target: str, batch_id: int) -> None:
+    """Write a batch's new entries by season.
+
+    Range-partitioning on (year, src_order) first keeps each season in a few
+    files (a large season still spreads over several tasks), instead of one
+    file per season per task.
+    """
+    overwrite_batch(entries.repartitionByRange("year", "src_order"), target, batch_id, ("year",))
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The leaders table as ingested so far: one row per entry with its smallest src_order."""
     rows = spark.read.parquet(target)
@@ -46,7 +56,7 @@ def start_leader_ingest(spark: SparkSession, source: str, aliases: DataFrame, ta
                         checkpoint: str, max_files_per_trigger: int | None = None):
     """Start an available-now stream from the raw rows at ``source`` into ``target``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(new_entries(batch, aliases, target, batch_id), target, batch_id, ("year",))
+        write_entries(new_entries(batch, aliases, target, batch_id), target, batch_id)
 
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
@@ -82,7 +92,7 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
         batch = batch.persist()
         try:
             fresh = new_entries(batch, aliases, entries_path, batch_id)
-            overwrite_batch(fresh, entries_path, batch_id, ("year",))
+            write_entries(fresh, entries_path, batch_id)
             touched = build_leaders(batch, aliases).select("year", "league").distinct()
             current = (spark.read.parquet(entries_path).where(F.col("batch_id") <= batch_id)
                             .join(touched.select("year").distinct(), "year", "left_semi"))
