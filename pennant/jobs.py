@@ -294,6 +294,14 @@ def stat_leader_margins(spark, folder):
     return analysis.stat_leader_margins(_clean_events(spark, folder))
 
 
+def player_peak_seasons(spark, folder):
+    return analysis.player_peak_seasons(_clean_events(spark, folder))
+
+
+def franchise_name_timeline(spark, folder):
+    return analysis.franchise_name_timeline(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
+
+
 def player_career_summary(spark, folder):
     return analysis.player_career_summary(_clean_events(spark, folder))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pennant import vocab
 from pennant.functions.names import fold_name
 from pennant.functions.text import decade_of
-from pennant.operators.cleaning import with_clean_events
+from pennant.operators.cleaning import _STRIP, with_clean_events
 from pennant.operators.relations import group_leaders, weighted_median
 from pennant.operators.reshape import PIVOT_EVENTS_WIDE_SQL, pivot_events_wide
 
@@ -390,3 +390,78 @@ FROM r a LEFT JOIN r b
   ON a.year = b.year AND a.league = b.league AND a.statistic = b.statistic AND b.rk = 2
 WHERE a.rk = 1
 """)
+
+
+def player_peak_seasons(entries: DataFrame) -> DataFrame:
+    """Each player's best season per statistic, against that player's own median.
+
+    One row per (player, statistic): ``seasons`` with an entry, ``best_value``
+    (largest value), ``best_year`` (earliest season holding it),
+    ``median_value`` (exact median of the player's values, each entry
+    counted) and ``above_median`` (best minus median).  The median works on
+    per-value counts, so a player with very many entries costs only their
+    distinct values.
+    """
+    keys = ["player", "statistic"]
+    rows = entries.where(F.col("value").isNotNull() & F.col("player").isNotNull())
+    summary = rows.groupBy(*keys).agg(
+        F.countDistinct("year").alias("seasons"),
+        F.max("value").alias("best_value"))
+    best_year = (rows.join(summary.select(*keys, "best_value"), keys)
+                     .where(F.col("value") == F.col("best_value"))
+                     .groupBy(*keys).agg(F.min("year").alias("best_year")))
+    counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__w"))
+    median = weighted_median(counted, keys, "value", "__w", "median_value")
+    out = summary.join(best_year, keys).join(median, keys)
+    return out.select(*keys, "seasons", "best_value", "best_year", "median_value",
+                      (F.col("best_value") - F.col("median_value")).alias("above_median"))
+
+
+PLAYER_PEAK_SEASONS_SQL = with_clean_events("""
+WITH r AS (SELECT * FROM clean_events WHERE value IS NOT NULL AND player IS NOT NULL),
+s AS (SELECT player, statistic, COUNT(DISTINCT year) AS seasons, MAX(value) AS best_value,
+             MEDIAN(value) AS median_value
+      FROM r GROUP BY player, statistic),
+b AS (SELECT r.player, r.statistic, MIN(r.year) AS best_year
+      FROM r JOIN s ON r.player = s.player AND r.statistic = s.statistic AND r.value = s.best_value
+      GROUP BY r.player, r.statistic)
+SELECT s.player, s.statistic, s.seasons, s.best_value, b.best_year, s.median_value,
+       s.best_value - s.median_value AS above_median
+FROM s JOIN b ON s.player = b.player AND s.statistic = b.statistic
+""")
+
+
+def franchise_name_timeline(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Printed team names behind each franchise per season, from raw leader rows.
+
+    One row per (franchise, year) with a non-empty team: the distinct printed
+    names (whitespace stripped, sorted, joined by `` | ``), their count and
+    the rows.  A franchise printed under two names in one season, or under a
+    new name from one season on, marks a rename or relocation.  Rows are
+    counted per printed name first, so only distinct names are folded and
+    collected.
+    """
+    from pennant.functions.text import empty_to_null, strip_text
+    from pennant.operators.teams import map_team
+    printed = (rows.select("year", empty_to_null(strip_text(F.col("team"))).alias("printed"))
+                   .where(F.col("printed").isNotNull())
+                   .groupBy("year", "printed").agg(F.count(F.lit(1)).alias("__n")))
+    mapped = map_team(printed.withColumn("franchise", F.col("printed")), aliases, "franchise")
+    return mapped.groupBy("franchise", "year").agg(
+        F.array_join(F.array_sort(F.collect_list("printed")), " | ").alias("printed_names"),
+        F.count(F.lit(1)).alias("names"),
+        F.sum("__n").cast("bigint").alias("rows"))
+
+
+FRANCHISE_NAME_TIMELINE_SQL = f"""
+WITH p AS (
+  SELECT year, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS printed, COUNT(*) AS n
+  FROM leader_rows GROUP BY 1, 2
+)
+SELECT COALESCE(a.franchise, p.printed) AS franchise, p.year,
+       STRING_AGG(p.printed, ' | ' ORDER BY p.printed) AS printed_names, COUNT(*) AS names,
+       SUM(p.n) AS rows
+FROM p LEFT JOIN team_aliases a ON a.alias = p.printed
+WHERE p.printed IS NOT NULL
+GROUP BY 1, 2
+"""
