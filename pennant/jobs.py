@@ -32,10 +32,12 @@ def _player_seasons(spark: SparkSession, folder: str) -> DataFrame:
 # -- screening and cleaning ------------------------------------------------
 
 def screen_raw_rows(spark, folder):
+    """Raw leader rows a page reader keeps: headers, navigation, junk players and non-numbers dropped; value stays text."""
     return cleaning.screen_raw_rows(t.leader_rows(spark, folder))
 
 
 def quarantine_rejected_rows(spark, folder):
+    """Raw rows the leaders cleaning rejects, each with its first failing test, written aside for review."""
     rejected = cleaning.quarantine_rejected_rows(t.leader_rows(spark, folder))
     path = work_path(spark, "quarantine")
     storage.write_verified(rejected, path)
@@ -57,52 +59,62 @@ def clean_players(spark, folder):
 
 
 def normalize_team(spark, folder):
+    """Every raw team text with the franchise it folds to and how many rows carry it."""
     return teams.team_counts(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
 
 
 def coerce_numeric(spark, folder):
+    """Each raw row's text figure read as a number, null where it is not one."""
     from pyspark.sql import functions as F
     from pennant.functions.numbers import parse_number
     return t.leader_rows(spark, folder).select("src_order", "value", parse_number(F.col("value")).alias("number"))
 
 
 def cleaning_audit(spark, folder):
+    """Rows before and after cleaning for the leaders and players tables built from raw rows."""
     return storage.cleaning_audit(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
 
 
 def dedup_exact(spark, folder):
+    """The loaded long table with repeated entries removed, keeping each entry's earliest load."""
     return cleaning.dedup_exact(t.stat_events(spark, folder))
 
 
 def dedup_keyed(spark, folder):
+    """The stored wide table with one whole row per season, league and player name."""
     return cleaning.dedup_keyed(t.season_players(spark, folder))
 
 
 # -- building and storing tables ----------------------------------------------
 
 def build_leaders(spark, folder):
+    """Clean raw rows into the typed long leaders table, write it, verify the stored count, read it back."""
     stored, _ = storage.store_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
                                       work_path(spark, "leaders"))
     return stored
 
 
 def build_players(spark, folder):
+    """Pivot screened raw rows into the wide player-season table, write it and read it back."""
     stored, _ = storage.store_players(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
                                       work_path(spark, "players"))
     return stored
 
 
 def write_leaders_by_year(spark, folder):
+    """Store the leaders table in one folder per season (sorted files) and read it back."""
     leaders = cleaning.build_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
     return storage.write_leaders_by_year(leaders, work_path(spark, "leaders_by_year"))
 
 
 def leaders_csv_export(spark, folder):
+    """Write the leaders table as headed CSV for download and read it back as text."""
     leaders = cleaning.build_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
     return storage.export_leaders_csv(leaders, work_path(spark, "leaders_csv"))
 
 
 def upsert_season_players(spark, folder):
+    """Merge freshly pivoted player seasons into the stored wide table and publish a new version."""
     rows, aliases = t.leader_rows(spark, folder), t.team_aliases(spark, folder)
     fresh = reshape.build_players(cleaning.screen_raw_rows(rows), aliases)
     return storage.upsert_season_players(t.season_players(spark, folder), fresh,
@@ -110,10 +122,12 @@ def upsert_season_players(spark, folder):
 
 
 def catalog_summary(spark, folder):
+    """Each stored table with its row count and column names."""
     return storage.catalog_summary(spark, folder)
 
 
 def player_seasons(spark, folder):
+    """The merged player-season table (stored wide rows plus pivoted entries), written for the reports."""
     path = work_path(spark, "player_seasons")
     storage.write_verified(_player_seasons(spark, folder), path)
     return spark.read.parquet(path)
@@ -122,22 +136,27 @@ def player_seasons(spark, folder):
 # -- pages ------------------------------------------------------------------
 
 def extract_leader_rows(spark, folder):
+    """Leader rows cut from stored pages and screened as a page reader does."""
     return pages.extract_leader_rows(t.leader_pages(spark, folder))
 
 
 def page_yield(spark, folder):
+    """Rows each stored page yields, so failed, empty and tableless fetches show up."""
     return pages.page_yield(t.leader_pages(spark, folder))
 
 
 def page_manifest(spark, folder):
+    """Expected yearly leader-page URLs for 2000-2023 with fetch counts and the latest status."""
     return pages.page_manifest(t.leader_pages(spark, folder), "https://leaders.example/yearly", 2000, 2023)
 
 
 def page_refetch_changes(spark, folder):
+    """Pages fetched successfully more than once and how many distinct versions they returned."""
     return pages.page_refetch_changes(t.leader_pages(spark, folder))
 
 
 def scrape_pages_to_tables(spark, folder):
+    """Whole scraper run over stored pages: screened rows, leaders table and players table written."""
     return storage.scrape_pages_to_tables(t.leader_pages(spark, folder), t.team_aliases(spark, folder),
                                           work_path(spark, "scrape"))
 
@@ -145,14 +164,17 @@ def scrape_pages_to_tables(spark, folder):
 # -- CSV drops -----------------------------------------------------------------
 
 def csv_scan(spark, folder):
+    """Dropped CSV lines split into text fields under their file's header."""
     return _csv_scan(t.import_lines(spark, folder))
 
 
 def infer_types(spark, folder):
+    """Each dropped CSV column's type by the half-parses rule, with the values it turns to null."""
     return imports.infer_types(imports.with_file_parts(_csv_scan(t.import_lines(spark, folder))))
 
 
 def import_csv_drops(spark, folder):
+    """Load every dropped CSV folder into typed tables and report rows or an error per file."""
     return imports.write_import_tables(spark, t.import_lines(spark, folder), t.team_aliases(spark, folder),
                                        work_path(spark, "imported"))
 
@@ -160,58 +182,72 @@ def import_csv_drops(spark, folder):
 # -- presets and lookups ---------------------------------------------------
 
 def top_hr(spark, folder):
+    """The twenty highest single-season home-run totals."""
     return presets.top_hr(t.season_players(spark, folder))
 
 
 def top_avg(spark, folder):
+    """The twenty highest single-season batting averages."""
     return presets.top_avg(t.season_players(spark, folder))
 
 
 def hr_by_league(spark, folder):
+    """Per league and season: mean home runs, distinct players and distinct leader statistics."""
     return presets.hr_by_league(t.season_players(spark, folder), t.stat_events(spark, folder))
 
 
 def stat_leaders_by_year(spark, folder):
+    """The fifty newest leader entries with the player's home runs and average."""
     return presets.stat_leaders_by_year(t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
 def team_stat_leaders(spark, folder):
+    """The twenty teams with the most leader appearances."""
     return presets.team_stat_leaders(t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
 def player_dominance(spark, folder):
+    """The twenty players who led most often."""
     return presets.player_dominance(t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
 def decade_summary(spark, folder):
+    """Player seasons, mean home runs and mean average per decade."""
     return presets.decade_summary(t.season_players(spark, folder))
 
 
 def events_by_year(spark, folder):
+    """The fifty newest leader entries."""
     return presets.events_by_year(t.stat_events(spark, folder))
 
 
 def al_vs_nl_hr(spark, folder):
+    """Each season's AL and NL home-run leaders side by side."""
     return presets.al_vs_nl_hr(t.season_players(spark, folder))
 
 
 def top_hitters_per_team(spark, folder):
+    """Each team's best-ever batting average and who set it."""
     return presets.top_hitters_per_team(t.season_players(spark, folder))
 
 
 def lookup_year(spark, folder):
+    """The 1998 player rows with every category they led in their league."""
     return presets.lookup_year(t.season_players(spark, folder), t.stat_events(spark, folder), 1998)
 
 
 def lookup_player(spark, folder):
+    """Players whose name contains 'mar', per season, with the categories they led."""
     return presets.lookup_player(t.season_players(spark, folder), t.stat_events(spark, folder), "mar")
 
 
 def lookup_statistic(spark, folder):
+    """Leader entries whose label contains 'Runs', newest first, with home runs and average."""
     return presets.lookup_statistic(t.stat_events(spark, folder), t.season_players(spark, folder), "Runs")
 
 
 def sql_passthrough(spark, folder):
+    """An example of user SQL with a positional parameter over the events and players tables."""
     from pennant.plans.sql import run_sql
     return run_sql(spark, folder,
                    "SELECT year, league, COUNT(*) AS entries FROM events WHERE year >= ? "
@@ -219,154 +255,190 @@ def sql_passthrough(spark, folder):
 
 
 def run_named_query(spark, folder):
+    """Run one preset chosen by name (here the home-run leaders)."""
     return presets.run_preset("top_hr", t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
 # -- report datasets ------------------------------------------------------------
 
 def pivot_events_wide(spark, folder):
+    """The long table pivoted to one wide row per season, league, player and team."""
     return reshape.pivot_events_wide(t.stat_events(spark, folder))
 
 
 def pivot_player_best(spark, folder):
+    """Each player's best value and season count per report column."""
     return reshape.pivot_player_best(t.stat_events(spark, folder))
 
 
 def kpi_summary(spark, folder):
+    """The dashboard's headline figures."""
     return reports.kpi_summary(_player_seasons(spark, folder), t.stat_events(spark, folder))
 
 
 def peak_by_season(spark, folder):
+    """The largest home-run total of each season."""
     return reports.peak_by_season(_player_seasons(spark, folder))
 
 
 def stat_histogram(spark, folder):
+    """Batting average over player seasons in twenty equal-width bins, with the mean."""
     return reports.stat_histogram(_player_seasons(spark, folder))
 
 
 def dominance_heatmap(spark, folder):
+    """Best values of the thirty players leading most categories, scaled per stat, with labels."""
     return reports.dominance_heatmap(t.stat_events(spark, folder))
 
 
 def decade_compare(spark, folder):
+    """Mean home runs and batting average per decade."""
     return reports.decade_compare(_player_seasons(spark, folder))
 
 
 def leaders_table(spark, folder):
+    """The 200 newest leader entries after the display filters, with a display value."""
     return reports.leaders_table(t.stat_events(spark, folder))
 
 
 def team_appearances(spark, folder):
+    """The fifteen teams with the most leader entries, smallest first."""
     return reports.team_appearances(t.stat_events(spark, folder))
 
 
 def scatter_pairs(spark, folder):
+    """Player seasons holding both home runs and batting average."""
     return reports.scatter_pairs(_player_seasons(spark, folder))
 
 
 def leaders_timeline(spark, folder):
+    """Every leader entry, newest season first."""
     return reports.leaders_timeline(t.stat_events(spark, folder))
 
 
 def raw_explorer(spark, folder):
+    """The whole merged player-season table, newest season first."""
     return reports.raw_explorer(_player_seasons(spark, folder))
 
 
 def filter_players(spark, folder):
+    """Player seasons 1950-1999 of the AL for two franchises."""
     return reports.filter_players(t.season_players(spark, folder), 1950, 1999, "AL", ["Herons", "Lanterns"])
 
 
 def filter_events(spark, folder):
+    """Home-run leader entries 1950-1999 in any league."""
     return reports.filter_events(t.stat_events(spark, folder), 1950, 1999, "Home Runs")
 
 
 def filter_domains(spark, folder):
+    """The seasons, leagues, teams, statistics and stat columns the dashboard offers."""
     return reports.filter_domains(_player_seasons(spark, folder), t.stat_events(spark, folder))
 
 
 # -- analyses ---------------------------------------------------------------------
 
 def season_stat_leaders(spark, folder):
+    """Who led each statistic in each league and season, ties kept."""
     return analysis.season_stat_leaders(_clean_events(spark, folder))
 
 
 def stat_leader_margins(spark, folder):
+    """How far each season's leader stood above the runner-up."""
     return analysis.stat_leader_margins(_clean_events(spark, folder))
 
 
 def player_peak_seasons(spark, folder):
+    """Each player's best season per statistic against their own median."""
     return analysis.player_peak_seasons(_clean_events(spark, folder))
 
 
 def franchise_name_timeline(spark, folder):
+    """Printed team names behind each franchise per season."""
     return analysis.franchise_name_timeline(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
 
 
 def player_career_summary(spark, folder):
+    """One line per player over all cleaned entries."""
     return analysis.player_career_summary(_clean_events(spark, folder))
 
 
 def franchise_decade_appearances(spark, folder):
+    """Leader entries per franchise and decade."""
     return analysis.franchise_decade_appearances(_clean_events(spark, folder))
 
 
 def two_league_player_years(spark, folder):
+    """Names listed in two leagues in one season, which league-blind joins count twice."""
     return analysis.two_league_player_years(t.season_players(spark, folder), t.stat_events(spark, folder))
 
 
 def consecutive_year_leaders(spark, folder):
+    """Runs of consecutive seasons a player led one statistic in one league."""
     return analysis.consecutive_year_leaders(_clean_events(spark, folder))
 
 
 def cross_source_conflicts(spark, folder):
+    """Player seasons where the stored wide row and the pivoted entries disagree."""
     return analysis.cross_source_conflicts(t.season_players(spark, folder), t.stat_events(spark, folder))
 
 
 def name_variant_groups(spark, folder):
+    """Player names that differ only by accents, footnote marks, case or spacing."""
     return analysis.name_variant_groups(t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
 def approx_distinct_players(spark, folder):
+    """Estimated distinct leader players per season and league."""
     return analysis.approx_distinct_players(t.stat_events(spark, folder))
 
 
 def approx_stat_quantiles(spark, folder):
+    """Approximate median, 90th and 99th percentile of each statistic."""
     return analysis.approx_stat_quantiles(_clean_events(spark, folder))
 
 
 def approx_frequent_leaders(spark, folder):
+    """Players holding at least one in a thousand cleaned entries."""
     return analysis.approx_frequent_leaders(_clean_events(spark, folder))
 
 
 def peak_trend_fit(spark, folder):
+    """Straight-line trend of each major league's peak home runs per season."""
     return analysis.peak_trend_fit(t.season_players(spark, folder))
 
 
 def league_season_coverage(spark, folder):
+    """Seasons each league's entries cover and the gaps inside that span."""
     return analysis.league_season_coverage(t.stat_events(spark, folder))
 
 
 def stat_percentile_ranks(spark, folder):
+    """Rank of every cleaned entry within its season, league and statistic."""
     return analysis.stat_percentile_ranks(_clean_events(spark, folder))
 
 
 def stat_value_outliers(spark, folder):
+    """Entries far from their statistic's median, such as mis-keyed figures."""
     return analysis.stat_value_outliers(_clean_events(spark, folder))
 
 
 def late_row_profile(spark, folder):
+    """How far scrape times run behind, per league, to size streaming lateness allowances."""
     rows = t.leader_rows(spark, folder)
     buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
     return analysis.late_row_profile(rows, buckets)
 
 
 def team_alias_closure(spark, folder):
+    """Every alias followed through chains of renames to its final franchise."""
     return teams.alias_closure(t.team_aliases(spark, folder))
 
 
 # -- streams ------------------------------------------------------------------------
 
 def stream_leader_ingest(spark, folder):
+    """Stream raw rows into the leaders table with a checkpoint; return the table."""
     base = work_path(spark, "stream_leader_ingest")
     return stream_leaders.ingest_leader_stream(
         spark, t.table_path(folder, "leader_rows"), t.team_aliases(spark, folder),
@@ -374,6 +446,7 @@ def stream_leader_ingest(spark, folder):
 
 
 def stream_season_counts(spark, folder):
+    """Stream raw rows and keep running entry, player and statistic counts per season and league."""
     base = work_path(spark, "stream_season_counts")
     q = stream_leaders.start_season_counts(
         spark, t.table_path(folder, "leader_rows"), t.team_aliases(spark, folder),
@@ -384,6 +457,7 @@ def stream_season_counts(spark, folder):
 
 
 def stream_scrape_volume(spark, folder):
+    """Stream raw rows and count them per league and hour of scrape time."""
     base = work_path(spark, "stream_scrape_volume")
     from pennant.streaming.common import run
     run(stream_volume.start_scrape_volume(spark, t.table_path(folder, "leader_rows"),
@@ -392,6 +466,7 @@ def stream_scrape_volume(spark, folder):
 
 
 def stream_page_extraction(spark, folder):
+    """Stream stored pages through extraction with a checkpoint; return the extracted rows."""
     base = work_path(spark, "stream_page_extraction")
     from pennant.streaming.common import run
     run(stream_pages.start_page_extraction(spark, t.table_path(folder, "leader_pages"),
