@@ -3,6 +3,7 @@
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -114,3 +115,29 @@ def test_page_extraction_stream(spark, small, tmp_path):
     got = sp.read_extracted(spark, str(tmp_path / "rows"))
     want = extract_leader_rows(tables.leader_pages(spark, small))
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_crash_after_write_before_commit_is_replayed_once(spark, small, tmp_path, monkeypatch):
+    src = _sorted_table(tables.table_path(small, "leader_rows"), "src_order")
+    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "leaders"), str(tmp_path / "ckpt")
+    al = tables.team_aliases(spark, small)
+    _land(src, land, 0, src.num_rows, 500)
+    calls = {"n": 0}
+    real_write = sl.write_entries
+
+    def crashing_write(entries, path, batch_id):
+        real_write(entries, path, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # made-up failure: the batch's files are written but the batch never commits
+            raise RuntimeError("simulated crash after writing batch output")
+
+    monkeypatch.setattr(sl, "write_entries", crashing_write)
+    query = sl.start_leader_ingest(spark, land, al, target, ckpt, max_files_per_trigger=1)
+    with pytest.raises(Exception, match="simulated crash"):
+        query.awaitTermination()
+    monkeypatch.setattr(sl, "write_entries", real_write)
+    run(sl.start_leader_ingest(spark, land, al, target, ckpt, max_files_per_trigger=1))
+    want = build_leaders(tables.leader_rows(spark, small), al)
+    assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(want)
+    assert spark.read.parquet(target).count() == want.count()
