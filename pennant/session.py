@@ -59,13 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     or a test), a folder under the session's warehouse directory is used and
     registered as the checkpoint directory.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = getattr(spark, "sparkContext", None)
+    if not root and context is not None:
+        root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_pennant_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
