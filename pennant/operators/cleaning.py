@@ -150,8 +150,8 @@ def row_count_report(table_name: str, before: DataFrame, after: DataFrame) -> Da
 
 
 # Whitespace as Python's str.strip() sees it, as a regular-expression class for SQL.
-_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{001C}-\x{001F}]"
-_STRIP = f"'^{_WS}+|{_WS}+$'"
+SQL_SPACE = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}\x{001C}-\x{001F}]"
+SQL_STRIP = f"'^{SQL_SPACE}+|{SQL_SPACE}+$'"
 
 
 def _sql_list(values) -> str:
@@ -161,7 +161,7 @@ def _sql_list(values) -> str:
 # The cleaned long table in plain SQL over stat_events and team_aliases.
 CLEAN_EVENTS_SQL = f"""
 WITH k AS (
-  SELECT *, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key
+  SELECT *, NULLIF(REGEXP_REPLACE(team, {SQL_STRIP}, '', 'g'), '') AS team_key
   FROM stat_events
   WHERE statistic IN ({_sql_list(vocab.VALID_STATS)})
     AND player IS NOT NULL AND player <> '' AND NOT REGEXP_FULL_MATCH(player, '[0-9]+')
@@ -185,7 +185,7 @@ def with_clean_events(body: str) -> str:
 
 
 # Rows the page screen keeps, in plain SQL over leader_rows.
-_NUM = f"REGEXP_REPLACE(REPLACE(value, ',', ''), {_STRIP}, '', 'g')"
+_NUM = f"REGEXP_REPLACE(REPLACE(value, ',', ''), {SQL_STRIP}, '', 'g')"
 _NUMBER_RE = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SCREEN_RAW_ROWS_SQL = f"""
 SELECT src_order, year, league, statistic, player, team, value, scraped_at
@@ -203,7 +203,7 @@ WHERE statistic <> '' AND player <> '' AND value <> ''
 BUILD_LEADERS_SQL = f"""
 WITH k AS (
   SELECT src_order, year, league, statistic, player,
-         NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key,
+         NULLIF(REGEXP_REPLACE(team, {SQL_STRIP}, '', 'g'), '') AS team_key,
          CASE WHEN REGEXP_MATCHES({_NUM}, '{_NUMBER_RE}') THEN TRY_CAST({_NUM} AS DOUBLE) END AS v
   FROM leader_rows
   WHERE statistic IN ({_sql_list(vocab.VALID_STATS)})
@@ -247,7 +247,7 @@ FROM leader_rows
 # Every raw team text with its franchise and row count.
 NORMALIZE_TEAM_SQL = f"""
 WITH r AS (
-  SELECT team AS raw_team, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key,
+  SELECT team AS raw_team, NULLIF(REGEXP_REPLACE(team, {SQL_STRIP}, '', 'g'), '') AS team_key,
          COUNT(*) AS rows
   FROM leader_rows GROUP BY team
 )
@@ -256,7 +256,7 @@ FROM r LEFT JOIN team_aliases a ON a.alias = r.team_key
 """
 
 _PLAYER_SLUGS = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in vocab.INGEST_STATS.items())
-_FIG = f"REGEXP_REPLACE(value, {_STRIP}, '', 'g')"
+_FIG = f"REGEXP_REPLACE(value, {SQL_STRIP}, '', 'g')"
 
 # Pivot groups (year, league, player, raw team) of screened rows, before keeping one per key.
 PLAYER_GROUPS_SQL = f"""
@@ -278,7 +278,7 @@ GROUP BY year, league, player, team
 BUILD_PLAYERS_SQL = f"""
 WITH g AS ({PLAYER_GROUPS_SQL}),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY year, league, player ORDER BY team) AS rn FROM g),
-k AS (SELECT *, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS team_key FROM r WHERE rn = 1)
+k AS (SELECT *, NULLIF(REGEXP_REPLACE(team, {SQL_STRIP}, '', 'g'), '') AS team_key FROM r WHERE rn = 1)
 SELECT k.year, k.league, k.player AS player_name, COALESCE(a.franchise, k.team_key) AS team,
        {", ".join(f"k.{c}" for c in vocab.PLAYER_STATS)}
 FROM k LEFT JOIN team_aliases a ON a.alias = k.team_key

@@ -14,10 +14,11 @@ from pyspark.sql import Window
 
 from pennant import vocab
 from pennant.functions.names import fold_name
-from pennant.functions.text import decade_of
-from pennant.operators.cleaning import _STRIP, with_clean_events
+from pennant.functions.text import decade_of, empty_to_null, strip_text
+from pennant.operators.cleaning import SQL_STRIP, with_clean_events
 from pennant.operators.relations import group_leaders, weighted_median
 from pennant.operators.reshape import PIVOT_EVENTS_WIDE_SQL, pivot_events_wide
+from pennant.operators.teams import map_team
 
 
 def season_stat_leaders(entries: DataFrame) -> DataFrame:
@@ -441,8 +442,6 @@ def franchise_name_timeline(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     counted per printed name first, so only distinct names are folded and
     collected.
     """
-    from pennant.functions.text import empty_to_null, strip_text
-    from pennant.operators.teams import map_team
     printed = (rows.select("year", empty_to_null(strip_text(F.col("team"))).alias("printed"))
                    .where(F.col("printed").isNotNull())
                    .groupBy("year", "printed").agg(F.count(F.lit(1)).alias("__n")))
@@ -455,7 +454,7 @@ def franchise_name_timeline(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 FRANCHISE_NAME_TIMELINE_SQL = f"""
 WITH p AS (
-  SELECT year, NULLIF(REGEXP_REPLACE(team, {_STRIP}, '', 'g'), '') AS printed, COUNT(*) AS n
+  SELECT year, NULLIF(REGEXP_REPLACE(team, {SQL_STRIP}, '', 'g'), '') AS printed, COUNT(*) AS n
   FROM leader_rows GROUP BY 1, 2
 )
 SELECT COALESCE(a.franchise, p.printed) AS franchise, p.year,

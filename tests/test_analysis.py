@@ -159,3 +159,13 @@ def test_heatmap_brute_force(spark, small):
     got = {(r.player, r.stat): (r.categories, r.value, None if r.scaled is None else round(r.scaled, 9))
            for r in reports.dominance_heatmap(tables.stat_events(spark, small)).collect()}
     assert got == want
+
+
+def test_exact_median_matches_pandas(spark, odd):
+    from pennant.operators.relations import exact_median
+    pdf = _exact_entries(spark, odd)
+    want = pdf.groupby("statistic").value.median().to_dict()
+    entries = clean_events(tables.stat_events(spark, odd), tables.team_aliases(spark, odd))
+    got = {r.statistic: r.median for r in exact_median(entries, ["statistic"], "value").collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
