@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of stored tables")
     run.add_argument("job", choices=job_names())
     run.add_argument("folder", help="folder holding <table>.parquet for each stored table")
-    run.add_argument("--out", help="write the result here instead of showing it")
+    run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_session(app_name=f"pennant-{args.job}")
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", "true").option("escape", '"').csv(args.out)
         else:

@@ -8,6 +8,8 @@ table whose column types follow the half-parses rule.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,14 +162,16 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     return rows.select("folder", *cols)
 
 
-def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, target: str) -> DataFrame:
+def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Write every importable file as a typed Parquet table and return the import report.
 
     Files that share a table name and inferred schema are written by one job,
     partitioned by folder, so the number of jobs follows the number of
-    distinct schemas, not the number of files.  Each write replaces the old
-    copy and is verified by reading its count back.
+    distinct schemas, not the number of files.  Each run writes a new
+    version folder under ``root`` (earlier imports stay as they are), and
+    every write is verified by reading its count back.
     """
+    target = f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     report = import_report(lines, aliases)
     scanned = with_file_parts(csv_scan(lines))
     ok = report.where(F.col("error").isNull()).select("folder", "table_name")
@@ -190,7 +194,7 @@ def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFram
             part = clean_player_lines(part, aliases)
         out = typed_table(part, list(cols))
         path = f"{target}/{table}/schema={n}"
-        out.write.mode("overwrite").partitionBy("folder").parquet(path)
+        out.write.mode("errorifexists").partitionBy("folder").parquet(path)
         stored = spark.read.parquet(path).count()
         expected = out.count()
         if stored != expected:

@@ -1,11 +1,11 @@
 """Writing and publishing tables.
 
-Writes go to folders the caller names (normally below the session's
-checkpoint root, see ``session.work_path``).  Every write is verified by
-reading its row count back.  Tables that readers may be reading while they
-are replaced are published as immutable versions: a new version folder is
-written completely, and readers pick the newest folder holding a success
-marker, so they see the old or the new table, never a mix.
+Nothing here deletes or overwrites data.  Every write goes to a folder that
+does not exist yet and is verified by reading its row count back.  A table
+that is "replaced" is published as a new immutable version beside the old
+ones (``<root>/v=<time>-<id>``); readers pick the newest complete version, so
+they see the old table or the new one, never a mix, and old versions stay
+until an operator retires them.
 """
 
 from __future__ import annotations
@@ -28,14 +28,15 @@ log = logging.getLogger("pennant")
 
 def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = None,
                    fmt: str = "parquet", **options) -> int:
-    """Overwrite ``path`` with ``df`` and check the stored count equals the written count.
+    """Write ``df`` to the new folder ``path`` and check the stored count equals the written count.
 
+    The folder must not exist (the write fails rather than replace data).
     The written count is observed during the write itself, so the input is
     not computed twice.
     """
     obs = Observation("written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    w = observed.write.mode("overwrite").options(**options)
+    w = observed.write.mode("errorifexists").options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.format(fmt).save(path)
@@ -67,10 +68,16 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{max(done)}" if done else None
 
 
-def publish_version(df: DataFrame, root: str) -> str:
+def new_version_path(root: str) -> str:
+    """A fresh version folder under ``root``; names sort by creation time."""
+    return f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                    fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table at ``root`` and return its folder."""
-    path = f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_verified(df, path)
+    path = new_version_path(root)
+    write_verified(df, path, partition_by, fmt, **options)
     return path
 
 
@@ -81,12 +88,13 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store_leaders(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Build the leaders table from raw rows, write it to ``path`` (replacing it) and verify it.
+def store_leaders(rows: DataFrame, aliases: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Build the leaders table from raw rows and publish it as the newest version under ``root``.
 
     Returns the stored table and the rows before/after report.
     """
     leaders = build_leaders(rows, aliases)
+    path = new_version_path(root)
     written = write_verified(leaders, path)
     stored = rows.sparkSession.read.parquet(path)
     before = rows.count()
@@ -94,12 +102,14 @@ def store_leaders(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataF
     return stored, row_count_report("leaders", rows, stored)
 
 
-def store_players(rows: DataFrame, aliases: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Build the wide player table from screened raw rows, write it and report the key de-duplication."""
+def store_players(rows: DataFrame, aliases: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Build the wide player table from screened raw rows, publish it under ``root`` and report
+    the key de-duplication."""
     screened = screen_raw_rows(rows)
     groups = leader_row_groups(screened)
     seen = Observation("player_groups")
     players = players_from_groups(groups.observe(seen, F.count(F.lit(1)).alias("rows")), aliases)
+    path = new_version_path(root)
     written = write_verified(players, path)
     stored = rows.sparkSession.read.parquet(path)
     before = seen.get["rows"]
@@ -138,8 +148,8 @@ def cleaning_audit(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return leaders.unionByName(players)
 
 
-def write_leaders_by_year(leaders: DataFrame, path: str) -> DataFrame:
-    """Store the leaders table in one folder per season and return the table read back.
+def write_leaders_by_year(leaders: DataFrame, root: str) -> DataFrame:
+    """Publish the leaders table with one folder per season and return the table read back.
 
     Rows are range-partitioned on (year, src_order) before the write, so a
     large season spreads over several tasks while each task writes few season
@@ -150,19 +160,19 @@ def write_leaders_by_year(leaders: DataFrame, path: str) -> DataFrame:
     cols = leaders.columns
     laid_out = (leaders.repartitionByRange("year", "src_order")
                        .sortWithinPartitions("year", "statistic", "player", "team"))
-    write_verified(laid_out, path, partition_by=["year"])
+    path = publish_version(laid_out, root, partition_by=["year"])
     return leaders.sparkSession.read.parquet(path).select(*cols)
 
 
-def export_leaders_csv(leaders: DataFrame, path: str) -> DataFrame:
-    """Write the leaders table (without src_order) as headed CSV and return it read back as text.
+def export_leaders_csv(leaders: DataFrame, root: str) -> DataFrame:
+    """Publish the leaders table (without src_order) as headed CSV and return it read back as text.
 
     Fields holding a comma or quote are quoted with inner quotes doubled; a
     null team is an empty field.
     """
     out = leaders.select(*vocab.ENTRY_COLUMNS)
     opts = {"header": "true", "quote": '"', "escape": '"'}
-    write_verified(out, path, fmt="csv", **opts)
+    path = publish_version(out, root, fmt="csv", **opts)
     schema = ", ".join(f"{c} string" for c in vocab.ENTRY_COLUMNS)
     return leaders.sparkSession.read.options(**opts).schema(schema).csv(path)
 
@@ -197,15 +207,17 @@ def catalog_summary(spark: SparkSession, folder: str, names=tables.TABLE_NAMES)
     return out
 
 
-def scrape_pages_to_tables(pages: DataFrame, aliases: DataFrame, target: str) -> DataFrame:
+def scrape_pages_to_tables(pages: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Whole scraper run over stored pages: extract, screen, write leaders and players tables.
 
     The screened rows are written once and both tables are built from that
     copy, so the markup is parsed once.  Rows are ordered within the run by
     (page_id, row_index), which plays the part of extraction order.
-    Returns one row per written table: ``table_name, path, rows``.
+    Each run writes a new version folder under ``root``.  Returns one row per
+    written table: ``table_name, path, rows``.
     """
     spark = pages.sparkSession
+    target = new_version_path(root)
     screened_path = f"{target}/screened_rows"
     screened = screen_raw_rows(page_cells(pages)).withColumn(
         "src_order", F.struct("page_id", "row_index"))

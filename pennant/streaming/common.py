@@ -1,11 +1,13 @@
 """Shared pieces of the streaming jobs.
 
-Every job writes through ``foreachBatch`` into a table partitioned by
-``batch_id``, overwriting only that batch's partition.  A batch replayed
-after a failure (Structured Streaming re-runs the last uncommitted batch on
-restart) therefore replaces its own earlier output instead of adding to it,
-which together with the checkpointed source offsets gives exactly-once
-results without a transactional sink.
+Every job writes through ``foreachBatch`` into a table laid out as one
+``batch_id=N`` folder per micro-batch.  Structured Streaming re-runs the last
+uncommitted batch after a restart, with the same input; a batch whose folder
+already holds a committed output (its ``_SUCCESS`` marker) is therefore not
+written again, and one whose earlier attempt never committed is written
+afresh.  Together with the checkpointed source offsets this gives
+exactly-once results without a transactional sink, and nothing is ever
+deleted.
 """
 
 from __future__ import annotations
@@ -14,14 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``path``, replacing a replay."""
-    from pyspark.sql import functions as F
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch_id")
-       .parquet(path))
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write one micro-batch's rows to ``path/batch_id=N`` unless that batch already committed.
+
+    Returns whether the rows were written.  An attempt that failed before its
+    job commit leaves only Spark's ``_temporary`` staging, so the new attempt
+    appends its files beside it.
+    """
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return True
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 from pennant.operators.cleaning import build_leaders
-from pennant.streaming.common import earlier_batches, overwrite_batch, path_exists, run, stream_source
+from pennant.streaming.common import earlier_batches, path_exists, run, stream_source, write_batch_once
 
 
 def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -42,7 +42,7 @@ def write_entries(entries: DataFrame, target: str, batch_id: int) -> None:
     files (a large season still spreads over several tasks), instead of one
     file per season per task.
     """
-    overwrite_batch(entries.repartitionByRange("year", "src_order"), target, batch_id, ("year",))
+    write_batch_once(entries.repartitionByRange("year", "src_order"), target, batch_id, ("year",))
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -98,7 +98,7 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
                             .join(touched.select("year").distinct(), "year", "left_semi"))
             entries = current.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
             counts = season_counts(entries).join(touched, ["year", "league"], "left_semi")
-            overwrite_batch(counts, counts_path, batch_id)
+            write_batch_once(counts, counts_path, batch_id)
         finally:
             batch.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators.cleaning import screen_raw_rows
 from pennant.sources.html_rows import page_cells
-from pennant.streaming.common import overwrite_batch, path_exists, stream_source
+from pennant.streaming.common import path_exists, stream_source, write_batch_once
 
 ROW_COLUMNS = ("page_id", "year", "league", "statistic", "player", "team", "value")
 
@@ -17,16 +17,16 @@ def start_page_extraction(spark: SparkSession, source: str, rows_path: str, yiel
     """Extract and screen rows of each micro-batch of pages; record rows found per page.
 
     The batch is parsed once (persisted for the two writes) and both outputs
-    are partitioned by batch id, so a replayed batch replaces its own rows.
+    are laid out by batch id, so a replayed batch never adds its rows twice.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = screen_raw_rows(page_cells(batch)).select(*ROW_COLUMNS).persist()
         try:
-            overwrite_batch(rows, rows_path, batch_id)
+            write_batch_once(rows, rows_path, batch_id)
             counts = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("rows_found"))
             found = (batch.select("page_id", "url", "year", "league").join(counts, "page_id", "left")
                           .withColumn("rows_found", F.coalesce("rows_found", F.lit(0)).cast("bigint")))
-            overwrite_batch(found, yield_path, batch_id)
+            write_batch_once(found, yield_path, batch_id)
         finally:
             rows.unpersist()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.operators.cleaning import rejection_reason
-from pennant.streaming.common import overwrite_batch, path_exists, stream_source
+from pennant.streaming.common import path_exists, stream_source, write_batch_once
 
 
 def hourly_volume(rows: DataFrame, lateness: str = "61 days") -> DataFrame:
@@ -28,7 +28,7 @@ def start_scrape_volume(spark: SparkSession, source: str, counts_path: str, chec
     """Stream raw rows and write each batch's updated window counts as its own partition."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("league", F.col("w.start").alias("window_start"), "raw_rows", "rejected")
-        overwrite_batch(out, counts_path, batch_id)
+        write_batch_once(out, counts_path, batch_id)
 
     agg = hourly_volume(stream_source(spark, source, max_files_per_trigger), lateness)
     return (agg.writeStream.outputMode("update")

@@ -14,7 +14,7 @@ from pennant.sources import tables
 from pennant.streaming import leaders as sl
 from pennant.streaming import pages as sp
 from pennant.streaming import volume as sv
-from pennant.streaming.common import overwrite_batch, run
+from pennant.streaming.common import run, write_batch_once
 
 
 def _land(table: pa.Table, folder: str, start: int, stop: int, chunk: int):
@@ -46,16 +46,16 @@ def test_leader_ingest_survives_restarts(spark, small, tmp_path):
     assert stored.count() == want.count()
 
 
-def test_replayed_batch_replaces_its_output(spark, small, tmp_path):
+def test_replayed_batch_is_written_once(spark, small, tmp_path):
     rows = tables.leader_rows(spark, small)
     al = tables.team_aliases(spark, small)
     target = str(tmp_path / "leaders")
     middle = rows.agg(F.percentile_approx("src_order", 0.5)).first()[0]
     first, second = rows.where(F.col("src_order") <= middle), rows.where(F.col("src_order") > middle)
-    overwrite_batch(sl.new_entries(first, al, target, 0), target, 0, ("year",))
-    overwrite_batch(sl.new_entries(second, al, target, 1), target, 1, ("year",))
+    write_batch_once(sl.new_entries(first, al, target, 0), target, 0, ("year",))
+    write_batch_once(sl.new_entries(second, al, target, 1), target, 1, ("year",))
     stored_once = spark.read.parquet(target).count()
-    overwrite_batch(sl.new_entries(second, al, target, 1), target, 1, ("year",))
+    write_batch_once(sl.new_entries(second, al, target, 1), target, 1, ("year",))
     assert spark.read.parquet(target).count() == stored_once == build_leaders(rows, al).count()
     assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(build_leaders(rows, al))
 
@@ -65,8 +65,8 @@ def test_out_of_order_batches_keep_smallest_src_order(spark, small, tmp_path):
     al = tables.team_aliases(spark, small)
     target = str(tmp_path / "leaders")
     odd, even = rows.where(F.col("src_order") % 2 == 1), rows.where(F.col("src_order") % 2 == 0)
-    overwrite_batch(sl.new_entries(odd, al, target, 0), target, 0, ("year",))
-    overwrite_batch(sl.new_entries(even, al, target, 1), target, 1, ("year",))
+    write_batch_once(sl.new_entries(odd, al, target, 0), target, 0, ("year",))
+    write_batch_once(sl.new_entries(even, al, target, 1), target, 1, ("year",))
     assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(build_leaders(rows, al))
 
 
