@@ -42,3 +42,18 @@ def test_number_parsing_matches_reference(spark, texts):
                                                parse_number(F.col("t"), remove_commas=False).alias("b")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == (python_number(t), python_number(t, False)), t
+
+
+MARKUP = st.lists(st.sampled_from([
+    "<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th>", "</th>", "<TD>", "<TR>",
+    "<br>", "<br/>", "<script>", "</script>", "<!--", "-->", "<a href='x'>", "</a>", "&amp;",
+    "&nbsp;", "&#", "&#x41;", "&bogus;", "<", ">", "\"", "'", "x", " ", "\n", "<![CDATA[", "]]>",
+    "<!DOCTYPE html>", "<?php", "<td colspan=4", "=", "/",
+]), max_size=60)
+
+
+@settings(max_examples=500, deadline=None)
+@given(MARKUP)
+def test_tokenizer_never_fails_on_malformed_markup(parts):
+    rows = table_rows("".join(parts))
+    assert all(isinstance(c, str) for _, cells in rows for c in cells)
