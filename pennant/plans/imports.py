@@ -50,26 +50,34 @@ def infer_types(scanned: DataFrame) -> DataFrame:
     otherwise STRING.  ``nulls_added`` counts the non-null fields a numeric
     column turns to null.  ``position`` is 1-based.
 
-    Fields are exploded with their position and counted per (file, position):
-    one combinable aggregate over all files at once.
+    Fields are exploded with their position and counted per (file,
+    position) in one combinable aggregate over all files at once; each cell
+    also carries whether its line is ragged, so files with a ragged line are
+    dropped from the per-column results instead of being filtered out of the
+    lines first, and the lines are read once.
     """
-    clean = scanned.join(ragged_files(scanned).where(~F.col("ragged")), "file_name", "left_semi")
-    cells = clean.select("file_name", F.posexplode("fields").alias("pos", "field"))
+    ragged_line = (F.size("fields") != F.size("header")).cast("int")
+    cells = (scanned.select("file_name", "header", ragged_line.alias("ragged"),
+                            F.posexplode("fields").alias("pos", "field"))
+                    .withColumn("column_name", F.try_element_at(F.col("header"), (F.col("pos") + 1).cast("int"))))
     parsed = _parses(F.col("field"))
     value = F.when(parsed, strip_text(F.col("field")).try_cast("double"))
-    stats = cells.groupBy("file_name", "pos").agg(
+    # column_name is fixed by (file, position), so grouping on it keeps the
+    # same groups while carrying the name through a hash aggregate.
+    stats = cells.groupBy("file_name", "pos", "column_name").agg(
         F.count("field").alias("non_null"),
         F.sum(F.when(F.col("field").isNotNull() & parsed, 1).otherwise(0)).alias("parsed"),
         F.sum(F.when(value.isNotNull() & (value != F.floor(value)), 1).otherwise(0)).alias("fractional"),
+        F.max("ragged").alias("ragged"),
     )
-    headers = clean.select("file_name", "header").dropDuplicates(["file_name"])
-    j = stats.join(headers, "file_name")
+    ragged_files = stats.groupBy("file_name").agg(F.max("ragged").alias("file_ragged"))
+    j = stats.join(ragged_files.where(F.col("file_ragged") == 0), "file_name", "left_semi")
     numeric = (F.col("parsed") >= 1) & (F.col("parsed") * 2 >= F.col("non_null"))
     kind = (F.when(numeric & (F.col("fractional") == 0), F.lit("BIGINT"))
              .when(numeric, F.lit("DOUBLE")).otherwise(F.lit("STRING")))
     return j.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("position"),
-        F.element_at("header", F.col("pos") + 1).alias("column_name"),
+        "column_name",
         kind.alias("inferred_type"),
         F.col("non_null").cast("bigint").alias("non_null"),
         F.when(numeric, F.col("non_null") - F.col("parsed")).otherwise(F.lit(0)).cast("bigint").alias("nulls_added"),
@@ -79,7 +87,7 @@ def infer_types(scanned: DataFrame) -> DataFrame:
 def _field(name: str) -> Column:
     """The field of the column called ``name`` by the file's header, null when absent."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def clean_event_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -152,7 +160,7 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     """
     cols = []
     for i, (name, kind) in enumerate(types, start=1):
-        f = F.col(name) if name in rows.columns and name not in ("folder", "file_name") else F.element_at(F.col("fields"), i)
+        f = F.col(name) if name in rows.columns and name not in ("folder", "file_name") else F.try_element_at(F.col("fields"), F.lit(i))
         if kind == "BIGINT":
             cols.append(parse_number(f.cast("string"), remove_commas=False).cast("bigint").alias(name))
         elif kind == "DOUBLE":

@@ -53,11 +53,19 @@ def test_import_report_errors(spark):
         ("ok/awards.csv", 2, "2001,MVP,extra"),
         ("half/events.csv", 1, "year,league,statistic,player,team,value"),
         ("half/events.csv", 2, "2001,AL,Hits,Bo,Boston,200"),
+        ("short/events.csv", 1, "year,league,statistic,player,team,value"),
+        ("short/events.csv", 2, "2001,AL,Hits"),
+        ("short/players.csv", 1, "year,league,player_name"),
+        ("short/players.csv", 2, "2001,AL,Bo"),
     ], LINES)
     got = {(r.folder, r.table_name): (r.rows, r.error is None)
            for r in imports.import_report(df, aliases(spark, [("Anaheim Angels", "Angels")])).collect()}
     assert got == {("ok", "events"): (1, True), ("ok", "players"): (1, True),
-                   ("ok", "awards"): (None, False), ("half", "events"): (None, False)}
+                   ("ok", "awards"): (None, False), ("half", "events"): (None, False),
+                   ("short", "events"): (None, False), ("short", "players"): (1, True)}
+    types = imports.infer_types(imports.with_file_parts(csv_scan(df)))
+    assert {r.file_name for r in types.collect()} == {"ok/events.csv", "ok/players.csv", "half/events.csv",
+                                                      "short/players.csv"}
 
 
 def _python_fields(line):
