@@ -37,9 +37,18 @@ def parse_number(c: Column, remove_commas: bool = True) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+# Largest magnitude the exact decimal sum accepts for one value.
+EXACT_LIMIT = 1e19
+
+
 def exact_mean(c: Column) -> Column:
-    """Mean of a double column summed as a decimal, so rounding is stable."""
-    return F.avg(c.cast(EXACT_DECIMAL))
+    """Mean of a double column summed as a decimal, so rounding is stable.
+
+    Groups holding a value too large for the decimal type fall back to the
+    floating-point mean instead of failing.
+    """
+    fits = F.max(F.abs(c)) < EXACT_LIMIT
+    return F.when(fits | F.max(F.abs(c)).isNull(), F.avg(c.try_cast(EXACT_DECIMAL)).cast("double")).otherwise(F.avg(c))
 
 
 def round_half_away(c: Column, places: int) -> Column:
@@ -52,9 +61,13 @@ def round_half_even(c: Column, places: int) -> Column:
     return F.bround(c, places).cast("double")
 
 
+def whole_digits(v: Column) -> Column:
+    """The whole part of a number as digits (toward zero), for any magnitude."""
+    return F.format_string("%.0f", v - v % 1)
+
+
 def whole_or_three_places(v: Column) -> Column:
     """Display text: whole numbers as bare digits, others with three decimals."""
-    whole = v == F.floor(v)
     return (F.when(v.isNull(), F.lit(None))
-            .when(whole, v.cast("decimal(38,0)").cast("string"))
+            .when(v % 1 == 0, whole_digits(v))
             .otherwise(F.format_string("%.3f", F.bround(v, 3))))

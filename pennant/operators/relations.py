@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from pennant.functions.numbers import EXACT_DECIMAL
+from pennant.functions.numbers import EXACT_DECIMAL, EXACT_LIMIT
 
 
 def player_match_summary(players: DataFrame, match_league: bool = False) -> DataFrame:
@@ -18,7 +18,9 @@ def player_match_summary(players: DataFrame, match_league: bool = False) -> Data
     many-to-one join with the same counts and means, and keeps a name listed
     thousands of times from multiplying rows in a shuffle.
 
-    Columns: ``__player, __year, [__league,] __matches, __hr_sum, __hr_n, __rep``
+    Columns: ``__player, __year, [__league,] __matches, __hr_sum`` (exact
+    decimal), ``__hr_fsum`` (floating, used when ``__hr_big`` flags a value
+    beyond the decimal range), ``__hr_n, __rep``
     where ``__rep`` is the match with the smallest league (nulls last), used
     when one representative player row must be shown.
     """
@@ -30,7 +32,9 @@ def player_match_summary(players: DataFrame, match_league: bool = False) -> Data
     return (players.where(F.col("player_name").isNotNull() & F.col("year").isNotNull())
                    .groupBy(*keys)
                    .agg(F.count(F.lit(1)).alias("__matches"),
-                        F.sum(F.col("home_runs").cast(EXACT_DECIMAL)).alias("__hr_sum"),
+                        F.sum(F.col("home_runs").try_cast(EXACT_DECIMAL)).alias("__hr_sum"),
+                        F.sum("home_runs").alias("__hr_fsum"),
+                        F.max(F.abs("home_runs") >= EXACT_LIMIT).alias("__hr_big"),
                         F.count("home_runs").alias("__hr_n"),
                         F.min_by(F.struct(F.col("league").alias("p_league"),
                                           F.col("home_runs").alias("p_home_runs"),

@@ -67,7 +67,7 @@ def infer_types(scanned: DataFrame) -> DataFrame:
     stats = cells.groupBy("file_name", "pos", "column_name").agg(
         F.count("field").alias("non_null"),
         F.sum(F.when(F.col("field").isNotNull() & parsed, 1).otherwise(0)).alias("parsed"),
-        F.sum(F.when(value.isNotNull() & (value != F.floor(value)), 1).otherwise(0)).alias("fractional"),
+        F.sum(F.when(value.isNotNull() & (value % 1 != 0), 1).otherwise(0)).alias("fractional"),
         F.max("ragged").alias("ragged"),
     )
     ragged_files = stats.groupBy("file_name").agg(F.max("ragged").alias("file_ragged"))
@@ -162,7 +162,7 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     for i, (name, kind) in enumerate(types, start=1):
         f = F.col(name) if name in rows.columns and name not in ("folder", "file_name") else F.try_element_at(F.col("fields"), F.lit(i))
         if kind == "BIGINT":
-            cols.append(parse_number(f.cast("string"), remove_commas=False).cast("bigint").alias(name))
+            cols.append(parse_number(f.cast("string"), remove_commas=False).try_cast("bigint").alias(name))
         elif kind == "DOUBLE":
             cols.append(parse_number(f.cast("string"), remove_commas=False).alias(name))
         else:

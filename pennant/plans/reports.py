@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant import vocab
-from pennant.functions.numbers import exact_mean, round_half_even, whole_or_three_places
+from pennant.functions.numbers import exact_mean, round_half_even, whole_digits, whole_or_three_places
 from pennant.functions.text import is_all_digits
 from pennant.operators.relations import minmax_scale
 from pennant.operators.reshape import SEASON_STATS, pivot_player_best, with_player_seasons
@@ -72,7 +72,7 @@ def kpi_summary(ps: DataFrame, events: DataFrame) -> DataFrame:
     return u.agg(
         F.countDistinct("player_name").alias("players"),
         F.countDistinct("year").alias("seasons"),
-        F.coalesce(F.max("home_runs").cast("bigint"), F.lit(0).cast("bigint")).alias("hr_max"),
+        F.coalesce(F.max("home_runs").try_cast("bigint"), F.lit(0).cast("bigint")).alias("hr_max"),
         F.coalesce(F.max("batting_avg"), F.lit(0.0)).alias("ba_max"),
         F.coalesce(F.sum("__ev"), F.lit(0)).cast("bigint").alias("entries"),
         F.coalesce(F.sum("__ps"), F.lit(0)).cast("bigint").alias("player_seasons"),
@@ -140,7 +140,7 @@ def dominance_heatmap(events: DataFrame, top: int = 30, min_categories: int = 2)
     labels = F.create_map(*[F.lit(x) for kv in vocab.REPORT_LABELS.items() for x in kv])
     label = F.try_element_at(labels, F.col("stat"))
     v = F.col("value")
-    shown = F.when(v < 10, F.format_string("%.3f", F.bround(v, 3))).otherwise(v.cast("bigint").cast("string"))
+    shown = F.when(v < 10, F.format_string("%.3f", F.bround(v, 3))).otherwise(whole_digits(v))
     text = F.when(v.isNull(), F.lit("")).otherwise(F.concat(label, F.lit(": "), shown))
     return scaled.select("player", F.col("categories").cast("bigint").alias("categories"), "stat",
                          label.alias("label"), "value", "scaled", text.alias("text"))

@@ -169,3 +169,23 @@ def test_exact_median_matches_pandas(spark, odd):
     got = {r.statistic: r.median for r in exact_median(entries, ["statistic"], "value").collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_huge_and_odd_figures_do_not_fail(spark):
+    # made-up rows with figures far outside any real range
+    from pennant.plans import presets
+    players = spark.createDataFrame(
+        [(2001, "AL", "A", "T", 1e30, 1e25), (2001, "AL", "B", "T", 0.5, 2.0), (2001, "NL", "C", "U", None, 3.0)],
+        "year int, league string, player_name string, team string, batting_avg double, home_runs double")
+    events = spark.createDataFrame(
+        [(1, 2001, "AL", "Home Runs", "A", "T", 1e25), (2, 2001, "AL", "Wins", "B", "T", 12.0)],
+        "entry_id long, year int, league string, statistic string, player string, team string, value double")
+    assert presets.hr_by_league(players, events).count() == 1
+    assert presets.decade_summary(players).count() == 1
+    assert presets.team_stat_leaders(events, players).count() == 1
+    ps = reports.kpi_summary(players.withColumn("decade", F.lit(2000)), events).first()
+    assert ps.players == 3
+    big = reports.leaders_table(events).where("value > 1e20").first()
+    assert big.value_text.isdigit() and float(big.value_text) == big.value
+    assert reports.dominance_heatmap(events).count() >= 0
+    assert reports.decade_compare(players.withColumn("decade", F.lit(2000))).count() == 1
