@@ -48,7 +48,8 @@ def exact_mean(c: Column) -> Column:
     floating-point mean instead of failing.
     """
     fits = F.max(F.abs(c)) < EXACT_LIMIT
-    return F.when(fits | F.max(F.abs(c)).isNull(), F.avg(c.try_cast(EXACT_DECIMAL)).cast("double")).otherwise(F.avg(c))
+    exact = F.avg(c.try_cast(EXACT_DECIMAL)).cast("double")
+    return F.when(fits | F.max(F.abs(c)).isNull(), exact).otherwise(F.avg(c))
 
 
 def round_half_away(c: Column, places: int) -> Column:

@@ -32,7 +32,8 @@ def _player_seasons(spark: SparkSession, folder: str) -> DataFrame:
 # -- screening and cleaning ------------------------------------------------
 
 def screen_raw_rows(spark, folder):
-    """Raw leader rows a page reader keeps: headers, navigation, junk players and non-numbers dropped; value stays text."""
+    """Raw leader rows a page reader keeps (headers, navigation, junk players and non-numbers
+    dropped); value stays text."""
     return cleaning.screen_raw_rows(t.leader_rows(spark, folder))
 
 

@@ -142,7 +142,8 @@ PLAYER_SEASONS_SQL = f"""
 WITH w AS ({PIVOT_EVENTS_WIDE_SQL})
 SELECT COALESCE(p.year, w.year) AS year, COALESCE(p.league, w.league) AS league,
        COALESCE(p.player_name, w.player_name) AS player_name, COALESCE(p.team, w.team) AS team,
-       {", ".join((f"COALESCE(p.{c}, w.{c}) AS {c}" if c in vocab.PLAYER_STATS else f"w.{c} AS {c}") for c in SEASON_STATS)},
+       {", ".join(f"COALESCE(p.{c}, w.{c}) AS {c}" if c in vocab.PLAYER_STATS else f"w.{c} AS {c}"
+                  for c in SEASON_STATS)},
        CAST(FLOOR(COALESCE(p.year, w.year) / 10) * 10 AS INTEGER) AS decade
 FROM season_players p FULL OUTER JOIN w
   ON p.year = w.year AND p.league = w.league AND p.player_name = w.player_name AND p.team = w.team

@@ -344,7 +344,10 @@ WITH w AS ({PIVOT_EVENTS_WIDE_SQL}),
 j AS (SELECT p.*, {", ".join(f"w.{c} AS ev_{c}" for c in vocab.PLAYER_STATS)}
       FROM season_players p JOIN w
         ON p.year = w.year AND p.league = w.league AND p.player_name = w.player_name AND p.team = w.team)
-{" UNION ALL ".join(f"SELECT year, league, player_name, team, '{c}' AS stat, {c} AS players_value, ev_{c} AS events_value FROM j WHERE {c} IS NOT NULL AND ev_{c} IS NOT NULL AND {c} <> ev_{c}" for c in vocab.PLAYER_STATS)}
+{" UNION ALL ".join(
+    f"SELECT year, league, player_name, team, '{c}' AS stat, {c} AS players_value, ev_{c} AS events_value "
+    f"FROM j WHERE {c} IS NOT NULL AND ev_{c} IS NOT NULL AND {c} <> ev_{c}"
+    for c in vocab.PLAYER_STATS)}
 """
 
 PEAK_TREND_FIT_SQL = """

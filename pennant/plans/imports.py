@@ -160,7 +160,8 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     """
     cols = []
     for i, (name, kind) in enumerate(types, start=1):
-        f = F.col(name) if name in rows.columns and name not in ("folder", "file_name") else F.try_element_at(F.col("fields"), F.lit(i))
+        cleaned = name in rows.columns and name not in ("folder", "file_name")
+        f = F.col(name) if cleaned else F.try_element_at(F.col("fields"), F.lit(i))
         if kind == "BIGINT":
             cols.append(parse_number(f.cast("string"), remove_commas=False).try_cast("bigint").alias(name))
         elif kind == "DOUBLE":

@@ -66,6 +66,11 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+# The ``start_*`` functions take ``trigger`` as keyword arguments of
+# ``DataStreamWriter.trigger``: the default drains what is available and stops
+# (a scheduled job); ``{"processingTime": "1 minute"}`` keeps the stream running.
+
+
 def run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)

@@ -53,15 +53,17 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_leader_ingest(spark: SparkSession, source: str, aliases: DataFrame, target: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start an available-now stream from the raw rows at ``source`` into ``target``."""
+                        checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Start the ingest from the raw rows at ``source`` into ``target`` (by default it
+    drains what is available and stops)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_entries(new_entries(batch, aliases, target, batch_id), target, batch_id)
 
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
@@ -81,7 +83,8 @@ def season_counts(entries: DataFrame) -> DataFrame:
 
 
 def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, entries_path: str,
-                        counts_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
+                        counts_path: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Stream raw rows, keep the de-duplicated entries, and refresh counts of the touched seasons.
 
     After each batch only the (year, league) groups present in the batch are
@@ -105,7 +108,7 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 

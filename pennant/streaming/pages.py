@@ -13,7 +13,8 @@ ROW_COLUMNS = ("page_id", "year", "league", "statistic", "player", "team", "valu
 
 
 def start_page_extraction(spark: SparkSession, source: str, rows_path: str, yield_path: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None):
+                          checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Extract and screen rows of each micro-batch of pages; record rows found per page.
 
     The batch is parsed once (persisted for the two writes) and both outputs
@@ -33,7 +34,7 @@ def start_page_extraction(spark: SparkSession, source: str, rows_path: str, yiel
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 

@@ -24,8 +24,9 @@ def hourly_volume(rows: DataFrame, lateness: str = "61 days") -> DataFrame:
 
 
 def start_scrape_volume(spark: SparkSession, source: str, counts_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, lateness: str = "61 days"):
-    """Stream raw rows and write each batch's updated window counts as its own partition."""
+                        max_files_per_trigger: int | None = None, lateness: str = "61 days",
+                        trigger: dict | None = None):
+    """Stream raw rows and write each batch's updated window counts as its own batch folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("league", F.col("w.start").alias("window_start"), "raw_rows", "rejected")
         write_batch_once(out, counts_path, batch_id)
@@ -34,7 +35,7 @@ def start_scrape_volume(spark: SparkSession, source: str, counts_path: str, chec
     return (agg.writeStream.outputMode("update")
                .foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True)
+               .trigger(**(trigger or {"availableNow": True}))
                .start())
 
 
