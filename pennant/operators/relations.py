@@ -49,23 +49,32 @@ def attach_player_summary(events: DataFrame, players: DataFrame) -> DataFrame:
     count, or 1 when unmatched).
     """
     summary = player_match_summary(players)
-    j = events.join(summary, (events.player == summary.__player) & (events.year == summary.__year), "left")
+    if "entry_id" in events.columns:
+        # A (player, year) holding a large share of the entries is spread over
+        # several tasks; entry ids are unique, so they place rows deterministically.
+        j = split_hot_keys_join(events, summary, ["player", "year"], ["__player", "__year"], "left",
+                                salt_by=["entry_id"])
+    else:
+        j = events.join(summary, (events.player == summary.__player) & (events.year == summary.__year), "left")
     return j.withColumn("__weight", F.coalesce(F.col("__matches"), F.lit(1)).cast("bigint"))
 
 
-def group_leaders(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def group_leaders(df: DataFrame, keys: list[str], value: str, salt_by: list[str] | None = None) -> DataFrame:
     """Rows whose ``value`` equals the largest ``value`` of their group (ties kept).
 
     Written as an aggregate joined back on (keys, value) rather than a ranking
-    window: the aggregate combines map-side, and the equi-join lets adaptive
-    execution split a group that holds a large share of the rows.  Null keys
-    and values never lead.
+    window: the aggregate combines map-side, and the semi join spreads a
+    group holding a large share of the rows over several tasks (see
+    ``split_hot_keys_join``; rows are placed by ``salt_by``, all columns by
+    default).  Null keys and values never lead.
     """
     clean = df.where(F.col(value).isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
     best = clean.groupBy(*keys).agg(F.max(value).alias(value))
-    return clean.join(best, [*keys, value], "left_semi")
+    best = best.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(value).alias("__b_value"))
+    return split_hot_keys_join(clean, best, [*keys, value], [*[f"__b_{k}" for k in keys], "__b_value"],
+                               "left_semi", salt_by=salt_by or clean.columns)
 
 
 def minmax_scale(df: DataFrame, group: str, value: str, out: str = "scaled",
@@ -114,3 +123,39 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
 
 def null_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
+
+
+def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+                        how: str, salt_by: list[str], rows_per_task: int = 2_000_000,
+                        max_hot_keys: int = 10_000) -> DataFrame:
+    """Join ``big`` to ``small`` (at most one row per key) with hot keys spread over many tasks.
+
+    A join whose small side is itself an aggregate cannot be split by
+    adaptive execution, so a key holding a large share of ``big`` would land
+    in one task.  Keys of ``big`` with more than ``rows_per_task`` rows (and
+    among the ``max_hot_keys`` largest possible, so the list has a proven
+    size bound and can be broadcast) get ``ceil(rows / rows_per_task)`` salt
+    buckets: their big rows take a bucket from a hash of ``salt_by`` (a
+    deterministic, preferably unique column, so a retried task reproduces
+    the same placement), and their small row is repeated once per bucket.
+    Other keys keep bucket 0.  The result equals the plain join.
+    """
+    counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
+    total = big.select(F.count(F.lit(1))).scalar()
+    cut = F.greatest(F.lit(rows_per_task), F.ceil(total / max_hot_keys))
+    hot = (counts.where(F.col("__rows") > cut)
+                 .select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(big_keys)],
+                         F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__buckets")))
+    hot_big = F.broadcast(hot)
+    on_big = [big[k] == hot_big[f"__h{i}"] for i, k in enumerate(big_keys)]
+    b = big.join(hot_big, on_big, "left")
+    salt = F.when(F.col("__buckets").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("__buckets"))).cast("int")
+    b = b.withColumn("__salt", salt).drop(*[f"__h{i}" for i in range(len(big_keys))], "__buckets")
+    on_small = [small[k] == hot_big[f"__h{i}"] for i, k in enumerate(small_keys)]
+    s = small.join(hot_big, on_small, "left")
+    s = (s.withColumn("__salt_s", F.explode(F.when(F.col("__buckets").isNull(), F.array(F.lit(0)))
+                                                .otherwise(F.sequence(F.lit(0), F.col("__buckets") - 1))))
+          .drop(*[f"__h{i}" for i in range(len(small_keys))], "__buckets"))
+    cond = [b[bk] == s[sk] for bk, sk in zip(big_keys, small_keys)] + [b["__salt"] == s["__salt_s"]]
+    return b.join(s, cond, how).drop("__salt", "__salt_s")

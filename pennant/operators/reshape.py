@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pennant import vocab
 from pennant.functions.numbers import parse_number
 from pennant.functions.text import decade_of, map_values, slugify
+from pennant.operators.relations import split_hot_keys_join
 from pennant.operators.teams import map_team
 
 WIDE_STATS = vocab.REPORT_STATS
@@ -94,12 +95,16 @@ def player_seasons(players: DataFrame, events: DataFrame) -> DataFrame:
     matches.  The outer join is written as a left join plus the unmatched wide
     rows (an anti join): the wide side is unique per key, so this is the same
     result, and both joins can have a skewed side split by adaptive execution,
-    which a full outer join cannot.
+    which a full outer join cannot; the left join also splits keys repeated
+    very often in the stored table (``split_hot_keys_join``).
     """
     keys = list(vocab.SEASON_KEY)
     wide = pivot_events_wide(events)
-    ev = wide.select(*keys, *[F.col(c).alias("ev_" + c) for c in vocab.REPORT_STATS])
-    matched = players.join(ev, keys, "left")
+    ev = wide.select(*[F.col(k).alias(f"__w_{k}") for k in keys],
+                     *[F.col(c).alias("ev_" + c) for c in vocab.REPORT_STATS])
+    # A key repeated very often in the stored table is spread over several tasks.
+    matched = split_hot_keys_join(players, ev, keys, [f"__w_{k}" for k in keys], "left",
+                                  salt_by=players.columns)
     left_part = matched.select(
         *keys,
         *[(F.coalesce(F.col(c), F.col("ev_" + c)) if c in vocab.PLAYER_STATS else F.col("ev_" + c)).alias(c)

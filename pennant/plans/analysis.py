@@ -16,7 +16,7 @@ from pennant import vocab
 from pennant.functions.names import fold_name
 from pennant.functions.text import decade_of, empty_to_null, strip_text
 from pennant.operators.cleaning import SQL_STRIP, with_clean_events
-from pennant.operators.relations import group_leaders, weighted_median
+from pennant.operators.relations import group_leaders, split_hot_keys_join, weighted_median
 from pennant.operators.reshape import PIVOT_EVENTS_WIDE_SQL, pivot_events_wide
 from pennant.operators.teams import map_team
 
@@ -24,7 +24,8 @@ from pennant.operators.teams import map_team
 def season_stat_leaders(entries: DataFrame) -> DataFrame:
     """Per season, league and statistic, every entry holding the largest value, with the tie count."""
     keys = ["year", "league", "statistic"]
-    leaders = group_leaders(entries, keys, "value")
+    leaders = group_leaders(entries, keys, "value",
+                            salt_by=["entry_id"] if "entry_id" in entries.columns else None)
     ties = leaders.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied"))
     return leaders.join(ties, keys).select(*keys, "player", "team", "value", "tied")
 
@@ -139,8 +140,9 @@ FROM r GROUP BY player, league, statistic, g HAVING MAX(year) - MIN(year) + 1 >=
 def cross_source_conflicts(players: DataFrame, events: DataFrame) -> DataFrame:
     """Player seasons where the stored wide row and the pivoted entries disagree on a shared stat."""
     keys = list(vocab.SEASON_KEY)
-    wide = pivot_events_wide(events).select(*keys, *[F.col(s).alias("ev_" + s) for s in vocab.PLAYER_STATS])
-    j = players.join(wide, keys)
+    wide = pivot_events_wide(events).select(*[F.col(k).alias(f"__w_{k}") for k in keys],
+                                            *[F.col(s).alias("ev_" + s) for s in vocab.PLAYER_STATS])
+    j = split_hot_keys_join(players, wide, keys, [f"__w_{k}" for k in keys], "inner", salt_by=players.columns)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(s).alias("stat"), F.col(s).alias("players_value"), F.col("ev_" + s).alias("events_value"))
         for s in vocab.PLAYER_STATS]))
@@ -240,7 +242,9 @@ def stat_percentile_ranks(entries: DataFrame) -> DataFrame:
     ranks = (counted.withColumn("rank", (F.coalesce(F.sum("__c").over(w_desc), F.lit(0)) + 1).cast("bigint"))
                     .withColumn("__n", F.sum("__c").over(w_all))
                     .drop("__c"))
-    j = entries.join(ranks, [*keys, "value"])
+    ranks = ranks.select(*[F.col(c).alias(f"__r_{c}") for c in (*keys, "value")], "rank", "__n")
+    j = split_hot_keys_join(entries, ranks, [*keys, "value"], [f"__r_{c}" for c in (*keys, "value")],
+                            "inner", salt_by=["entry_id"])
     pct = F.when(F.col("__n") == 1, F.lit(1.0)).otherwise((F.col("__n") - F.col("rank")) / (F.col("__n") - 1))
     return j.select("entry_id", *keys, "player", "value", "rank", pct.cast("double").alias("pct"))
 
@@ -267,12 +271,14 @@ def stat_value_outliers(entries: DataFrame, spread: float = 10.0) -> DataFrame:
     """
     counted = (entries.where(F.col("value").isNotNull())
                       .groupBy("statistic", "value").agg(F.count(F.lit(1)).alias("__w")))
+    # One row per statistic; cleaned entries carry only the valid labels, so
+    # these tables have a fixed bound and are broadcast.
     m = weighted_median(counted, ["statistic"], "value", "__w", "median")
-    dev = (counted.join(m, "statistic")
+    dev = (counted.join(F.broadcast(m), "statistic")
                   .select("statistic", F.abs(F.col("value") - F.col("median")).alias("__dev"), "__w"))
     d = weighted_median(dev, ["statistic"], "__dev", "__w", "mad")
     limits = m.join(d, "statistic")
-    j = entries.where(F.col("value").isNotNull()).join(limits, "statistic")
+    j = entries.where(F.col("value").isNotNull()).join(F.broadcast(limits), "statistic")
     dist = F.abs(F.col("value") - F.col("median"))
     flag = (((F.col("mad") > 0) & (dist > spread * F.col("mad")))
             | ((F.col("mad") == 0) & (F.col("value") != F.col("median"))))
@@ -411,8 +417,9 @@ def player_peak_seasons(entries: DataFrame) -> DataFrame:
     summary = rows.groupBy(*keys).agg(
         F.countDistinct("year").alias("seasons"),
         F.max("value").alias("best_value"))
-    best_year = (rows.join(summary.select(*keys, "best_value"), keys)
-                     .where(F.col("value") == F.col("best_value"))
+    tops = summary.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col("best_value").alias("__t_best"))
+    best_year = (split_hot_keys_join(rows, tops, [*keys, "value"], [f"__t_{k}" for k in keys] + ["__t_best"],
+                                     "left_semi", salt_by=["entry_id"] if "entry_id" in rows.columns else rows.columns)
                      .groupBy(*keys).agg(F.min("year").alias("best_year")))
     counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__w"))
     median = weighted_median(counted, keys, "value", "__w", "median_value")

@@ -68,3 +68,28 @@ def test_partition_count_does_not_change_results(spark, odd, name):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(base, key=key) == sorted(other, key=key)
+
+
+def test_split_hot_keys_join_equals_plain_join_and_spreads(spark):
+    from pennant.operators.relations import split_hot_keys_join
+    # made-up rows: key "hot" holds most of the big side
+    big = spark.range(5000).select(
+        F.col("id").alias("rid"),
+        F.when(F.col("id") % 5 == 0, F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
+         .otherwise(F.lit("hot")).alias("k"))
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(0, 50, 5)],
+                                  "sk string, v double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        split = split_hot_keys_join(big, small, ["k"], ["sk"], "left", salt_by=["rid"], rows_per_task=200)
+        plain = big.join(small, big.k == small.sk, "left")
+        assert sorted(split.select("rid", "k", "v").collect()) == sorted(plain.select("rid", "k", "v").collect())
+        tasks = (split.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p"))
+                      .distinct().count())
+        assert tasks > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
