@@ -141,7 +141,8 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
     Other keys keep bucket 0.  The result equals the plain join.
     """
     counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
-    total = big.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-key counts, so the big side is read once for both.
+    total = counts.select(F.sum("__rows")).scalar()
     cut = F.greatest(F.lit(rows_per_task), F.ceil(total / max_hot_keys))
     hot = (counts.where(F.col("__rows") > cut)
                  .select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(big_keys)],
