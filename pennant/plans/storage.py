@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 from pennant.operators.cleaning import build_leaders, row_count_report, screen_raw_rows
+from pennant.operators.relations import split_hot_keys_join
 from pennant.operators.reshape import build_players, leader_row_groups, players_from_groups
 from pennant.sources import tables
 from pennant.sources.html_rows import page_cells
@@ -186,7 +187,10 @@ def upsert_season_players(stored: DataFrame, fresh: DataFrame, root: str | None
     """
     keys = list(vocab.PLAYER_KEY)
     cols = stored.columns
-    kept = stored.join(fresh.select(*keys), keys, "left_anti")
+    fresh_keys = fresh.select(*[F.col(k).alias(f"__f_{k}") for k in keys])
+    # A key repeated very often in the stored table is spread over several tasks.
+    kept = split_hot_keys_join(stored, fresh_keys, keys, [f"__f_{k}" for k in keys], "left_anti",
+                               salt_by=stored.columns)
     merged = kept.select(*cols).unionByName(fresh.select(*cols))
     if root is None:
         return merged
