@@ -359,6 +359,11 @@ def franchise_name_timeline(spark, folder):
     return analysis.franchise_name_timeline(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
 
 
+def leader_repeat_gaps(spark, folder):
+    """Seasons between successive leads of a player in one statistic and league."""
+    return analysis.leader_repeat_gaps(_clean_events(spark, folder))
+
+
 def player_career_summary(spark, folder):
     """One line per player over all cleaned entries."""
     return analysis.player_career_summary(_clean_events(spark, folder))

@@ -474,3 +474,34 @@ FROM p LEFT JOIN team_aliases a ON a.alias = p.printed
 WHERE p.printed IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def leader_repeat_gaps(entries: DataFrame) -> DataFrame:
+    """Seasons between successive leads of a player in one statistic and league.
+
+    One row per (player, league, statistic) that led in at least two seasons:
+    ``leads`` (distinct seasons), ``longest_gap`` and ``shortest_gap`` (years
+    between consecutive lead seasons; 1 means back-to-back) and
+    ``comebacks`` (gaps of more than one season).  The window runs over the
+    distinct lead seasons of each key, which are bounded by the span of
+    seasons, not over entries.
+    """
+    keys = ["player", "league", "statistic"]
+    years = entries.where(F.col("year").isNotNull()).select(*keys, "year").distinct()
+    w = Window.partitionBy(*keys).orderBy("year")
+    gaps = years.withColumn("__gap", F.col("year") - F.lag("year").over(w))
+    out = gaps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.max("__gap").cast("int").alias("longest_gap"),
+        F.min("__gap").cast("int").alias("shortest_gap"),
+        F.count(F.when(F.col("__gap") > 1, True)).alias("comebacks"))
+    return out.where(F.col("leads") >= 2)
+
+
+LEADER_REPEAT_GAPS_SQL = with_clean_events("""
+WITH y AS (SELECT DISTINCT player, league, statistic, year FROM clean_events WHERE year IS NOT NULL),
+g AS (SELECT *, year - LAG(year) OVER (PARTITION BY player, league, statistic ORDER BY year) AS gap FROM y)
+SELECT player, league, statistic, COUNT(*) AS leads, CAST(MAX(gap) AS INTEGER) AS longest_gap,
+       CAST(MIN(gap) AS INTEGER) AS shortest_gap, COUNT(*) FILTER (WHERE gap > 1) AS comebacks
+FROM g GROUP BY player, league, statistic HAVING COUNT(*) >= 2
+""")

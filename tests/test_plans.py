@@ -17,7 +17,7 @@ READ_ONLY_JOBS = [
     "filter_players", "filter_events", "filter_domains", "late_row_profile", "approx_distinct_players",
     "approx_stat_quantiles", "approx_frequent_leaders", "peak_trend_fit", "league_season_coverage",
     "stat_percentile_ranks", "stat_value_outliers", "page_refetch_changes", "stat_leader_margins",
-    "player_peak_seasons", "franchise_name_timeline",
+    "player_peak_seasons", "franchise_name_timeline", "leader_repeat_gaps",
 ]
 
 PYTHON_ALLOWED = {"extract_leader_rows", "page_yield", "name_variant_groups"}
