@@ -1,9 +1,10 @@
 """Reading dropped CSV files that are stored line by line.
 
 Each line is split with one regular expression (JVM side): a field is either
-a double-quoted run, where ``""`` stands for one quote, or any text without a
-comma.  Quoted fields lose their outer quotes; fields are not trimmed.  The
-missing-value markers of a text-only CSV read become null.
+a double-quoted run, where ``""`` stands for one quote, optionally followed by
+more text up to the next comma (kept as written, as CSV readers do), or any
+text without a comma.  Quoted runs lose their outer quotes; fields are not
+trimmed.  The missing-value markers of a text-only CSV read become null.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
@@ -21,9 +22,10 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.regexp_replace(F.regexp_replace(x, r'^"|"$', ""), '""', '"')
-        return F.when(quoted, inner).otherwise(x)
+        quoted = x.rlike(r'^"(?:[^"]|"")*"')
+        inner = F.regexp_replace(F.regexp_extract(x, r'^"((?:[^"]|"")*)"', 1), '""', '"')
+        rest = F.regexp_extract(x, r'^"(?:[^"]|"")*"(.*)$', 1)
+        return F.when(quoted, F.concat(inner, rest)).otherwise(x)
 
     return F.transform(raw, unquote)
 

@@ -57,3 +57,27 @@ MARKUP = st.lists(st.sampled_from([
 def test_tokenizer_never_fails_on_malformed_markup(parts):
     rows = table_rows("".join(parts))
     assert all(isinstance(c, str) for _, cells in rows for c in cells)
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"x1-')), max_size=6)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.lists(st.tuples(FIELD_TEXT, st.booleans(), st.sampled_from(["", "z", 'q"'])),
+                         min_size=1, max_size=5), min_size=50, max_size=80))
+def test_csv_split_matches_python_reader(spark, rows):
+    import csv
+
+    from pennant.sources.csv_lines import split_fields
+
+    def render(text, quoted, tail):
+        if quoted:
+            return '"' + text.replace('"', '""') + '"' + tail
+        return text.replace(",", "").replace('"', "")
+
+    lines = [",".join(render(*f) for f in r) for r in rows]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        # An empty line is one empty field here, so that every line yields a row.
+        assert got[i] == (next(csv.reader([line])) or [""]), line
