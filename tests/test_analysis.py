@@ -114,6 +114,7 @@ def test_histogram_counts_sum_to_values(spark, odd):
 
 
 def test_histogram_edge_cases(spark):
+    # made-up averages: all equal, plus a null
     one = spark.createDataFrame([(0.3,), (0.3,), (None,)], "batting_avg double")
     rows = reports.stat_histogram(one).collect()
     assert [(r.bin, r.lo, r.hi, r.n) for r in rows] == [(1, 0.3, 0.3, 2)]
@@ -121,6 +122,7 @@ def test_histogram_edge_cases(spark):
 
 
 def test_kpi_of_empty_inputs_is_zeros(spark):
+    # made-up empty inputs
     ps = spark.createDataFrame([], "player_name string, year int, home_runs double, batting_avg double")
     ev = spark.createDataFrame([], "year int, statistic string")
     (r,) = reports.kpi_summary(ps, ev).collect()

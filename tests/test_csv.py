@@ -23,6 +23,7 @@ def test_split_quotes_and_missing_markers(spark):
 
 
 def _types(spark, values):
+    # made-up one-column files holding the given values
     lines = [("d/t.csv", 1, "c")] + [("d/t.csv", i + 2, v) for i, v in enumerate(values)]
     scanned = imports.with_file_parts(csv_scan(spark.createDataFrame(lines, LINES)))
     (row,) = imports.infer_types(scanned).collect()

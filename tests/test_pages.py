@@ -41,6 +41,7 @@ def test_table_rows_handles_messy_markup():
 
 
 def test_extraction_screens_rows(spark):
+    # made-up fetch records around the made-up page above
     pages_df = spark.createDataFrame(
         [(1, "u1", 2001, "AL", None, 200, MESSY), (2, "u2", 2001, "NL", None, 404, MESSY),
          (3, "u3", 2001, "NL", None, 200, ""), (4, "u4", 2001, "NL", None, 200, None)], PAGE_SCHEMA)
@@ -77,6 +78,7 @@ def test_render_then_extract_round_trip(spark, small):
 
 
 def test_manifest_counts_fetches(spark):
+    # made-up fetches of one expected page and one unrelated page
     pages_df = spark.createDataFrame(
         [(1, "https://h/yearly/yr2001a.shtml", 2001, "AL", None, 500, None),
          (2, "https://h/yearly/yr2001a.shtml", 2001, "AL", None, 200, "<html></html>"),

@@ -26,12 +26,14 @@ def test_presets_as_views(spark, small):
 
 
 def test_display_label(spark):
+    # made-up stat column names
     df = spark.createDataFrame([("era",), ("total_bases",), ("xyz_abc",)], "c string")
     assert [r[0] for r in df.select(display_label(F.col("c"))).collect()] == [
         "Earned Run Average", "Total Bases", "Xyz Abc"]
 
 
 def test_drop_null_keys(spark):
+    # made-up rows with missing keys
     df = spark.createDataFrame([(1, "a"), (None, "b"), (2, None)], "year int, player string")
     assert drop_null_keys(df, ["year", "player"]).count() == 1
 
