@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.errors import AnalysisException
 
 from pennant.functions.numbers import EXACT_DECIMAL, EXACT_LIMIT
 
@@ -65,8 +66,8 @@ def group_leaders(df: DataFrame, keys: list[str], value: str, salt_by: list[str]
     Written as an aggregate joined back on (keys, value) rather than a ranking
     window: the aggregate combines map-side, and the semi join spreads a
     group holding a large share of the rows over several tasks (see
-    ``split_hot_keys_join``; rows are placed by ``salt_by``, all columns by
-    default).  Null keys and values never lead.
+    ``split_hot_keys_join``; rows are placed by ``salt_by``, by default their
+    file position or all columns).  Null keys and values never lead.
     """
     clean = df.where(F.col(value).isNotNull())
     for k in keys:
@@ -74,7 +75,7 @@ def group_leaders(df: DataFrame, keys: list[str], value: str, salt_by: list[str]
     best = clean.groupBy(*keys).agg(F.max(value).alias(value))
     best = best.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(value).alias("__b_value"))
     return split_hot_keys_join(clean, best, [*keys, value], [*[f"__b_{k}" for k in keys], "__b_value"],
-                               "left_semi", salt_by=salt_by or clean.columns)
+                               "left_semi", salt_by=salt_by)
 
 
 def minmax_scale(df: DataFrame, group: str, value: str, out: str = "scaled",
@@ -125,8 +126,21 @@ def null_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
+def with_row_key(df: DataFrame, name: str = "__row_key") -> DataFrame | None:
+    """``df`` plus a stable per-row key from its source file position, or None.
+
+    For data read from files, ``_metadata.file_path`` and
+    ``_metadata.row_index`` identify every row, exact copies included, and
+    stay the same when a task is retried.  Other inputs give None.
+    """
+    try:
+        return df.withColumn(name, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        return None
+
+
 def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-                        how: str, salt_by: list[str], rows_per_task: int = 2_000_000,
+                        how: str, salt_by: list[str] | None = None, rows_per_task: int = 2_000_000,
                         max_hot_keys: int = 10_000) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys spread over many tasks.
 
@@ -139,7 +153,18 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
     deterministic, preferably unique column, so a retried task reproduces
     the same placement), and their small row is repeated once per bucket.
     Other keys keep bucket 0.  The result equals the plain join.
+
+    Without ``salt_by``, rows are placed by their position in the source
+    files when the input is a file scan (so even exact copies of one row
+    spread out), else by a hash of all their columns.
     """
+    drop_after = []
+    if salt_by is None:
+        keyed = with_row_key(big)
+        if keyed is not None:
+            big, salt_by, drop_after = keyed, ["__row_key"], ["__row_key"]
+        else:
+            salt_by = big.columns
     counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
     # The total comes from the per-key counts, so the big side is read once for both.
     total = counts.select(F.sum("__rows")).scalar()
@@ -159,4 +184,4 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
                                                 .otherwise(F.sequence(F.lit(0), F.col("__buckets") - 1))))
           .drop(*[f"__h{i}" for i in range(len(small_keys))], "__buckets"))
     cond = [b[bk] == s[sk] for bk, sk in zip(big_keys, small_keys)] + [b["__salt"] == s["__salt_s"]]
-    return b.join(s, cond, how).drop("__salt", "__salt_s")
+    return b.join(s, cond, how).drop("__salt", "__salt_s", *drop_after)

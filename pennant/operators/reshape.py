@@ -103,8 +103,7 @@ def player_seasons(players: DataFrame, events: DataFrame) -> DataFrame:
     ev = wide.select(*[F.col(k).alias(f"__w_{k}") for k in keys],
                      *[F.col(c).alias("ev_" + c) for c in vocab.REPORT_STATS])
     # A key repeated very often in the stored table is spread over several tasks.
-    matched = split_hot_keys_join(players, ev, keys, [f"__w_{k}" for k in keys], "left",
-                                  salt_by=players.columns)
+    matched = split_hot_keys_join(players, ev, keys, [f"__w_{k}" for k in keys], "left")
     left_part = matched.select(
         *keys,
         *[(F.coalesce(F.col(c), F.col("ev_" + c)) if c in vocab.PLAYER_STATS else F.col("ev_" + c)).alias(c)

@@ -142,7 +142,7 @@ def cross_source_conflicts(players: DataFrame, events: DataFrame) -> DataFrame:
     keys = list(vocab.SEASON_KEY)
     wide = pivot_events_wide(events).select(*[F.col(k).alias(f"__w_{k}") for k in keys],
                                             *[F.col(s).alias("ev_" + s) for s in vocab.PLAYER_STATS])
-    j = split_hot_keys_join(players, wide, keys, [f"__w_{k}" for k in keys], "inner", salt_by=players.columns)
+    j = split_hot_keys_join(players, wide, keys, [f"__w_{k}" for k in keys], "inner")
     pairs = F.explode(F.array(*[
         F.struct(F.lit(s).alias("stat"), F.col(s).alias("players_value"), F.col("ev_" + s).alias("events_value"))
         for s in vocab.PLAYER_STATS]))
@@ -419,7 +419,7 @@ def player_peak_seasons(entries: DataFrame) -> DataFrame:
         F.max("value").alias("best_value"))
     tops = summary.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col("best_value").alias("__t_best"))
     best_year = (split_hot_keys_join(rows, tops, [*keys, "value"], [f"__t_{k}" for k in keys] + ["__t_best"],
-                                     "left_semi", salt_by=["entry_id"] if "entry_id" in rows.columns else rows.columns)
+                                     "left_semi", salt_by=["entry_id"] if "entry_id" in rows.columns else None)
                      .groupBy(*keys).agg(F.min("year").alias("best_year")))
     counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__w"))
     median = weighted_median(counted, keys, "value", "__w", "median_value")

@@ -189,8 +189,7 @@ def upsert_season_players(stored: DataFrame, fresh: DataFrame, root: str | None
     cols = stored.columns
     fresh_keys = fresh.select(*[F.col(k).alias(f"__f_{k}") for k in keys])
     # A key repeated very often in the stored table is spread over several tasks.
-    kept = split_hot_keys_join(stored, fresh_keys, keys, [f"__f_{k}" for k in keys], "left_anti",
-                               salt_by=stored.columns)
+    kept = split_hot_keys_join(stored, fresh_keys, keys, [f"__f_{k}" for k in keys], "left_anti")
     merged = kept.select(*cols).unionByName(fresh.select(*cols))
     if root is None:
         return merged

@@ -93,3 +93,25 @@ def test_split_hot_keys_join_equals_plain_join_and_spreads(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_exact_copies_from_files_are_spread(spark, skewed):
+    from pennant.operators.relations import split_hot_keys_join
+    players = tables.season_players(spark, skewed)
+    keys = ["year", "league", "player_name"]
+    hot = players.groupBy(*keys).count().orderBy(F.desc("count")).first()
+    small = players.select(*[F.col(k).alias(f"s_{k}") for k in keys]).distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = split_hot_keys_join(players, small, keys, [f"s_{k}" for k in keys], "inner", rows_per_task=100)
+        assert joined.count() == players.where(F.col("player_name").isNotNull()).count()
+        hot_rows = joined.where((F.col("year") == hot.year) & (F.col("league") == hot.league)
+                                & (F.col("player_name") == hot.player_name))
+        assert hot_rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert "__row_key" not in joined.columns
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
