@@ -43,8 +43,13 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     """Rows written by batches before ``batch_id`` (partition pruned), or None before the first."""
     if not path_exists(spark, path):
         return None
+    from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None  # only batches that wrote no rows so far
+    return stored.where(F.col("batch_id") < batch_id)
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

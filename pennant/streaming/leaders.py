@@ -12,6 +12,7 @@ arrival order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,12 @@ from pennant.streaming.common import earlier_batches, path_exists, run, stream_s
 
 def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int) -> DataFrame:
     """The batch's cleaned entries that no earlier batch wrote with an equal or smaller src_order."""
-    spark = batch.sparkSession
-    cleaned = build_leaders(batch, aliases)
+    return unseen_entries(build_leaders(batch, aliases), target, batch_id)
+
+
+def unseen_entries(cleaned: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """Cleaned entries that no batch before ``batch_id`` wrote with an equal or smaller src_order."""
+    spark = cleaned.sparkSession
     before = earlier_batches(spark, target, batch_id)
     if before is None:
         return cleaned
@@ -89,21 +94,24 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
 
     After each batch only the (year, league) groups present in the batch are
     recounted, from the entries table pruned to those years, and written as
-    that batch's partition of the counts table.
+    that batch's folder of the counts table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        cleaned = build_leaders(batch, aliases).persist()
         try:
-            fresh = new_entries(batch, aliases, entries_path, batch_id)
-            write_entries(fresh, entries_path, batch_id)
-            touched = build_leaders(batch, aliases).select("year", "league").distinct()
-            current = (spark.read.parquet(entries_path).where(F.col("batch_id") <= batch_id)
-                            .join(touched.select("year").distinct(), "year", "left_semi"))
+            write_entries(unseen_entries(cleaned, entries_path, batch_id), entries_path, batch_id)
+            touched = cleaned.select("year", "league").distinct()
+            try:
+                stored = spark.read.parquet(entries_path)
+            except AnalysisException:
+                return  # no entry has been stored yet, so there is nothing to count
+            current = (stored.where(F.col("batch_id") <= batch_id)
+                             .join(touched.select("year").distinct(), "year", "left_semi"))
             entries = current.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
             counts = season_counts(entries).join(touched, ["year", "league"], "left_semi")
             write_batch_once(counts, counts_path, batch_id)
         finally:
-            batch.unpersist()
+            cleaned.unpersist()
 
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)

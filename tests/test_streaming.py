@@ -141,3 +141,34 @@ def test_crash_after_write_before_commit_is_replayed_once(spark, small, tmp_path
     want = build_leaders(tables.leader_rows(spark, small), al)
     assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(want)
     assert spark.read.parquet(target).count() == want.count()
+
+
+def test_counts_stream_with_only_rejected_rows(spark, small, tmp_path):
+    # made-up raw rows that the cleaning rejects entirely
+    rows = spark.createDataFrame(
+        [(1, 2001, "AL", "East", "Boston", "", "5"), (2, 2001, "AL", "Wins", "Team | Roster", "", "3")],
+        "src_order long, year int, league string, statistic string, player string, team string, value string")
+    land = str(tmp_path / "land")
+    rows.write.parquet(land)
+    al = tables.team_aliases(spark, small)
+    run(sl.start_season_counts(spark, land, al, str(tmp_path / "entries"), str(tmp_path / "counts"),
+                               str(tmp_path / "ckpt")))
+    assert sl.read_latest_counts(spark, str(tmp_path / "counts")).count() == 0
+
+
+def test_ingest_after_an_empty_first_batch(spark, small, tmp_path):
+    src = _sorted_table(tables.table_path(small, "leader_rows"), "src_order")
+    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "leaders"), str(tmp_path / "ckpt")
+    os.makedirs(land)
+    # made-up first file whose only row the cleaning rejects (a division header)
+    junk = src.slice(0, 1).to_pandas()
+    junk["statistic"] = "East"
+    junk["src_order"] = -1
+    pq.write_table(pa.Table.from_pandas(junk, schema=src.schema, preserve_index=False),
+                   os.path.join(land, "part-0000-first.parquet"))
+    al = tables.team_aliases(spark, small)
+    run(sl.start_leader_ingest(spark, land, al, target, ckpt))
+    pq.write_table(src, os.path.join(land, "part-0001-rest.parquet"))
+    run(sl.start_leader_ingest(spark, land, al, target, ckpt))
+    want = build_leaders(tables.leader_rows(spark, small), al)
+    assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(want)
