@@ -52,6 +52,17 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return stored.where(F.col("batch_id") < batch_id)
 
 
+def read_sink(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """The rows of a batch-folder sink, or an empty frame when no batch has written rows yet."""
+    from pyspark.errors import AnalysisException
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], empty_schema)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], empty_schema)
+
+
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet data at ``path`` as a stream, with the schema taken from the data.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 from pennant.operators.cleaning import build_leaders
-from pennant.streaming.common import earlier_batches, path_exists, run, stream_source, write_batch_once
+from pennant.streaming.common import earlier_batches, read_sink, run, stream_source, write_batch_once
 
 
 def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int) -> DataFrame:
@@ -40,6 +40,10 @@ def unseen_entries(cleaned: DataFrame, target: str, batch_id: int) -> DataFrame:
     return cleaned.join(b, cond, "left_anti")
 
 
+ENTRY_SCHEMA = ("src_order long, year int, league string, statistic string, player string, "
+                "team string, value double, batch_id long")
+
+
 def write_entries(entries: DataFrame, target: str, batch_id: int) -> None:
     """Write a batch's new entries by season.
 
@@ -52,7 +56,7 @@ def write_entries(entries: DataFrame, target: str, batch_id: int) -> None:
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The leaders table as ingested so far: one row per entry with its smallest src_order."""
-    rows = spark.read.parquet(target)
+    rows = read_sink(spark, target, ENTRY_SCHEMA)
     out = rows.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
     return out.select("src_order", *vocab.ENTRY_COLUMNS)
 
@@ -122,9 +126,8 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
 
 def read_latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The newest count of every (year, league) across the batches written so far."""
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], "year int, league string, entries long, players long, statistics long")
-    rows = spark.read.parquet(counts_path)
+    rows = read_sink(spark, counts_path, "year int, league string, entries long, players long, "
+                                         "statistics long, batch_id long")
     latest = rows.groupBy("year", "league").agg(
         F.max_by(F.struct("entries", "players", "statistics"), "batch_id").alias("c"))
     return latest.select("year", "league", "c.entries", "c.players", "c.statistics")

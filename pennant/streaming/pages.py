@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant.operators.cleaning import screen_raw_rows
 from pennant.sources.html_rows import page_cells
-from pennant.streaming.common import path_exists, stream_source, write_batch_once
+from pennant.streaming.common import read_sink, stream_source, write_batch_once
 
 ROW_COLUMNS = ("page_id", "year", "league", "statistic", "player", "team", "value")
 
@@ -39,7 +39,5 @@ def start_page_extraction(spark: SparkSession, source: str, rows_path: str, yiel
 
 
 def read_extracted(spark: SparkSession, rows_path: str) -> DataFrame:
-    if not path_exists(spark, rows_path):
-        return spark.createDataFrame([], "page_id long, year int, league string, statistic string, "
-                                         "player string, team string, value string")
-    return spark.read.parquet(rows_path).select(*ROW_COLUMNS)
+    empty = "page_id long, year int, league string, statistic string, player string, team string, value string"
+    return read_sink(spark, rows_path, empty).select(*ROW_COLUMNS)

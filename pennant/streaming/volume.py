@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.operators.cleaning import rejection_reason
-from pennant.streaming.common import path_exists, stream_source, write_batch_once
+from pennant.streaming.common import read_sink, stream_source, write_batch_once
 
 
 def hourly_volume(rows: DataFrame, lateness: str = "61 days") -> DataFrame:
@@ -41,9 +41,8 @@ def start_scrape_volume(spark: SparkSession, source: str, counts_path: str, chec
 
 def read_volume(spark: SparkSession, counts_path: str) -> DataFrame:
     """The latest count of every (league, window) across the batches written so far."""
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], "league string, window_start timestamp, raw_rows long, rejected long")
-    rows = spark.read.parquet(counts_path)
+    rows = read_sink(spark, counts_path,
+                     "league string, window_start timestamp, raw_rows long, rejected long, batch_id long")
     latest = rows.groupBy("league", "window_start").agg(
         F.max_by(F.struct("raw_rows", "rejected"), "batch_id").alias("c"))
     return latest.select("league", "window_start", "c.raw_rows", "c.rejected")
