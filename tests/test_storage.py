@@ -47,3 +47,23 @@ def test_named_query_runs_each_preset(spark, small):
     for name in presets.PRESETS:
         assert presets.run_preset(name, ev, pl).count() >= 0
     assert sorted_rows(jobs.run_named_query(spark, small)) == sorted_rows(jobs.top_hr(spark, small))
+
+
+def test_publishing_versions_never_replaces_data(spark, tmp_path):
+    import os
+    import time
+
+    import pytest
+    root = str(tmp_path / "table")
+    # made-up tiny tables standing in for two loads of one table
+    first = spark.createDataFrame([(1,), (2,)], "n int")
+    second = spark.createDataFrame([(3,)], "n int")
+    v1 = storage.publish_version(first, root)
+    time.sleep(0.01)
+    v2 = storage.publish_version(second, root)
+    assert v1 != v2 and storage.latest_version(spark, root) == v2
+    assert [r.n for r in storage.read_published(spark, root).collect()] == [3]
+    assert sorted(r.n for r in spark.read.parquet(v1).collect()) == [1, 2]
+    assert len([d for d in os.listdir(root) if d.startswith("v=")]) == 2
+    with pytest.raises(Exception):
+        storage.write_verified(second, v1)
