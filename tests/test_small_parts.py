@@ -43,3 +43,24 @@ def test_sql_with_parameters(spark, small):
     want = tables.stat_events(spark, small).where("year >= 2000").count()
     assert out.first().n == want
     assert "events" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_display_values(spark):
+    from pennant.functions.numbers import whole_or_three_places
+    # made-up figures covering whole, negative, fractional and padded cases
+    df = spark.createDataFrame([(-3.0,), (47.0,), (0.312,), (2.05,), (1234.0,), (None,)], "v double")
+    got = [r[0] for r in df.select(whole_or_three_places(F.col("v"))).collect()]
+    assert got == ["-3", "47", "0.312", "2.050", "1234", None]
+
+
+def test_heatmap_text(spark):
+    from pennant.plans import reports
+    # made-up entries: one player leading two stats, one value below 10 and one above
+    events = spark.createDataFrame(
+        [(1, 2001, "AL", "ERA", "Ann", "T", 2.05), (2, 2001, "AL", "Home Runs", "Ann", "T", 47.9),
+         (3, 2001, "AL", "Home Runs", "Bo", "T", 12.0), (4, 2001, "AL", "Wins", "Bo", "T", 20.0)],
+        "entry_id long, year int, league string, statistic string, player string, team string, value double")
+    text = {(r.player, r.stat): r.text for r in reports.dominance_heatmap(events).collect()}
+    assert text[("Ann", "era")] == "Earned Run Average: 2.050"
+    assert text[("Ann", "home_runs")] == "Home Runs: 47"
+    assert text[("Ann", "wins")] == ""
