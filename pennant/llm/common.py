@@ -42,3 +42,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner
     few = summary.count() <= small_rows
     right = summary.withColumnRenamed(on, "_key")
     return rows.join(F.broadcast(right) if few else right, F.col(on).eqNullSafe(F.col("_key")), how).drop("_key")
+
+
+def bucket_of(doc_id: str, n: int) -> Column:
+    """crc32 of the id as text, modulo ``n``: a split of the rows that never changes.  A null id counts as empty."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % n
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, size: int) -> DataFrame:
+    """(text, label) of at most ``size`` labelled documents, chosen by a hash of their id.
+
+    ``usable`` says which rows of ``labels`` may be learned from.  An id that is
+    labelled more than once counts once, with its larger label.
+    """
+    chosen = labels.where(usable & F.col("doc_id").isNotNull() & F.col(label).isNotNull()) \
+        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    texts = docs.select("doc_id", text_of().alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id") \
+        .agg(F.first("text").alias("text"), F.first("label").alias("label")).select("text", "label")
