@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm import exact_dedup, mixing, packing, quality_rules, quality_vote, secrets, toxicity
+from pennant.llm import exact_dedup, main_text, mixing, near_dedup, packing, quality_rules, quality_vote, repeats
+from pennant.llm import secrets, toxicity
 from pennant.llm.common import bucket_of, labelled_sample, table
 
 #: Scores from here on count as label 1.
@@ -27,12 +28,22 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(table(spark, folder, "documents"), byte_bpe_ranks())
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored page."""
+    return main_text.main_text(table(spark, folder, "pages"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with an equal text stays."""
     return exact_dedup.mark_duplicates(table(spark, folder, "documents")) \
         .select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, named by its smallest document id."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, by a model that never saw the held-out rows' labels."""
     docs, split = table(spark, folder, "documents"), bucket_of("doc_id", 4)
@@ -60,6 +71,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
                 (F.col("quality_score") >= DECISION).cast("int").alias("predicted"))
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 400 bytes or more that occur anywhere else."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, thinned and repeated so that small sources weigh more, in random order."""
     docs = table(spark, folder, "documents")
