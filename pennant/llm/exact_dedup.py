@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from pennant.llm.common import SPACES, stored, text_of
 from pennant.session import work_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition of the state reserves four megabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 KEEPER = ("code_points", "doc_id", "file", "position")
 
 
@@ -58,7 +63,8 @@ def remember(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_CONF.items():
+        session.conf.set(key, value)
     rows = session.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
     seen = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(*KEEPER)).alias("keeper"))
     query = seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state) \
