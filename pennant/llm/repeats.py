@@ -31,7 +31,7 @@ GRAM = 64
 #: Different stretches of one gram that are sorted together.
 STRETCHES = 2_000
 #: Bytes of stretches that one suffix sort takes at a time; a gram's stretches are never separated.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 

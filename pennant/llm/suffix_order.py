@@ -139,8 +139,15 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     order = suffix_order(data, length)[1:]  # without the empty suffix
     order = order[starts[order]]
     a, b = order[:-1], order[1:]
-    for k in (length - 1, *range(length - 1)):  # the last byte first: it differs soonest
-        same = data[a + k] == data[b + k]
+    if length >= 8:  # compare eight bytes at a time, the last ones first: they differ soonest
+        units = np.zeros(max(len(data) - 7, 0), np.uint64)
+        for k in range(8):
+            units |= data[k:len(data) - 7 + k].astype(np.uint64) << np.uint64(8 * k)
+        steps = (length - 8, *range(0, length - 8, 8))
+    else:
+        units, steps = data, range(length)
+    for k in steps:
+        same = units[a + k] == units[b + k]
         if not same.all():
             a, b = a[same], b[same]
     found = np.zeros(len(data), bool)
