@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"[^,]*|[^,]*)'
+# What stands between a field's quotes; it never backtracks, so fields may be of any length.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+FIELD_PATTERN = rf'(?<=^|,)("{QUOTED}"[^,]*|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
@@ -22,9 +24,9 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
     def unquote(x: Column) -> Column:
-        quoted = x.rlike(r'^"(?:[^"]|"")*"')
-        inner = F.regexp_replace(F.regexp_extract(x, r'^"((?:[^"]|"")*)"', 1), '""', '"')
-        rest = F.regexp_extract(x, r'^"(?:[^"]|"")*"(.*)$', 1)
+        quoted = x.rlike(rf'^"{QUOTED}"')
+        inner = F.regexp_replace(F.regexp_extract(x, rf'^"({QUOTED})"', 1), '""', '"')
+        rest = F.regexp_extract(x, rf'^"{QUOTED}"(.*)$', 1)
         return F.when(quoted, F.concat(inner, rest)).otherwise(x)
 
     return F.transform(raw, unquote)

@@ -12,6 +12,8 @@ deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,17 +21,23 @@ from pyspark.sql.streaming import StreamingQuery
 def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write one micro-batch's rows to ``path/batch_id=N`` unless that batch already committed.
 
-    Returns whether the rows were written.  An attempt that failed before its
-    job commit leaves only Spark's ``_temporary`` staging, so the new attempt
-    appends its files beside it.
+    Returns whether the rows were written.  Each attempt writes to a hidden
+    folder of its own, which becomes the batch's folder once it is complete, so
+    an attempt that failed part way leaves nothing that readers see.
     """
-    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+    spark, path = df.sparkSession, path.rstrip("/")
+    folder = f"{path}/batch_id={batch_id}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
         return False
-    writer = df.write.mode("append")
+    attempt = f"{path}/_attempts/{batch_id}-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.parquet(attempt)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = to(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, folder) or not files.rename(to(attempt), to(folder)):
+        raise RuntimeError(f"{folder} can't be published: it exists without being complete")
     return True
 
 

@@ -4,8 +4,7 @@ Rows are cleaned per micro-batch exactly as ``build_leaders`` cleans a whole
 table.  An entry equal to one an earlier batch already wrote (same six
 cleaned columns, null equal to null, not larger src_order) is not written
 again.  The check is an anti join against earlier batches; the ingest table
-is partitioned by year, so dynamic partition pruning limits it to the seasons
-present in the batch.  Reading the table back keeps the smallest src_order
+is partitioned by year, and only the seasons present in the batch are read.  Reading the table back keeps the smallest src_order
 per entry, which makes the result independent of batch boundaries and of
 arrival order.
 """
@@ -26,13 +25,20 @@ def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int
     return unseen_entries(build_leaders(batch, aliases), target, batch_id)
 
 
+def of_same_seasons(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The part of a table stored by season that holds the seasons of ``entries`` (a short list of literals)."""
+    seasons = [r.year for r in entries.select("year").distinct().collect()]
+    wanted = F.col("year").isin([y for y in seasons if y is not None])
+    return stored.where(wanted | F.col("year").isNull() if None in seasons else wanted)
+
+
 def unseen_entries(cleaned: DataFrame, target: str, batch_id: int) -> DataFrame:
     """Cleaned entries that no batch before ``batch_id`` wrote with an equal or smaller src_order."""
     spark = cleaned.sparkSession
     before = earlier_batches(spark, target, batch_id)
     if before is None:
         return cleaned
-    b = before.select(*[F.col(c).alias("b_" + c) for c in ("src_order", *vocab.ENTRY_COLUMNS)])
+    b = of_same_seasons(before, cleaned).select(*[F.col(c).alias("b_" + c) for c in ("src_order", *vocab.ENTRY_COLUMNS)])
     cond = F.lit(True)
     for c in vocab.ENTRY_COLUMNS:
         cond = cond & cleaned[c].eqNullSafe(b["b_" + c])
@@ -67,7 +73,11 @@ def start_leader_ingest(spark: SparkSession, source: str, aliases: DataFrame, ta
     """Start the ingest from the raw rows at ``source`` into ``target`` (by default it
     drains what is available and stops)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_entries(new_entries(batch, aliases, target, batch_id), target, batch_id)
+        cleaned = build_leaders(batch, aliases).persist()
+        try:
+            write_entries(unseen_entries(cleaned, target, batch_id), target, batch_id)
+        finally:
+            cleaned.unpersist()
 
     return (stream_source(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
@@ -109,8 +119,7 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
                 stored = spark.read.parquet(entries_path)
             except AnalysisException:
                 return  # no entry has been stored yet, so there is nothing to count
-            current = (stored.where(F.col("batch_id") <= batch_id)
-                             .join(touched.select("year").distinct(), "year", "left_semi"))
+            current = of_same_seasons(stored.where(F.col("batch_id") <= batch_id), cleaned)
             entries = current.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
             counts = season_counts(entries).join(touched, ["year", "league"], "left_semi")
             write_batch_once(counts, counts_path, batch_id)

@@ -1,4 +1,8 @@
-"""Hourly scrape volume per league, counted as raw rows stream in."""
+"""Hourly scrape volume per league, counted as raw rows stream in.
+
+Every batch writes the counts of its own rows, and readers add them up.  So no
+state is kept between batches, and a row counts however late it comes.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +12,31 @@ from pyspark.sql import functions as F
 from pennant.operators.cleaning import rejection_reason
 from pennant.streaming.common import read_sink, stream_source, write_batch_once
 
+COUNTS = "league string, window_start timestamp, raw_rows long, rejected long, batch_id long"
 
-def hourly_volume(rows: DataFrame, lateness: str = "61 days") -> DataFrame:
-    """Raw and rejected row counts per league and hour of scrape time.
 
-    The watermark bounds the state kept for open windows: a window is
-    finalised once scrape times more than ``lateness`` beyond it have been
-    seen, so rows up to that late still count.
-    """
+def hourly_volume(rows: DataFrame) -> DataFrame:
+    """Raw and rejected row counts per league and hour of scrape time."""
     rejected = rejection_reason(F.col("statistic"), F.col("player"), F.col("value")).isNotNull()
-    return (rows.withWatermark("scraped_at", lateness)
-                .groupBy("league", F.window("scraped_at", "1 hour").alias("w"))
-                .agg(F.count(F.lit(1)).alias("raw_rows"),
-                     F.sum(rejected.cast("long")).alias("rejected")))
+    counts = rows.groupBy("league", F.window("scraped_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.sum(rejected.cast("long")).alias("rejected"))
+    return counts.select("league", F.col("w.start").alias("window_start"), "raw_rows", "rejected")
 
 
 def start_scrape_volume(spark: SparkSession, source: str, counts_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, lateness: str = "61 days",
-                        trigger: dict | None = None):
-    """Stream raw rows and write each batch's updated window counts as its own batch folder."""
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Stream raw rows and write each batch's counts as its own batch folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("league", F.col("w.start").alias("window_start"), "raw_rows", "rejected")
-        write_batch_once(out, counts_path, batch_id)
+        write_batch_once(hourly_volume(batch), counts_path, batch_id)
 
-    agg = hourly_volume(stream_source(spark, source, max_files_per_trigger), lateness)
-    return (agg.writeStream.outputMode("update")
-               .foreachBatch(write_batch)
-               .option("checkpointLocation", checkpoint)
-               .trigger(**(trigger or {"availableNow": True}))
-               .start())
+    return (stream_source(spark, source, max_files_per_trigger).writeStream
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
 
 
 def read_volume(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The latest count of every (league, window) across the batches written so far."""
-    rows = read_sink(spark, counts_path,
-                     "league string, window_start timestamp, raw_rows long, rejected long, batch_id long")
-    latest = rows.groupBy("league", "window_start").agg(
-        F.max_by(F.struct("raw_rows", "rejected"), "batch_id").alias("c"))
-    return latest.select("league", "window_start", "c.raw_rows", "c.rejected")
+    """The count of every (league, window) over the batches written so far."""
+    return read_sink(spark, counts_path, COUNTS).groupBy("league", "window_start").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("rejected").alias("rejected"))

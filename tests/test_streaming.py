@@ -1,6 +1,8 @@
 """Streaming jobs: results after stops and restarts equal the batch results."""
 
 import os
+import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -16,12 +18,16 @@ from pennant.streaming import pages as sp
 from pennant.streaming import volume as sv
 from pennant.streaming.common import run, write_batch_once
 
+FIRST_ARRIVAL = time.time() - 100_000
+
 
 def _land(table: pa.Table, folder: str, start: int, stop: int, chunk: int):
     """Write rows [start, stop) of a table sorted by its first column as files of ``chunk`` rows."""
     os.makedirs(folder, exist_ok=True)
     for i in range(start, stop, chunk):
-        pq.write_table(table.slice(i, min(chunk, stop - i)), os.path.join(folder, f"part-{i:08d}.parquet"))
+        path = os.path.join(folder, f"part-{i:08d}.parquet")
+        pq.write_table(table.slice(i, min(chunk, stop - i)), path)
+        os.utime(path, (FIRST_ARRIVAL + i, FIRST_ARRIVAL + i))  # a stream takes files in order of their times
 
 
 def _sorted_table(path: str, key: str) -> pa.Table:
@@ -172,3 +178,12 @@ def test_ingest_after_an_empty_first_batch(spark, small, tmp_path):
     run(sl.start_leader_ingest(spark, land, al, target, ckpt))
     want = build_leaders(tables.leader_rows(spark, small), al)
     assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(want)
+
+
+def test_only_the_batchs_seasons_are_read(spark, small, tmp_path):
+    target = str(tmp_path / "leaders")
+    entries = build_leaders(tables.leader_rows(spark, small), tables.team_aliases(spark, small))
+    sl.write_entries(entries, target, 0)
+    one = entries.where("year = 2001")
+    plan = sl.unseen_entries(one, target, 1)._jdf.queryExecution().executedPlan().toString()
+    assert any("year" in filters and "2001" in filters for filters in re.findall(r"PartitionFilters: \[(.*?)\]", plan))
