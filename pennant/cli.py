@@ -1,7 +1,7 @@
 """Run pennant jobs from the command line or spark-submit.
 
     python -m pennant list
-    python -m pennant run lookup_player /data/leaders --show 20
+    python -m pennant run lookup_player /data/leaders --set name=vale --show 20
     spark-submit --py-files pennant.zip pennant/__main__.py \
         run top_hr hdfs:///data/leaders --out hdfs:///reports/top_hr
 
@@ -24,6 +24,17 @@ def job_names() -> list[str]:
                   if not name.startswith("_") and fn.__module__ == jobs.__name__)
 
 
+def job_parameters(job, settings: list[str]) -> dict:
+    """``NAME=VALUE`` settings as keyword arguments, each of the type of its default."""
+    known, found = inspect.signature(job).parameters, {}
+    for name, _, value in (s.partition("=") for s in settings):
+        if name not in list(known)[2:]:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {list(known)[2:] or 'none'}")
+        default = known[name].default
+        found[name] = int(value) if isinstance(default, int) else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pennant", description="Season stat-leader jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -31,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of stored tables")
     run.add_argument("job", choices=job_names())
     run.add_argument("folder", help="folder holding <table>.parquet for each stored table")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the job, such as year=2004, name=vale or root=hdfs:///tables/leaders")
     run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -43,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = get_session(app_name=f"pennant-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    result = job(spark, args.folder, **job_parameters(job, args.set))
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

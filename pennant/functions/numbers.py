@@ -10,9 +10,6 @@ from pennant.functions.text import strip_text
 # A plain decimal with optional sign, fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Decimal type used to sum figures exactly before a rounded mean.
-EXACT_DECIMAL = "decimal(30,10)"
-
 
 def number_text(c: Column, remove_commas: bool = True) -> Column:
     """The text a figure is read from: commas removed, whitespace stripped."""
@@ -21,11 +18,6 @@ def number_text(c: Column, remove_commas: bool = True) -> Column:
     return strip_text(c)
 
 
-def is_number(c: Column, remove_commas: bool = True) -> Column:
-    """True when ``c`` reads as a plain decimal number."""
-    return F.coalesce(number_text(c, remove_commas).rlike(NUMBER_PATTERN), F.lit(False))
-
-
 def parse_number(c: Column, remove_commas: bool = True) -> Column:
     """Read text as a double; null for anything that is not a plain decimal.
 
@@ -37,19 +29,17 @@ def parse_number(c: Column, remove_commas: bool = True) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-# Largest magnitude the exact decimal sum accepts for one value.
-EXACT_LIMIT = 1e19
+def settled(c: Column) -> Column:
+    """A computed double without the last digits, which depend on the order of summing.
 
+    What lies halfway between two rounded values then always rounds the same way.
+    """
+    return F.round(c, 9)
 
-def exact_mean(c: Column) -> Column:
-    """Mean of a double column summed as a decimal, so rounding is stable.
 
-    Groups holding a value too large for the decimal type fall back to the
-    floating-point mean instead of failing.
-    """
-    fits = F.max(F.abs(c)) < EXACT_LIMIT
-    exact = F.avg(c.try_cast(EXACT_DECIMAL)).cast("double")
-    return F.when(fits | F.max(F.abs(c)).isNull(), exact).otherwise(F.avg(c))
+def settled_mean(c: Column) -> Column:
+    """Mean of a double column, ready to be rounded to a few places."""
+    return settled(F.avg(c))
 
 
 def round_half_away(c: Column, places: int) -> Column:

@@ -3,8 +3,10 @@
 ``folder`` holds the stored tables (see ``sources.tables``).  Each job reads
 the tables it needs, applies the library functions with their default
 parameters and returns a DataFrame; nothing is collected.  Jobs that write
-put their output below the session's checkpoint root in a fresh folder and
-return what they wrote, read back.
+return what they wrote, read back.  They take a ``root``: with the same root,
+each run publishes a new version of the same table
+(``storage.read_published`` reads the newest), and streams go on where they
+stopped.  Without it they use a new folder below the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -88,38 +90,38 @@ def dedup_keyed(spark, folder):
 
 # -- building and storing tables ----------------------------------------------
 
-def build_leaders(spark, folder):
+def build_leaders(spark, folder, root=None):
     """Clean raw rows into the typed long leaders table, write it, verify the stored count, read it back."""
     stored, _ = storage.store_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
-                                      work_path(spark, "leaders"))
+                                      root or work_path(spark, "leaders"))
     return stored
 
 
-def build_players(spark, folder):
+def build_players(spark, folder, root=None):
     """Pivot screened raw rows into the wide player-season table, write it and read it back."""
     stored, _ = storage.store_players(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
-                                      work_path(spark, "players"))
+                                      root or work_path(spark, "players"))
     return stored
 
 
-def write_leaders_by_year(spark, folder):
+def write_leaders_by_year(spark, folder, root=None):
     """Store the leaders table in one folder per season (sorted files) and read it back."""
     leaders = cleaning.build_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
-    return storage.write_leaders_by_year(leaders, work_path(spark, "leaders_by_year"))
+    return storage.write_leaders_by_year(leaders, root or work_path(spark, "leaders_by_year"))
 
 
-def leaders_csv_export(spark, folder):
+def leaders_csv_export(spark, folder, root=None):
     """Write the leaders table as headed CSV for download and read it back as text."""
     leaders = cleaning.build_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
-    return storage.export_leaders_csv(leaders, work_path(spark, "leaders_csv"))
+    return storage.export_leaders_csv(leaders, root or work_path(spark, "leaders_csv"))
 
 
-def upsert_season_players(spark, folder):
+def upsert_season_players(spark, folder, root=None):
     """Merge freshly pivoted player seasons into the stored wide table and publish a new version."""
     rows, aliases = t.leader_rows(spark, folder), t.team_aliases(spark, folder)
     fresh = reshape.build_players(cleaning.screen_raw_rows(rows), aliases)
     return storage.upsert_season_players(t.season_players(spark, folder), fresh,
-                                         work_path(spark, "season_players"))
+                                         root or work_path(spark, "season_players"))
 
 
 def catalog_summary(spark, folder):
@@ -127,11 +129,10 @@ def catalog_summary(spark, folder):
     return storage.catalog_summary(spark, folder)
 
 
-def player_seasons(spark, folder):
+def player_seasons(spark, folder, root=None):
     """The merged player-season table (stored wide rows plus pivoted entries), written for the reports."""
-    path = work_path(spark, "player_seasons")
-    storage.write_verified(_player_seasons(spark, folder), path)
-    return spark.read.parquet(path)
+    root = root or work_path(spark, "player_seasons")
+    return spark.read.parquet(storage.publish_version(_player_seasons(spark, folder), root))
 
 
 # -- pages ------------------------------------------------------------------
@@ -232,19 +233,19 @@ def top_hitters_per_team(spark, folder):
     return presets.top_hitters_per_team(t.season_players(spark, folder))
 
 
-def lookup_year(spark, folder):
-    """The 1998 player rows with every category they led in their league."""
-    return presets.lookup_year(t.season_players(spark, folder), t.stat_events(spark, folder), 1998)
+def lookup_year(spark, folder, year=1998):
+    """One season's player rows with every category they led in their league."""
+    return presets.lookup_year(t.season_players(spark, folder), t.stat_events(spark, folder), year)
 
 
-def lookup_player(spark, folder):
-    """Players whose name contains 'mar', per season, with the categories they led."""
-    return presets.lookup_player(t.season_players(spark, folder), t.stat_events(spark, folder), "mar")
+def lookup_player(spark, folder, name="mar"):
+    """Players whose name contains ``name``, per season, with the categories they led."""
+    return presets.lookup_player(t.season_players(spark, folder), t.stat_events(spark, folder), name)
 
 
-def lookup_statistic(spark, folder):
-    """Leader entries whose label contains 'Runs', newest first, with home runs and average."""
-    return presets.lookup_statistic(t.stat_events(spark, folder), t.season_players(spark, folder), "Runs")
+def lookup_statistic(spark, folder, statistic="Runs"):
+    """Leader entries whose label contains ``statistic``, newest first, with home runs and average."""
+    return presets.lookup_statistic(t.stat_events(spark, folder), t.season_players(spark, folder), statistic)
 
 
 def sql_passthrough(spark, folder):
@@ -255,9 +256,14 @@ def sql_passthrough(spark, folder):
                    "GROUP BY year, league ORDER BY year, league", [1950])
 
 
-def run_named_query(spark, folder):
-    """Run one preset chosen by name (here the home-run leaders)."""
-    return presets.run_preset("top_hr", t.stat_events(spark, folder), t.season_players(spark, folder))
+def run_named_query(spark, folder, name="top_hr"):
+    """Run one preset chosen by name; ``preset_menu`` lists them."""
+    return presets.run_preset(name, t.stat_events(spark, folder), t.season_players(spark, folder))
+
+
+def preset_menu(spark, folder=None):
+    """The presets that ``run_named_query`` can run, with what each answers."""
+    return presets.preset_menu(spark)
 
 
 # -- report datasets ------------------------------------------------------------
@@ -443,17 +449,17 @@ def team_alias_closure(spark, folder):
 
 # -- streams ------------------------------------------------------------------------
 
-def stream_leader_ingest(spark, folder):
+def stream_leader_ingest(spark, folder, root=None):
     """Stream raw rows into the leaders table with a checkpoint; return the table."""
-    base = work_path(spark, "stream_leader_ingest")
+    base = root or work_path(spark, "stream_leader_ingest")
     return stream_leaders.ingest_leader_stream(
         spark, t.table_path(folder, "leader_rows"), t.team_aliases(spark, folder),
         f"{base}/leaders", f"{base}/checkpoint")
 
 
-def stream_season_counts(spark, folder):
+def stream_season_counts(spark, folder, root=None):
     """Stream raw rows and keep running entry, player and statistic counts per season and league."""
-    base = work_path(spark, "stream_season_counts")
+    base = root or work_path(spark, "stream_season_counts")
     q = stream_leaders.start_season_counts(
         spark, t.table_path(folder, "leader_rows"), t.team_aliases(spark, folder),
         f"{base}/entries", f"{base}/counts", f"{base}/checkpoint")
@@ -462,18 +468,18 @@ def stream_season_counts(spark, folder):
     return stream_leaders.read_latest_counts(spark, f"{base}/counts")
 
 
-def stream_scrape_volume(spark, folder):
+def stream_scrape_volume(spark, folder, root=None):
     """Stream raw rows and count them per league and hour of scrape time."""
-    base = work_path(spark, "stream_scrape_volume")
+    base = root or work_path(spark, "stream_scrape_volume")
     from pennant.streaming.common import run
     run(stream_volume.start_scrape_volume(spark, t.table_path(folder, "leader_rows"),
                                           f"{base}/counts", f"{base}/checkpoint"))
     return stream_volume.read_volume(spark, f"{base}/counts")
 
 
-def stream_page_extraction(spark, folder):
+def stream_page_extraction(spark, folder, root=None):
     """Stream stored pages through extraction with a checkpoint; return the extracted rows."""
-    base = work_path(spark, "stream_page_extraction")
+    base = root or work_path(spark, "stream_page_extraction")
     from pennant.streaming.common import run
     run(stream_pages.start_page_extraction(spark, t.table_path(folder, "leader_pages"),
                                            f"{base}/rows", f"{base}/yield", f"{base}/checkpoint"))

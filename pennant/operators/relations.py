@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from pennant.functions.numbers import EXACT_DECIMAL, EXACT_LIMIT
 
 
 def player_match_summary(players: DataFrame, match_league: bool = False) -> DataFrame:
@@ -19,9 +18,7 @@ def player_match_summary(players: DataFrame, match_league: bool = False) -> Data
     many-to-one join with the same counts and means, and keeps a name listed
     thousands of times from multiplying rows in a shuffle.
 
-    Columns: ``__player, __year, [__league,] __matches, __hr_sum`` (exact
-    decimal), ``__hr_fsum`` (floating, used when ``__hr_big`` flags a value
-    beyond the decimal range), ``__hr_n, __rep``
+    Columns: ``__player, __year, [__league,] __matches, __hr_sum, __hr_n, __rep``
     where ``__rep`` is the match with the smallest league (nulls last), used
     when one representative player row must be shown.
     """
@@ -33,9 +30,7 @@ def player_match_summary(players: DataFrame, match_league: bool = False) -> Data
     return (players.where(F.col("player_name").isNotNull() & F.col("year").isNotNull())
                    .groupBy(*keys)
                    .agg(F.count(F.lit(1)).alias("__matches"),
-                        F.sum(F.col("home_runs").try_cast(EXACT_DECIMAL)).alias("__hr_sum"),
-                        F.sum("home_runs").alias("__hr_fsum"),
-                        F.max(F.abs("home_runs") >= EXACT_LIMIT).alias("__hr_big"),
+                        F.sum("home_runs").alias("__hr_sum"),
                         F.count("home_runs").alias("__hr_n"),
                         F.min_by(F.struct(F.col("league").alias("p_league"),
                                           F.col("home_runs").alias("p_home_runs"),
@@ -136,15 +131,14 @@ def with_row_key(df: DataFrame, name: str = "__row_key") -> DataFrame | None:
 
 
 def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-                        how: str, salt_by: list[str] | None = None, rows_per_task: int = 2_000_000,
-                        max_hot_keys: int = 10_000) -> DataFrame:
+                        how: str, salt_by: list[str] | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys spread over many tasks.
 
     A join whose small side is itself an aggregate cannot be split by
     adaptive execution, so a key holding a large share of ``big`` would land
-    in one task.  Keys of ``big`` with more than ``rows_per_task`` rows (and
-    among the ``max_hot_keys`` largest possible, so the list has a proven
-    size bound and can be broadcast) get ``ceil(rows / rows_per_task)`` salt
+    in one task.  Keys of ``big`` with more than ``rows_per_task`` rows (there
+    are at most total / ``rows_per_task`` of them, so the list can be
+    broadcast) get ``ceil(rows / rows_per_task)`` salt
     buckets: their big rows take a bucket from a hash of ``salt_by`` (a
     deterministic, preferably unique column, so a retried task reproduces
     the same placement), and their small row is repeated once per bucket.
@@ -162,10 +156,7 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
         else:
             salt_by = big.columns
     counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
-    # The total comes from the per-key counts, so the big side is read once for both.
-    total = counts.select(F.sum("__rows")).scalar()
-    cut = F.greatest(F.lit(rows_per_task), F.ceil(total / max_hot_keys))
-    hot = (counts.where(F.col("__rows") > cut)
+    hot = (counts.where(F.col("__rows") > rows_per_task)
                  .select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(big_keys)],
                          F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__buckets")))
     hot_big = F.broadcast(hot)

@@ -46,7 +46,7 @@ def team_counts(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return mapped.select("raw_team", "team", "rows")
 
 
-def alias_closure(aliases: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def alias_closure(aliases: DataFrame) -> DataFrame:
     """Follow alias -> franchise until a name that is not an alias.
 
     Pointer doubling: each round joins the jump table with itself, doubling the
@@ -59,7 +59,7 @@ def alias_closure(aliases: DataFrame, max_rounds: int | None = None) -> DataFram
     """
     edges = aliases.groupBy("alias").agg(F.min("franchise").alias("franchise"))
     n = edges.count()
-    rounds = max_rounds or max(1, (max(n, 1) - 1).bit_length() + 1)
+    rounds = max(1, (max(n, 1) - 1).bit_length() + 1)
     names = edges.select(F.col("alias").alias("name"))
     # jump: from each alias, the node reached after `length` steps (or earlier at
     # a terminal), the steps actually taken, whether it stopped, and the

@@ -21,6 +21,10 @@ from pennant.operators.teams import map_team
 from pennant.sources.csv_lines import csv_scan
 
 REQUIRED_FILES = ("events.csv", "players.csv")
+# Columns the import adds to scanned lines; a file's column of the same name is read from its fields.
+OWN_COLUMNS = ("folder", "file_name", "base", "line_no", "header", "fields")
+# Partition column of the typed tables.
+PARTITION = "import_folder"
 
 log = logging.getLogger("pennant")
 
@@ -37,6 +41,13 @@ def ragged_files(scanned: DataFrame) -> DataFrame:
         F.max((F.size("fields") != F.size("header")).cast("int")).cast("boolean").alias("ragged"))
 
 
+def unusable_headers(scanned: DataFrame) -> DataFrame:
+    """``file_name, unusable``: whether two columns of a file would have the same name, in any case, when stored."""
+    names = F.transform(F.concat("header", F.array(F.lit(PARTITION))), F.lower)
+    return scanned.groupBy("file_name").agg(
+        F.max((F.size(F.array_distinct(names)) < F.size(names)).cast("int")).cast("boolean").alias("unusable"))
+
+
 def _parses(field: Column) -> Column:
     return strip_text(field).rlike(NUMBER_PATTERN)
 
@@ -139,6 +150,7 @@ def import_report(lines: DataFrame, aliases: DataFrame) -> DataFrame:
         "file_name").agg(F.count(F.lit(1)).alias("clean_rows"))
     cleaned = ev_rows.unionByName(pl_rows)
     j = (files.join(present, "folder", "left").join(ragged, "file_name", "left")
+              .join(unusable_headers(scanned), "file_name", "left")
               .join(data_rows, "file_name", "left").join(cleaned, "file_name", "left"))
     missing = (F.col("has_events") != 1) | (F.col("has_players") != 1)
     is_ragged = F.coalesce(F.col("ragged"), F.lit(False))
@@ -146,7 +158,8 @@ def import_report(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     rows = F.when(cleaned_kind, F.coalesce(F.col("clean_rows"), F.lit(0))).otherwise(
         F.coalesce(F.col("data_rows"), F.lit(0)))
     error = (F.when(missing, F.lit("folder lacks events.csv or players.csv"))
-              .when(is_ragged, F.lit("a line's field count differs from the header's")))
+              .when(is_ragged, F.lit("a line's field count differs from the header's"))
+              .when(F.col("unusable"), F.lit("the header repeats a column name")))
     return j.select(
         "folder", F.regexp_replace("base", r"\.csv$", "").alias("table_name"),
         F.when(error.isNull(), rows).cast("bigint").alias("rows"), error.alias("error"))
@@ -160,7 +173,7 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     """
     cols = []
     for i, (name, kind) in enumerate(types, start=1):
-        cleaned = name in rows.columns and name not in ("folder", "file_name")
+        cleaned = name in rows.columns and name not in OWN_COLUMNS
         f = F.col(name) if cleaned else F.try_element_at(F.col("fields"), F.lit(i))
         if kind == "BIGINT":
             cols.append(parse_number(f.cast("string"), remove_commas=False).try_cast("bigint").alias(name))
@@ -168,7 +181,7 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
             cols.append(parse_number(f.cast("string"), remove_commas=False).alias(name))
         else:
             cols.append(f.cast("string").alias(name))
-    return rows.select("folder", *cols)
+    return rows.select(F.col("folder").alias(PARTITION), *cols)
 
 
 def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
@@ -203,7 +216,7 @@ def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFram
             part = clean_player_lines(part, aliases)
         out = typed_table(part, list(cols))
         path = f"{target}/{table}/schema={n}"
-        out.write.mode("errorifexists").partitionBy("folder").parquet(path)
+        out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
         stored = spark.read.parquet(path).count()
         expected = out.count()
         if stored != expected:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant import vocab
-from pennant.functions.numbers import exact_mean, round_half_even, whole_digits, whole_or_three_places
+from pennant.functions.numbers import round_half_even, settled_mean, whole_digits, whole_or_three_places
 from pennant.functions.text import is_all_digits
 from pennant.operators.relations import minmax_scale
 from pennant.operators.reshape import SEASON_STATS, pivot_player_best, with_player_seasons
@@ -150,7 +150,7 @@ def decade_compare(ps: DataFrame, bar: str = "home_runs", line: str = "batting_a
     """Mean of two stats per decade, three places with halves to even, and a label."""
     cols = list(dict.fromkeys([bar, line]))
     g = (ps.where(F.col("decade").isNotNull()).groupBy("decade")
-           .agg(*[round_half_even(exact_mean(F.col(c)), 3).alias(c) for c in cols]))
+           .agg(*[round_half_even(settled_mean(F.col(c)), 3).alias(c) for c in cols]))
     return (g.select("decade", *cols, F.concat(F.col("decade").cast("string"), F.lit("s")).alias("decade_label"))
              .orderBy("decade"))
 

@@ -172,7 +172,8 @@ def export_leaders_csv(leaders: DataFrame, root: str) -> DataFrame:
     null team is an empty field.
     """
     out = leaders.select(*vocab.ENTRY_COLUMNS)
-    opts = {"header": "true", "quote": '"', "escape": '"'}
+    opts = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     path = publish_version(out, root, fmt="csv", **opts)
     schema = ", ".join(f"{c} string" for c in vocab.ENTRY_COLUMNS)
     return leaders.sparkSession.read.options(**opts).schema(schema).csv(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,13 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write intermediate and output tables below it, so it must be on
     storage every executor can reach.  When the session has none (a local run
     or a test), a folder under the session's warehouse directory is used and
-    registered as the checkpoint directory.
+    registered as the checkpoint directory; on a cluster the setting is needed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = getattr(spark, "sparkContext", None)
     if not root and context is not None:
         root = context.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.conf.get("spark.master", "local")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_pennant_checkpoints"
         if context is not None:
@@ -76,12 +78,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh location below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/pennant/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

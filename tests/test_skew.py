@@ -1,5 +1,8 @@
 """Results under a hot key, and independence from the shuffle partition count."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +37,7 @@ def skewed(spark, small, tmp_path_factory):
 
 
 CASES = [
-    ("team_stat_leaders", jobs.team_stat_leaders, presets.TEAM_STAT_LEADERS_SQL),
     ("player_dominance", jobs.player_dominance, presets.PLAYER_DOMINANCE_SQL),
-    ("hr_by_league", jobs.hr_by_league, presets.HR_BY_LEAGUE_SQL),
     ("clean_events", jobs.clean_events, cleaning.CLEAN_EVENTS_SQL),
     ("dedup_exact", jobs.dedup_exact, cleaning.DEDUP_EXACT_SQL),
     ("player_seasons", jobs.player_seasons, reshape.PLAYER_SEASONS_SQL),
@@ -52,6 +53,30 @@ def test_hot_key_results(spark, skewed, name, job, sql):
     assert not compare(job(spark, skewed), skewed, sql)
 
 
+def half_up(mean, places):
+    return None if pd.isna(mean) else float(Decimal(repr(round(float(mean), 9))).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP))
+
+
+def test_hot_key_team_leaders(spark, skewed):
+    events = tables.stat_events(spark, skewed).toPandas()
+    players = tables.season_players(spark, skewed).toPandas().dropna(subset=["player_name"])
+    joined = events.merge(players[["player_name", "year", "home_runs"]].rename(columns={"player_name": "player"}),
+                          on=["player", "year"], how="left")
+    for row in jobs.team_stat_leaders(spark, skewed).collect():
+        own = joined[joined.team.isna() if row.team is None else joined.team == row.team]
+        assert tuple(row)[1:] == (own.league.min(), len(own), own.statistic.nunique(), own.player.nunique(),
+                                  half_up(own.home_runs.mean(), 1))
+
+
+def test_hot_key_home_runs_by_league(spark, skewed):
+    events = tables.stat_events(spark, skewed).toPandas()
+    players = tables.season_players(spark, skewed).toPandas().dropna(subset=["home_runs"])
+    kinds = events.groupby(["league", "year"]).statistic.nunique()
+    expected = {(*k, half_up(p.home_runs.mean(), 2), p.player_name.nunique(), kinds[k])
+                for k, p in players.groupby(["league", "year"]) if k in kinds.index}
+    assert {tuple(r) for r in jobs.hr_by_league(spark, skewed).collect()} == expected
+
+
 STABLE = ["clean_events", "dedup_keyed", "clean_players", "player_dominance", "lookup_player",
           "stat_value_outliers", "late_row_profile", "dominance_heatmap", "stat_leader_margins",
           "build_players", "pivot_events_wide", "consecutive_year_leaders"]
