@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators import cleaning, reshape, teams
-from pennant.plans import analysis, imports, pages, presets, reports, storage
+from pennant.plans import analysis, honours, imports, pages, presets, reports, storage
 from pennant.session import work_path
 from pennant.sources import tables as t
 from pennant.sources.csv_lines import csv_scan as _csv_scan
@@ -157,6 +157,11 @@ def page_refetch_changes(spark, folder):
     return pages.page_refetch_changes(t.leader_pages(spark, folder))
 
 
+def page_refetch_row_changes(spark, folder):
+    """Leader rows added or dropped between successive successful fetches of a page."""
+    return pages.page_refetch_row_changes(t.leader_pages(spark, folder))
+
+
 def scrape_pages_to_tables(spark, folder):
     """Whole scraper run over stored pages: screened rows, leaders table and players table written."""
     return storage.scrape_pages_to_tables(t.leader_pages(spark, folder), t.team_aliases(spark, folder),
@@ -447,6 +452,26 @@ def team_alias_closure(spark, folder):
     return teams.alias_closure(t.team_aliases(spark, folder))
 
 
+def franchise_leader_share(spark, folder):
+    """Each franchise's share of a decade's leader entries, to compare eras."""
+    return honours.franchise_leader_share(_clean_events(spark, folder))
+
+
+def record_progression(spark, folder):
+    """When each league's highest figure in a statistic was set, by whom, and how long it stood."""
+    return honours.record_progression(_clean_events(spark, folder))
+
+
+def triple_crown_seasons(spark, folder):
+    """Players who led all three classic batting or pitching categories of a league in one season."""
+    return honours.triple_crown_seasons(_clean_events(spark, folder))
+
+
+def black_ink_scores(spark, folder):
+    """Career scores for categories led, the important ones weighing more."""
+    return honours.black_ink_scores(_clean_events(spark, folder))
+
+
 # -- streams ------------------------------------------------------------------------
 
 def stream_leader_ingest(spark, folder, root=None):

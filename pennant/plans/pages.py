@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant import vocab
@@ -75,6 +75,21 @@ def page_refetch_changes(pages: DataFrame) -> DataFrame:
     return g.where(F.col("fetches") >= 2)
 
 
+def page_refetch_row_changes(pages: DataFrame) -> DataFrame:
+    """Leader rows that a page's successful fetch has more or fewer times than the one before it."""
+    text = ["statistic", "player", "team", "value"]
+    before = F.lag("page_id").over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
+    pairs = fetched_pages(pages).select("url", "page_id", before.alias("previous_page_id")) \
+        .where("previous_page_id IS NOT NULL")
+    counts = extract_leader_rows(pages).groupBy(F.col("page_id").alias("of"), *text).agg(F.count("*").alias("n"))
+    later = pairs.join(counts, F.col("page_id") == F.col("of"))
+    earlier = pairs.join(counts.withColumn("n", -F.col("n")), F.col("previous_page_id") == F.col("of"))
+    return later.unionByName(earlier).groupBy("url", "previous_page_id", "page_id", *text).agg(F.sum("n").alias("more")) \
+        .where("more != 0") \
+        .select("url", "previous_page_id", "page_id", F.when(F.col("more") > 0, "added").otherwise("dropped").alias("change"),
+                *text, F.abs("more").alias("copies"))
+
+
 # The expected-page manifest in plain SQL (base URL and seasons as the job's defaults).
 PAGE_MANIFEST_SQL = """
 WITH e AS (

@@ -184,6 +184,7 @@ def test_only_the_batchs_seasons_are_read(spark, small, tmp_path):
     target = str(tmp_path / "leaders")
     entries = build_leaders(tables.leader_rows(spark, small), tables.team_aliases(spark, small))
     sl.write_entries(entries, target, 0)
-    one = entries.where("year = 2001")
+    season = entries.first().year
+    one = entries.where(F.col("year") == season)
     plan = sl.unseen_entries(one, target, 1)._jdf.queryExecution().executedPlan().toString()
-    assert any("year" in filters and "2001" in filters for filters in re.findall(r"PartitionFilters: \[(.*?)\]", plan))
+    assert any("year" in filters and str(season) in filters for filters in re.findall(r"PartitionFilters: \[(.*?)\]", plan))
