@@ -26,31 +26,48 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-_encoders: dict[int, object] = {}
+#: White space too long for the pattern's look-ahead: all of it but the last character before a word is one piece.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{9999,}")
+#: A place where the pattern always starts a new piece.
+WORD_START = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 
+_encoders: dict[int, tuple] = {}
 
-def encoder(ranks_file: bytes):
-    """The tokenizer of a rank file (one base64 token and its id per line), kept for the worker's lifetime."""
+
+def encoder(ranks_file: bytes) -> tuple:
+    """Tokenizers of a rank file (one base64 token and its id per line), kept for the worker's lifetime.
+
+    The first is for text, the second for what is already known to be one piece.
+    """
     key = zlib.crc32(ranks_file)
     if key not in _encoders:
         import tiktoken
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        _encoders[key] = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
-                                           special_tokens={END_OF_TEXT: len(ranks)})
+        _encoders[key] = tuple(tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
+                                                 special_tokens={END_OF_TEXT: len(ranks)})
+                               for pattern in (PATTERN, "(?s:.+)"))
     return _encoders[key]
 
 
-def token_ids(text: str, enc, block: int = 1 << 20) -> np.ndarray:
+def token_ids(text: str, encoders: tuple, block: int = 1 << 20) -> np.ndarray:
     """Ids of the whole text; long texts are encoded in blocks cut where a word always starts."""
-    parts, start = [], 0
-    while len(text) - start > block:
-        cut = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])").search(text, start + block)
-        if not cut:
-            break
-        parts.append(text[start:cut.start()])
-        start = cut.start()
-    parts.append(text[start:])
-    return np.concatenate([np.array(enc.encode(p, allowed_special={END_OF_TEXT}), "<u4") for p in parts])
+    words, whole = encoders
+    ids, start = [], 0
+
+    def encode(end: int):
+        nonlocal start
+        while end - start > block and (cut := WORD_START.search(text, start + block, end)):
+            ids.append(words.encode(text[start:cut.start()], allowed_special={END_OF_TEXT}))
+            start = cut.start()
+        ids.append(words.encode(text[start:end], allowed_special={END_OF_TEXT}))
+        start = end
+    for space in LONG_SPACE.finditer(text):
+        encode(space.start())
+        last = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
+        start = space.end() - (not last)
+        ids.append(whole.encode(text[space.start():start]))
+    encode(len(text))
+    return np.concatenate([np.array(part, "<u4") for part in ids])
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -65,11 +82,11 @@ def token_pieces(docs: DataFrame, ranks_file: bytes, capacity: int = 2048, separ
     Null text counts as empty and gives a piece that holds only the separator.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        enc = encoder(ranks_file)
+        encoders = encoder(ranks_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = np.append(token_ids(text, enc), np.uint32(separator)).astype("<u4")
+                ids = np.append(token_ids(text, encoders), np.uint32(separator)).astype("<u4")
                 rows += [(doc_id, k, start, n, zlib.crc32(ids[start:start + n].tobytes()))
                          for k, (start, n) in enumerate(cut(len(ids), capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]) \
