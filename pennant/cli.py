@@ -16,6 +16,7 @@ import argparse
 import inspect
 
 from pennant import jobs
+from pennant.plans.storage import CleaningCounts
 from pennant.session import get_session
 
 
@@ -27,9 +28,10 @@ def job_names() -> list[str]:
 def job_parameters(job, settings: list[str]) -> dict:
     """``NAME=VALUE`` settings as keyword arguments, each of the type of its default."""
     known, found = inspect.signature(job).parameters, {}
+    settable = [name for name in list(known)[2:] if name != "counts"]
     for name, _, value in (s.partition("=") for s in settings):
-        if name not in list(known)[2:]:
-            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {list(known)[2:] or 'none'}")
+        if name not in settable:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {settable or 'none'}")
         default = known[name].default
         found[name] = int(value) if isinstance(default, int) else value
     return found
@@ -57,7 +59,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = get_session(app_name=f"pennant-{args.job}")
     job = getattr(jobs, args.job)
-    result = job(spark, args.folder, **job_parameters(job, args.set))
+    parameters = job_parameters(job, args.set)
+    counts = CleaningCounts(args.job) if "counts" in inspect.signature(job).parameters else None
+    if counts:
+        parameters["counts"] = counts
+    result = job(spark, args.folder, **parameters)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
@@ -66,4 +72,7 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if counts:
+        print("{table_name}: {rows_before} rows before cleaning, {rows_after} after, {rows_removed} removed"
+              .format(**counts.report()))
     return 0

@@ -7,6 +7,8 @@ return what they wrote, read back.  They take a ``root``: with the same root,
 each run publishes a new version of the same table
 (``storage.read_published`` reads the newest), and streams go on where they
 stopped.  Without it they use a new folder below the session's checkpoint root.
+Reports on player seasons read the table that ``player_seasons`` published
+under their ``root``, and merge it themselves without one.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators import cleaning, reshape, teams
 from pennant.plans import analysis, honours, imports, pages, presets, reports, storage
-from pennant.session import work_path
+from pennant.session import stored, work_path
 from pennant.sources import tables as t
 from pennant.sources.csv_lines import csv_scan as _csv_scan
 from pennant.streaming import leaders as stream_leaders
@@ -27,7 +29,15 @@ def _clean_events(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_events(t.stat_events(spark, folder), t.team_aliases(spark, folder))
 
 
-def _player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned entries, written once for queries that read them several times."""
+    return stored(_clean_events(spark, folder), "clean_events")
+
+
+def _player_seasons(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The merged table as ``player_seasons`` last published it under ``root``, or merged anew without one."""
+    if root:
+        return storage.read_published(spark, root)
     return reshape.player_seasons(t.season_players(spark, folder), t.stat_events(spark, folder))
 
 
@@ -47,17 +57,17 @@ def quarantine_rejected_rows(spark, folder):
     return spark.read.parquet(path)
 
 
-def clean_events(spark, folder):
-    """Cleaned long table; counts before and after are observed while it runs (``CleaningCounts``)."""
+def clean_events(spark, folder, counts=None):
+    """Cleaned long table; once it has run, ``counts`` (a ``CleaningCounts``) reports rows before, after and removed."""
     al = t.team_aliases(spark, folder)
-    counts = storage.CleaningCounts("events")
+    counts = counts or storage.CleaningCounts("events")
     return counts.track(t.stat_events(spark, folder), lambda ev: cleaning.clean_events(ev, al))
 
 
-def clean_players(spark, folder):
-    """Cleaned wide table; counts before and after are observed while it runs."""
+def clean_players(spark, folder, counts=None):
+    """Cleaned wide table; once it has run, ``counts`` reports rows before, after and removed."""
     al = t.team_aliases(spark, folder)
-    counts = storage.CleaningCounts("players")
+    counts = counts or storage.CleaningCounts("players")
     return counts.track(t.season_players(spark, folder), lambda p: cleaning.clean_players(p, al))
 
 
@@ -90,18 +100,16 @@ def dedup_keyed(spark, folder):
 
 # -- building and storing tables ----------------------------------------------
 
-def build_leaders(spark, folder, root=None):
+def build_leaders(spark, folder, root=None, counts=None):
     """Clean raw rows into the typed long leaders table, write it, verify the stored count, read it back."""
-    stored, _ = storage.store_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
-                                      root or work_path(spark, "leaders"))
-    return stored
+    return storage.store_leaders(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
+                                 root or work_path(spark, "leaders"), counts or storage.CleaningCounts("leaders"))
 
 
-def build_players(spark, folder, root=None):
+def build_players(spark, folder, root=None, counts=None):
     """Pivot screened raw rows into the wide player-season table, write it and read it back."""
-    stored, _ = storage.store_players(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
-                                      root or work_path(spark, "players"))
-    return stored
+    return storage.store_players(t.leader_rows(spark, folder), t.team_aliases(spark, folder),
+                                 root or work_path(spark, "players"), counts or storage.CleaningCounts("players"))
 
 
 def write_leaders_by_year(spark, folder, root=None):
@@ -283,19 +291,19 @@ def pivot_player_best(spark, folder):
     return reshape.pivot_player_best(t.stat_events(spark, folder))
 
 
-def kpi_summary(spark, folder):
+def kpi_summary(spark, folder, root=None):
     """The dashboard's headline figures."""
-    return reports.kpi_summary(_player_seasons(spark, folder), t.stat_events(spark, folder))
+    return reports.kpi_summary(_player_seasons(spark, folder, root), t.stat_events(spark, folder))
 
 
-def peak_by_season(spark, folder):
+def peak_by_season(spark, folder, root=None):
     """The largest home-run total of each season."""
-    return reports.peak_by_season(_player_seasons(spark, folder))
+    return reports.peak_by_season(_player_seasons(spark, folder, root))
 
 
-def stat_histogram(spark, folder):
+def stat_histogram(spark, folder, root=None):
     """Batting average over player seasons in twenty equal-width bins, with the mean."""
-    return reports.stat_histogram(_player_seasons(spark, folder))
+    return reports.stat_histogram(stored(_player_seasons(spark, folder, root).select("batting_avg"), "batting_averages"))
 
 
 def dominance_heatmap(spark, folder):
@@ -303,9 +311,9 @@ def dominance_heatmap(spark, folder):
     return reports.dominance_heatmap(t.stat_events(spark, folder))
 
 
-def decade_compare(spark, folder):
+def decade_compare(spark, folder, root=None):
     """Mean home runs and batting average per decade."""
-    return reports.decade_compare(_player_seasons(spark, folder))
+    return reports.decade_compare(_player_seasons(spark, folder, root))
 
 
 def leaders_table(spark, folder):
@@ -318,9 +326,9 @@ def team_appearances(spark, folder):
     return reports.team_appearances(t.stat_events(spark, folder))
 
 
-def scatter_pairs(spark, folder):
+def scatter_pairs(spark, folder, root=None):
     """Player seasons holding both home runs and batting average."""
-    return reports.scatter_pairs(_player_seasons(spark, folder))
+    return reports.scatter_pairs(_player_seasons(spark, folder, root))
 
 
 def leaders_timeline(spark, folder):
@@ -328,9 +336,9 @@ def leaders_timeline(spark, folder):
     return reports.leaders_timeline(t.stat_events(spark, folder))
 
 
-def raw_explorer(spark, folder):
+def raw_explorer(spark, folder, root=None):
     """The whole merged player-season table, newest season first."""
-    return reports.raw_explorer(_player_seasons(spark, folder))
+    return reports.raw_explorer(stored(_player_seasons(spark, folder, root), "player_seasons"))
 
 
 def filter_players(spark, folder):
@@ -343,16 +351,16 @@ def filter_events(spark, folder):
     return reports.filter_events(t.stat_events(spark, folder), 1950, 1999, "Home Runs")
 
 
-def filter_domains(spark, folder):
+def filter_domains(spark, folder, root=None):
     """The seasons, leagues, teams, statistics and stat columns the dashboard offers."""
-    return reports.filter_domains(_player_seasons(spark, folder), t.stat_events(spark, folder))
+    return reports.filter_domains(stored(_player_seasons(spark, folder, root), "player_seasons"), t.stat_events(spark, folder))
 
 
 # -- analyses ---------------------------------------------------------------------
 
 def season_stat_leaders(spark, folder):
     """Who led each statistic in each league and season, ties kept."""
-    return analysis.season_stat_leaders(_clean_events(spark, folder))
+    return analysis.season_stat_leaders(_stored_entries(spark, folder))
 
 
 def stat_leader_margins(spark, folder):
@@ -362,7 +370,7 @@ def stat_leader_margins(spark, folder):
 
 def player_peak_seasons(spark, folder):
     """Each player's best season per statistic against their own median."""
-    return analysis.player_peak_seasons(_clean_events(spark, folder))
+    return analysis.player_peak_seasons(_stored_entries(spark, folder))
 
 
 def franchise_name_timeline(spark, folder):
@@ -432,7 +440,7 @@ def league_season_coverage(spark, folder):
 
 def stat_percentile_ranks(spark, folder):
     """Rank of every cleaned entry within its season, league and statistic."""
-    return analysis.stat_percentile_ranks(_clean_events(spark, folder))
+    return analysis.stat_percentile_ranks(_stored_entries(spark, folder))
 
 
 def stat_value_outliers(spark, folder):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,22 +58,27 @@ def attach_player_summary(events: DataFrame, players: DataFrame) -> DataFrame:
     return j.withColumn("__weight", F.coalesce(F.col("__matches"), F.lit(1)).cast("bigint"))
 
 
-def group_leaders(df: DataFrame, keys: list[str], value: str, salt_by: list[str] | None = None) -> DataFrame:
-    """Rows whose ``value`` equals the largest ``value`` of their group (ties kept).
+def group_leaders(df: DataFrame, keys: list[str], value: str, salt_by: list[str] | None = None,
+                  tied: str = "tied") -> DataFrame:
+    """Rows whose ``value`` equals the largest ``value`` of their group (ties kept), and how many do.
+
+    ``tied`` names the column with the number of rows that share the lead.
 
     Written as an aggregate joined back on (keys, value) rather than a ranking
-    window: the aggregate combines map-side, and the semi join spreads a
-    group holding a large share of the rows over several tasks (see
+    window: rows are counted per value, the largest value keeps its count, and
+    the join spreads a value holding a large share of the rows over several tasks (see
     ``split_hot_keys_join``; rows are placed by ``salt_by``, by default their
     file position or all columns).  Null keys and values never lead.
     """
     clean = df.where(F.col(value).isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
-    best = clean.groupBy(*keys).agg(F.max(value).alias(value))
-    best = best.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(value).alias("__b_value"))
+    counts = clean.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__rows"))
+    best = counts.groupBy(*keys).agg(F.max(F.struct(value, "__rows")).alias("__best"))
+    best = best.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col("__best")[value].alias("__b_value"),
+                       F.col("__best")["__rows"].alias(tied))
     return split_hot_keys_join(clean, best, [*keys, value], [*[f"__b_{k}" for k in keys], "__b_value"],
-                               "left_semi", salt_by=salt_by)
+                               "inner", salt_by=salt_by, counts=counts).select(*df.columns, tied)
 
 
 def minmax_scale(df: DataFrame, group: str, value: str, out: str = "scaled",
@@ -131,7 +139,8 @@ def with_row_key(df: DataFrame, name: str = "__row_key") -> DataFrame | None:
 
 
 def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-                        how: str, salt_by: list[str] | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
+                        how: str, salt_by: list[str] | None = None, rows_per_task: int = 2_000_000,
+                        counts: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys spread over many tasks.
 
     A join whose small side is itself an aggregate cannot be split by
@@ -142,7 +151,10 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
     buckets: their big rows take a bucket from a hash of ``salt_by`` (a
     deterministic, preferably unique column, so a retried task reproduces
     the same placement), and their small row is repeated once per bucket.
-    Other keys keep bucket 0.  The result equals the plain join.
+    Other keys keep bucket 0.  Rows with a null key match nothing and are
+    spread by the same hash.  The result equals the plain join, also for
+    ``full_outer``.  ``counts`` (the keys and ``__rows``) saves counting the
+    rows per key again where the caller has done so.
 
     Without ``salt_by``, rows are placed by their position in the source
     files when the input is a file scan (so even exact copies of one row
@@ -155,20 +167,29 @@ def split_hot_keys_join(big: DataFrame, small: DataFrame, big_keys: list[str], s
             big, salt_by, drop_after = keyed, ["__row_key"], ["__row_key"]
         else:
             salt_by = big.columns
-    counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
+    if counts is None:
+        counts = big.groupBy(*[F.col(k) for k in big_keys]).agg(F.count(F.lit(1)).alias("__rows"))
     hot = (counts.where(F.col("__rows") > rows_per_task)
                  .select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(big_keys)],
                          F.ceil(F.col("__rows") / rows_per_task).cast("int").alias("__buckets")))
     hot_big = F.broadcast(hot)
     on_big = [big[k] == hot_big[f"__h{i}"] for i, k in enumerate(big_keys)]
     b = big.join(hot_big, on_big, "left")
-    salt = F.when(F.col("__buckets").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("__buckets"))).cast("int")
+    place = F.xxhash64(*[F.col(c) for c in salt_by])
+    unmatched = reduce(or_, [F.col(k).isNull() for k in big_keys])
+    salt = (F.when(unmatched, -1 - F.pmod(place, F.lit(1 << 20)))
+             .when(F.col("__buckets").isNull(), F.lit(0))
+             .otherwise(F.pmod(place, F.col("__buckets")))).cast("int")
     b = b.withColumn("__salt", salt).drop(*[f"__h{i}" for i in range(len(big_keys))], "__buckets")
     on_small = [small[k] == hot_big[f"__h{i}"] for i, k in enumerate(small_keys)]
     s = small.join(hot_big, on_small, "left")
     s = (s.withColumn("__salt_s", F.explode(F.when(F.col("__buckets").isNull(), F.array(F.lit(0)))
                                                 .otherwise(F.sequence(F.lit(0), F.col("__buckets") - 1))))
+          .withColumn("__copied", F.col("__buckets").isNotNull())
           .drop(*[f"__h{i}" for i in range(len(small_keys))], "__buckets"))
     cond = [b[bk] == s[sk] for bk, sk in zip(big_keys, small_keys)] + [b["__salt"] == s["__salt_s"]]
-    return b.join(s, cond, how).drop("__salt", "__salt_s", *drop_after)
+    joined = b.join(s, cond, how)
+    if how == "full_outer":
+        # A copied row belongs to a hot key, so it has matches, if not in this bucket.
+        joined = joined.where(b["__salt"].isNotNull() | ~s["__copied"])
+    return joined.drop("__salt", "__salt_s", "__copied", *drop_after)

@@ -92,25 +92,19 @@ def player_seasons(players: DataFrame, events: DataFrame) -> DataFrame:
 
     Stored player values win for the eight shared stats and the events fill
     their gaps; the other twelve stats come from the events.  A null key never
-    matches.  The outer join is written as a left join plus the unmatched wide
-    rows (an anti join): the wide side is unique per key, so this is the same
-    result, and both joins can have a skewed side split by adaptive execution,
-    which a full outer join cannot; the left join also splits keys repeated
-    very often in the stored table (``split_hot_keys_join``).
+    matches.  The events are read and pivoted once, and keys repeated very
+    often in the stored table are spread over several tasks
+    (``split_hot_keys_join``), which adaptive execution can't do for an outer
+    join.
     """
     keys = list(vocab.SEASON_KEY)
     wide = pivot_events_wide(events)
     ev = wide.select(*[F.col(k).alias(f"__w_{k}") for k in keys],
                      *[F.col(c).alias("ev_" + c) for c in vocab.REPORT_STATS])
-    # A key repeated very often in the stored table is spread over several tasks.
-    matched = split_hot_keys_join(players, ev, keys, [f"__w_{k}" for k in keys], "left")
-    left_part = matched.select(
-        *keys,
+    merged = split_hot_keys_join(players, ev, keys, [f"__w_{k}" for k in keys], "full_outer").select(
+        *[F.coalesce(F.col(k), F.col(f"__w_{k}")).alias(k) for k in keys],
         *[(F.coalesce(F.col(c), F.col("ev_" + c)) if c in vocab.PLAYER_STATS else F.col("ev_" + c)).alias(c)
           for c in SEASON_STATS])
-    only_events = wide.join(players.select(*keys), keys, "left_anti").select(
-        *keys, *[F.col(c) for c in SEASON_STATS])
-    merged = left_part.unionByName(only_events)
     return merged.withColumn("decade", decade_of(F.col("year")))
 
 

@@ -26,8 +26,7 @@ def season_stat_leaders(entries: DataFrame) -> DataFrame:
     keys = ["year", "league", "statistic"]
     leaders = group_leaders(entries, keys, "value",
                             salt_by=["entry_id"] if "entry_id" in entries.columns else None)
-    ties = leaders.groupBy(*keys).agg(F.count(F.lit(1)).alias("tied"))
-    return leaders.join(ties, keys).select(*keys, "player", "team", "value", "tied")
+    return leaders.select(*keys, "player", "team", "value", "tied")
 
 
 SEASON_STAT_LEADERS_SQL = with_clean_events("""
@@ -244,7 +243,7 @@ def stat_percentile_ranks(entries: DataFrame) -> DataFrame:
                     .drop("__c"))
     ranks = ranks.select(*[F.col(c).alias(f"__r_{c}") for c in (*keys, "value")], "rank", "__n")
     j = split_hot_keys_join(entries, ranks, [*keys, "value"], [f"__r_{c}" for c in (*keys, "value")],
-                            "inner", salt_by=["entry_id"])
+                            "inner", salt_by=["entry_id"], counts=counted.withColumnRenamed("__c", "__rows"))
     pct = F.when(F.col("__n") == 1, F.lit(1.0)).otherwise((F.col("__n") - F.col("rank")) / (F.col("__n") - 1))
     return j.select("entry_id", *keys, "player", "value", "rank", pct.cast("double").alias("pct"))
 
@@ -414,16 +413,13 @@ def player_peak_seasons(entries: DataFrame) -> DataFrame:
     """
     keys = ["player", "statistic"]
     rows = entries.where(F.col("value").isNotNull() & F.col("player").isNotNull())
-    summary = rows.groupBy(*keys).agg(
-        F.countDistinct("year").alias("seasons"),
-        F.max("value").alias("best_value"))
-    tops = summary.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col("best_value").alias("__t_best"))
-    best_year = (split_hot_keys_join(rows, tops, [*keys, "value"], [f"__t_{k}" for k in keys] + ["__t_best"],
-                                     "left_semi", salt_by=["entry_id"] if "entry_id" in rows.columns else None)
-                     .groupBy(*keys).agg(F.min("year").alias("best_year")))
+    # The largest value, and of the seasons that have it the earliest (a null season last).
+    top = F.max(F.struct("value", (-F.col("year")).alias("before")))
+    summary = rows.groupBy(*keys).agg(F.countDistinct("year").alias("seasons"), top.alias("__top")).select(
+        *keys, "seasons", F.col("__top.value").alias("best_value"), (-F.col("__top.before")).alias("best_year"))
     counted = rows.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__w"))
     median = weighted_median(counted, keys, "value", "__w", "median_value")
-    out = summary.join(best_year, keys).join(median, keys)
+    out = summary.join(median, keys)
     return out.select(*keys, "seasons", "best_value", "best_year", "median_value",
                       (F.col("best_value") - F.col("median_value")).alias("above_median"))
 

@@ -89,35 +89,6 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store_leaders(rows: DataFrame, aliases: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Build the leaders table from raw rows and publish it as the newest version under ``root``.
-
-    Returns the stored table and the rows before/after report.
-    """
-    leaders = build_leaders(rows, aliases)
-    path = new_version_path(root)
-    written = write_verified(leaders, path)
-    stored = rows.sparkSession.read.parquet(path)
-    before = rows.count()
-    log.info("leaders: %d rows before cleaning, %d after, %d removed", before, written, before - written)
-    return stored, row_count_report("leaders", rows, stored)
-
-
-def store_players(rows: DataFrame, aliases: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Build the wide player table from screened raw rows, publish it under ``root`` and report
-    the key de-duplication."""
-    screened = screen_raw_rows(rows)
-    groups = leader_row_groups(screened)
-    seen = Observation("player_groups")
-    players = players_from_groups(groups.observe(seen, F.count(F.lit(1)).alias("rows")), aliases)
-    path = new_version_path(root)
-    written = write_verified(players, path)
-    stored = rows.sparkSession.read.parquet(path)
-    before = seen.get["rows"]
-    log.info("players: %d pivot groups before de-duplication, %d after", before, written)
-    return stored, row_count_report("players", groups, stored)
-
-
 class CleaningCounts:
     """Row counts of one cleaning step, gathered while the cleaned rows are computed.
 
@@ -141,6 +112,24 @@ class CleaningCounts:
         return out
 
 
+def store_leaders(rows: DataFrame, aliases: DataFrame, root: str, counts: CleaningCounts) -> DataFrame:
+    """Build the leaders table from raw rows and publish it as the newest version under ``root``."""
+    path = publish_version(counts.track(rows, lambda r: build_leaders(r, aliases)), root)
+    counts.report()
+    return rows.sparkSession.read.parquet(path)
+
+
+def store_players(rows: DataFrame, aliases: DataFrame, root: str, counts: CleaningCounts) -> DataFrame:
+    """Build the wide player table from screened raw rows and publish it as the newest version under ``root``.
+
+    The counts are of pivoted groups before and after de-duplication by key.
+    """
+    groups = leader_row_groups(screen_raw_rows(rows))
+    path = publish_version(counts.track(groups, lambda g: players_from_groups(g, aliases)), root)
+    counts.report()
+    return rows.sparkSession.read.parquet(path)
+
+
 def cleaning_audit(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rows before and after cleaning for the leaders and players tables built from raw rows."""
     screened = screen_raw_rows(rows)

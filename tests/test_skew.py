@@ -140,3 +140,38 @@ def test_exact_copies_from_files_are_spread(spark, skewed):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_full_outer_join_with_hot_and_null_keys(spark):
+    from pennant.operators.relations import split_hot_keys_join
+    # Made-up rows: a third share one key, a third have none, and two keys exist on one side only.
+    big = spark.range(900).select(F.col("id").alias("rid"), F.when(F.col("id") % 3 == 0, "hot")
+                                  .when(F.col("id") % 3 == 1, F.concat(F.lit("k"), F.col("id") % 10)).alias("k"))
+    small = spark.createDataFrame([("hot", 1), ("k1", 2), ("other", 3), (None, 4)], "sk string, v int")
+    split = split_hot_keys_join(big, small, ["k"], ["sk"], "full_outer", salt_by=["rid"], rows_per_task=20)
+    plain = big.join(small, big.k == small.sk, "full_outer")
+    assert split.columns == plain.columns
+    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+
+
+def test_reports_read_the_entries_once(spark, small):
+    for job in (jobs.peak_by_season, jobs.decade_compare, jobs.scatter_pairs):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [entry_id") == 1
+
+
+def test_reports_read_the_published_player_seasons(spark, small, tmp_path):
+    root = str(tmp_path / "player_seasons")
+    jobs.player_seasons(spark, small, root)
+    for job in (jobs.kpi_summary, jobs.peak_by_season, jobs.stat_histogram, jobs.filter_domains):
+        assert sorted(map(str, job(spark, small, root).collect())) == sorted(map(str, job(spark, small).collect()))
+
+
+def test_cleaning_jobs_report_their_counts(spark, small):
+    from pennant.plans.storage import CleaningCounts
+    for job, before in ((jobs.clean_events, tables.stat_events), (jobs.build_leaders, tables.leader_rows)):
+        counts = CleaningCounts("rows")
+        kept = len(job(spark, small, counts=counts).collect())
+        report = counts.report()
+        assert (report["rows_before"], report["rows_after"]) == (before(spark, small).count(), kept)
+        assert report["rows_removed"] == report["rows_before"] - kept > 0
