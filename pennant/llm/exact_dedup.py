@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm.common import SPACES, stored, text_of
-from pennant.session import work_path
+from pennant.llm.common import SPACES, text_of
+from pennant.session import stored, work_path
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.common import join_summary, stored, text_of
+from pennant.llm.common import join_summary, text_of
+from pennant.session import stored
 
 #: Larger means are drawn as a sum of draws of at most this mean, whose probabilities a double can hold.
 LARGEST_MEAN = 500

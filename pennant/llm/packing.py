@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.common import stored, text_of
+from pennant.llm.common import text_of
+from pennant.session import stored
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,25 +50,32 @@ def encoder(ranks_file: bytes) -> tuple:
     return _encoders[key]
 
 
-def token_ids(text: str, encoders: tuple, block: int = 1 << 20) -> np.ndarray:
-    """Ids of the whole text; long texts are encoded in blocks cut where a word always starts."""
+def spaced_ids(text: str, encoders: tuple) -> list[int]:
+    """Ids of a text whose runs of white space are too long for the pattern."""
     words, whole = encoders
     ids, start = [], 0
-
-    def encode(end: int):
-        nonlocal start
-        while end - start > block and (cut := WORD_START.search(text, start + block, end)):
-            ids.append(words.encode(text[start:cut.start()], allowed_special={END_OF_TEXT}))
-            start = cut.start()
-        ids.append(words.encode(text[start:end], allowed_special={END_OF_TEXT}))
-        start = end
     for space in LONG_SPACE.finditer(text):
-        encode(space.start())
+        ids += words.encode(text[start:space.start()], allowed_special={END_OF_TEXT})
         last = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
         start = space.end() - (not last)
-        ids.append(whole.encode(text[space.start():start]))
-    encode(len(text))
-    return np.concatenate([np.array(part, "<u4") for part in ids])
+        ids += whole.encode(text[space.start():start])
+    return ids + words.encode(text[start:], allowed_special={END_OF_TEXT})
+
+
+def token_ids(text: str, encoders: tuple, block: int = 1 << 20) -> np.ndarray:
+    """Ids of the whole text; long texts are encoded in blocks cut where a word always starts."""
+    parts, start = [], 0
+    while len(text) - start > block and (cut := WORD_START.search(text, start + block)):
+        parts.append(text[start:cut.start()])
+        start = cut.start()
+    parts.append(text[start:])
+    ids = []
+    for part in parts:
+        try:
+            ids.append(encoders[0].encode(part, allowed_special={END_OF_TEXT}))
+        except ValueError:  # the look-ahead ran out of stack
+            ids.append(spaced_ids(part, encoders))
+    return np.concatenate([np.array(i, "<u4") for i in ids])
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:

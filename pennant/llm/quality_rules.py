@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.common import SPACES, join_summary, stored, text_of
+from pennant.llm.common import SPACES, join_summary, text_of
+from pennant.session import stored
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"

@@ -24,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.common import stored, text_of
+from pennant.llm.common import text_of
 from pennant.llm.suffix_order import repeated_starts
+from pennant.session import stored
 
 GRAM = 64
 #: Different stretches of one gram that are sorted together.
