@@ -145,8 +145,14 @@ def player_seasons(spark, folder, root=None):
 
 # -- pages ------------------------------------------------------------------
 
-def extract_leader_rows(spark, folder):
-    """Leader rows cut from stored pages and screened as a page reader does."""
+def extract_leader_rows(spark, folder, report=None):
+    """Leader rows cut from stored pages and screened as a page reader does.
+
+    With ``report``, the rows found on each page (none for a failed or
+    tableless one) are published as a table there.
+    """
+    if report:
+        storage.publish_version(page_yield(spark, folder), report)
     return pages.extract_leader_rows(t.leader_pages(spark, folder))
 
 

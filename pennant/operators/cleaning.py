@@ -39,12 +39,11 @@ def screen_condition(statistic: Column, player: Column, value: Column,
     nav = F.lit(False)
     for marker in vocab.NAV_MARKERS:
         nav = nav | statistic.contains(marker)
-    number = parse_number(value)
     keep = (
         (statistic != "") & (player != "") & (value != "")
         & ~header & ~nav & ~statistic.isin(*junk_stats)
         & ~junk_player(player)
-        & number.isNotNull() & (number != 0)
+        & (F.coalesce(parse_number(value), F.lit(0.0)) != 0)
     )
     return F.coalesce(keep, F.lit(False))
 
@@ -143,8 +142,13 @@ def row_count_report(table_name: str, before: DataFrame, after: DataFrame) -> Da
     """
     tagged = (before.select(F.lit(1).alias("b"), F.lit(0).alias("a"))
               .unionByName(after.select(F.lit(0).alias("b"), F.lit(1).alias("a"))))
-    agg = tagged.agg(F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rows_before"),
-                     F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("rows_after"))
+    return counted_report(table_name, tagged, F.sum("b"), F.sum("a"))
+
+
+def counted_report(table_name: str, rows: DataFrame, before: Column, after: Column) -> DataFrame:
+    """``row_count_report`` with both counts given as aggregates over ``rows``."""
+    agg = rows.agg(F.coalesce(before, F.lit(0)).cast("bigint").alias("rows_before"),
+                   F.coalesce(after, F.lit(0)).cast("bigint").alias("rows_after"))
     return agg.select(F.lit(table_name).alias("table_name"), "rows_before", "rows_after",
                       (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
 

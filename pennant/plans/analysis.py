@@ -169,10 +169,14 @@ def name_variant_groups(events: DataFrame, players: DataFrame) -> DataFrame:
     return g.where(F.col("variant_count") >= 2)
 
 
-def approx_distinct_players(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct players per season and league."""
+def approx_distinct_players(events: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct players per season and league.
+
+    A sketch takes few bytes while its group is small, and at most
+    2 ** ``log_size`` in a large one; the standard error is then 0.7 %.
+    """
     return events.groupBy("year", "league").agg(
-        F.approx_count_distinct("player", rsd).cast("bigint").alias("players_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("player", log_size)).cast("bigint").alias("players_est"))
 
 
 def approx_stat_quantiles(entries: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -18,6 +18,8 @@ from pennant import vocab
 from pennant.functions.numbers import NUMBER_PATTERN, parse_number
 from pennant.functions.text import junk_player, strip_text
 from pennant.operators.teams import map_team
+from pennant.plans.storage import write_verified
+from pennant.session import stored
 from pennant.sources.csv_lines import csv_scan
 
 REQUIRED_FILES = ("events.csv", "players.csv")
@@ -130,15 +132,17 @@ def clean_player_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
     return kept.groupBy(*keys).agg(first).select("r.folder", *keys, "r.team", "r.header", "r.fields")
 
 
-def import_report(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+def import_report(lines: DataFrame, aliases: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
     """Per dropped file: ``folder, table_name, rows, error``.
 
     A folder without both required files reports an error for each of its
     files; a file with a ragged line reports an error; otherwise ``rows`` is
     what remains after its cleaner (events and players files) or its data
     line count.  All counts are aggregates over the whole drop at once.
+    ``scanned`` saves splitting the lines again where the caller has done so.
     """
-    scanned = with_file_parts(csv_scan(lines))
+    if scanned is None:
+        scanned = with_file_parts(csv_scan(lines))
     files = with_file_parts(lines.select("file_name").distinct())
     present = files.groupBy("folder").agg(
         *[F.max((F.col("base") == f).cast("int")).alias("has_" + f.split(".")[0]) for f in REQUIRED_FILES])
@@ -194,33 +198,28 @@ def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFram
     every write is verified by reading its count back.
     """
     target = f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    report = import_report(lines, aliases)
-    scanned = with_file_parts(csv_scan(lines))
+    scanned = stored(with_file_parts(csv_scan(lines)), "csv_rows")
+    report = stored(import_report(lines, aliases, scanned), "import_report")
     ok = report.where(F.col("error").isNull()).select("folder", "table_name")
     types = infer_types(scanned)
-    sig = (types.join(with_file_parts(types.select("file_name").distinct()), "file_name")
-                .withColumn("table_name", F.regexp_replace("base", r"\.csv$", ""))
-                .join(ok, ["folder", "table_name"], "left_semi")
-                .groupBy("file_name", "table_name")
-                .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols")))
-    # One small row per file (its schema), grouped on the driver into one write per schema.
-    plans: dict[tuple, list[str]] = {}
-    for r in sig.toLocalIterator():
-        key = (r["table_name"], tuple((c["column_name"], c["inferred_type"]) for c in r["cols"]))
-        plans.setdefault(key, []).append(r["file_name"])
-    for n, ((table, cols), file_names) in enumerate(sorted(plans.items())):
-        part = scanned.where(F.col("file_name").isin(*file_names))
+    schemas = (types.join(with_file_parts(types.select("file_name").distinct()), "file_name")
+                    .withColumn("table_name", F.regexp_replace("base", r"\.csv$", ""))
+                    .join(ok, ["folder", "table_name"], "left_semi")
+                    .groupBy("file_name", "table_name")
+                    .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols")))
+    schemas = stored(schemas.withColumn("schema_id", F.sha2(F.to_json(F.struct("table_name", "cols")), 256)),
+                     "file_schemas")
+    distinct = schemas.groupBy("schema_id").agg(F.first("table_name").alias("table_name"), F.first("cols").alias("cols"),
+                                                F.count(F.lit(1)).alias("files"))
+    for n, r in enumerate(distinct.orderBy("table_name", "schema_id").collect()):
+        table, cols = r["table_name"], [(c["column_name"], c["inferred_type"]) for c in r["cols"]]
+        part = scanned.join(schemas.where(F.col("schema_id") == r["schema_id"]), "file_name", "left_semi")
         if table == "events":
             part = clean_event_lines(part, aliases)
         elif table == "players":
             part = clean_player_lines(part, aliases)
-        out = typed_table(part, list(cols))
         path = f"{target}/{table}/schema={n}"
-        out.write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
-        stored = spark.read.parquet(path).count()
-        expected = out.count()
-        if stored != expected:
-            raise RuntimeError(f"stored {stored} rows of {table} but expected {expected}")
-        log.info("imported %s: %d rows from %d files; columns %s", path, stored, len(file_names),
+        written = write_verified(typed_table(part, cols), path, [PARTITION])
+        log.info("imported %s: %d rows from %d files; columns %s", path, written, r["files"],
                  ", ".join(c for c, _ in cols))
     return report

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import vocab
-from pennant.operators.cleaning import build_leaders, row_count_report, screen_raw_rows
+from pennant.operators.cleaning import build_leaders, counted_report, row_count_report, screen_raw_rows
 from pennant.operators.relations import split_hot_keys_join
 from pennant.operators.reshape import build_players, leader_row_groups, players_from_groups
 from pennant.sources import tables
@@ -132,10 +132,11 @@ def store_players(rows: DataFrame, aliases: DataFrame, root: str, counts: Cleani
 
 def cleaning_audit(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rows before and after cleaning for the leaders and players tables built from raw rows."""
-    screened = screen_raw_rows(rows)
     leaders = row_count_report("leaders", rows, build_leaders(rows, aliases))
-    players = row_count_report("players", leader_row_groups(screened), build_players(screened, aliases))
-    return leaders.unionByName(players)
+    # The players table has one row for each key of the pivoted groups.
+    keys = leader_row_groups(screen_raw_rows(rows)).groupBy("year", "league", "player").agg(
+        F.count(F.lit(1)).alias("groups"))
+    return leaders.unionByName(counted_report("players", keys, F.sum("groups"), F.count(F.lit(1))))
 
 
 def write_leaders_by_year(leaders: DataFrame, root: str) -> DataFrame:

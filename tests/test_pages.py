@@ -87,3 +87,13 @@ def test_manifest_counts_fetches(spark):
     got = {(r.year, r.league): (r.fetches, r.latest_status)
            for r in pages.page_manifest(pages_df, "https://h/yearly", 2000, 2001).collect()}
     assert got == {(2000, "AL"): (0, None), (2000, "NL"): (0, None), (2001, "AL"): (2, 200), (2001, "NL"): (0, None)}
+
+
+def test_extraction_publishes_rows_found_per_page(spark, odd, tmp_path):
+    from pennant import jobs
+    from pennant.plans.storage import read_published
+    rows = jobs.extract_leader_rows(spark, odd, str(tmp_path / "report"))
+    report = read_published(spark, str(tmp_path / "report"))
+    found = {r.page_id: r.rows_found for r in report.collect()}
+    assert len(found) == jobs.page_yield(spark, odd).count() and 0 in found.values()
+    assert sum(found.values()) == rows.count()
