@@ -23,9 +23,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Names and phrases after which a value is likely to be a credential.
-CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|bearer|"""
-                     r"""(?:api|access|private|auth)[_-]?key)["']?(?:\s{0,3}[:=]>?\s{0,3}|\s+is\s+)["']?"""
+#: Names and phrases after which a value is likely to be a credential.  A name may end a longer one, as in DB_PASSWORD.
+CONTEXT = re.compile(r"""(?<![A-Z0-9])(?:(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|bearer|"""
+                     r"""(?:secret[_-]?)?(?:api|access|private|auth|secret)[_-]?key)["']?"""
+                     r"""(?:\s{0,3}[:=]>?\s{0,3}|\s+is\s+)["']?(?:bearer\s+)?|bearer\s+["']?)"""
                      r"""([^\s"'<>]{6,})""", re.ASCII | re.IGNORECASE)
 
 #: Words that guessing tools try first, most common first.
