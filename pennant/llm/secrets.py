@@ -3,13 +3,15 @@
 Assignments to credential names, access keys and long hexadecimal strings are
 found by pattern.  Values in a wider set of credential contexts are judged by
 how many guesses an attacker needs: the cheapest way to build the value from
-words, dates, repeats, keyboard walks and brute-forced characters.
+words, dates, repeats, keyboard walks and brute-forced characters.  The words
+are those that the corpus itself uses most.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
 from math import log10
 
 import pandas as pd
@@ -37,17 +39,35 @@ RANK = {word: log10(i + 2) for i, word in enumerate(COMMON)}
 ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {a + b for row in ROWS for a, b in zip(row, row[1:])} | {b + a for row in ROWS for a, b in zip(row, row[1:])}
 DATE = re.compile(r"(?:19|20)\d\d|(?:(?:19|20)\d\d)[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]?\d[-/.]?[01]?\d[-/.]?(?:19|20)\d\d")
-WORD = re.compile(r"(?=.*[aeiouy])(?!.*[^aeiouy]{5})[A-Za-z]?[a-z]{2,}")
+WORD = re.compile(r"[A-Za-z]?[a-z]{2,}")
+LETTERS = re.compile(r"(?<![^\W\d_])[A-Za-z]{3,32}(?![^\W\d_])")
 LONGEST = 32
+#: Size of the dictionary, and documents that a word of it must occur in.
+WORDS, LEAST_DOCUMENTS = 100_000, 2
 
 
-def span_cost(part: str) -> float:
+def frequent_words(docs: DataFrame, size: int = WORDS) -> frozenset[str]:
+    """The words that most documents have, in lower case; values in credential contexts don't count as words."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = Counter()
+            for text in batch.text:
+                seen.update(set(LETTERS.findall(CONTEXT.sub(" ", text).lower())))
+            yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
+
+    counts = docs.select(text_of().alias("text")).mapInPandas(count, "word string, n long") \
+        .groupBy("word").agg(F.sum("n").alias("n"))
+    return frozenset(r.word for r in counts.where(F.col("n") >= LEAST_DOCUMENTS)
+                     .orderBy(F.desc("n"), "word").limit(size).collect())
+
+
+def span_cost(part: str, words: Set[str] = frozenset()) -> float:
     """log10 of the guesses for one span as a word, date or keyboard walk; infinite when it is none."""
     low = part.lower()
     cost = float("inf")
     if low in RANK:
         cost = RANK[low] + (low != part) * log10(2)
-    elif WORD.fullmatch(part):
+    elif low in words and WORD.fullmatch(part):
         cost = 6.0  # some word of a large dictionary
     if DATE.fullmatch(part):
         cost = min(cost, 4.6)  # a day within about a century
@@ -56,7 +76,7 @@ def span_cost(part: str) -> float:
     return cost
 
 
-def guess_cost(value: str, enough: float = float("inf")) -> float:
+def guess_cost(value: str, enough: float = float("inf"), words: Set[str] = frozenset()) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs, or some figure above ``enough``."""
     alphabet = (26 * bool(re.search("[a-z]", value)) + 26 * bool(re.search("[A-Z]", value))
                 + 10 * bool(re.search("[0-9]", value)) + 33 * bool(re.search("[^A-Za-z0-9]", value)))
@@ -68,19 +88,20 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
             if value[start:end] == value[start - n:start] and start >= n:
                 cost = min(cost, best[start] + log10(2 * n))
             if n > 2 and best[start] < cost:
-                cost = min(cost, best[start] + span_cost(value[start:end]) + log10(2))
+                cost = min(cost, best[start] + span_cost(value[start:end], words) + log10(2))
         best.append(cost)
         if min(best[-LONGEST:]) > enough:
             break
     return best[-1]
 
 
-def secret_spans(text: str, min_cost: float) -> list[tuple[str, int, int, float | None]]:
+def secret_spans(text: str, min_cost: float,
+                 words: Set[str] = frozenset()) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, cost) in code points, by start and then kind."""
     found = [("assign", *m.span(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(kind, *m.span(), None) for kind, p in (("access", ACCESS), ("hex", HEX)) for m in p.finditer(text)]
     for m in CONTEXT.finditer(text):
-        if (cost := guess_cost(m[1], min_cost)) >= min_cost:
+        if (cost := guess_cost(m[1], min_cost, words)) >= min_cost:
             found.append(("guess", *m.span(1), cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -91,9 +112,11 @@ def find_secrets(docs: DataFrame, min_cost: float = 10.0) -> DataFrame:
     ``cost`` is log10 of the guesses a context value needs; values that need
     fewer than ``min_cost`` aren't reported.  Null text has no spans.
     """
+    words = frequent_words(docs)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "end", "cost"), s)) for s in secret_spans(t, min_cost)]
+            spans = [[dict(zip(("kind", "start", "end", "cost"), s)) for s in secret_spans(t, min_cost, words)]
                      for t in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "spans": spans})
 
