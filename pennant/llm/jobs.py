@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm import exact_dedup, main_text, mixing, near_dedup, packing, quality_rules, quality_vote, repeats
-from pennant.llm import secrets, toxicity
+from pennant.llm import secrets, token_files, toxicity
 from pennant.llm.common import bucket_of, labelled_sample, table
+from pennant.session import work_path
 
 #: Scores from here on count as label 1.
 DECISION = 0.3
@@ -87,3 +88,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document, and whether fixed limits and its language and source's usual range let it stay."""
     return quality_rules.apply_rules(table(spark, folder, "documents"))
+
+
+def byte_bpe_json(folder: str | None = None) -> str:
+    """The tokenizer description of the byte-level BPE in ``folder``, by default ``$TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def stored_tokens(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to binary files below ``target``, and list what the files hold."""
+    target = target or work_path(spark, "token_files")
+    token_files.write_tokens(table(spark, folder, "documents"), byte_bpe_json(), target)
+    return token_files.read_documents(spark, target).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
