@@ -32,8 +32,8 @@ MAGIC = 0x31_53_44_49_4E_4B_4F_54  # "TOKNIDS1" in the file's byte order
 FILE_TOKENS = 1 << 22
 #: White space and the word after it.  Byte-level BPE never merges over the end of a word.
 PIECE = re.compile(r"\s*\S+|\s+")
-#: Pieces whose ids a worker remembers.
-REMEMBERED = 1 << 20
+#: Pieces whose ids a worker remembers, and texts whose new pieces are encoded in one call.
+REMEMBERED, TOGETHER = 1 << 19, 100
 
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]  # chunks, bitmap words, set bits before each word
 _encoders: dict[int, "Encoder"] = {}
@@ -46,14 +46,16 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
 
-    def ids(self, text: str) -> np.ndarray:
-        pieces = PIECE.findall(text)
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        pieces = [PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.uint32)
+        if new := list(set(chain.from_iterable(pieces)).difference(self.known)):
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(new)), "right")).tolist()
+            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
 
 
 def encoder(tokenizer: str) -> Encoder:
@@ -130,12 +132,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2,
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, part, number, waiting, size = encoder(tokenizer), TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, known, text in zip(batch.doc_id.tolist(), batch.known, batch.text):
-                waiting.append((doc_id if known else None, np.append(words.ids(text), np.uint32(end_id))))
-                size += len(waiting[-1][1])
-                if size >= file_tokens:
-                    yield pd.DataFrame({"file": [TokenFile.build(part, number, waiting)]})
-                    number, waiting, size = number + 1, [], 0
+            for i in range(0, len(batch), TOGETHER):
+                rows = batch[i:i + TOGETHER]
+                for doc_id, known, ids in zip(rows.doc_id.tolist(), rows.known, words.ids(rows.text.tolist())):
+                    waiting.append((doc_id if known else None, np.append(ids, np.uint32(end_id))))
+                    size += len(ids) + 1
+                    if size >= file_tokens:
+                        yield pd.DataFrame({"file": [TokenFile.build(part, number, waiting)]})
+                        number, waiting, size = number + 1, [], 0
         if waiting:
             yield pd.DataFrame({"file": [TokenFile.build(part, number, waiting)]})
 

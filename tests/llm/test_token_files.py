@@ -34,8 +34,10 @@ def test_pieces_are_encoded_as_the_whole_text(tokenizer):
     spaces = [" ", "  ", "\n", " \n ", "\t\t x", " ", " 　", "\x85", "\x1c ", " ", "\x0b", ""]
     words = ["it's", "don't 'll", "a1b", "1 234", "été", "漢字", "\U0001f600!", "<|endoftext|>", "...", "_x_", "'", "\x00"]
     texts = [a + x + b + y + c for x in spaces for y in spaces for a, b, c in zip(words, words[3:] + words[:3], words[7:] + words[:7])]
-    for text in [*texts, " ".join(texts), "x" * 20_000, " " * 5_000]:
-        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts += [" ".join(texts), "x" * 20_000, " " * 5_000, ""]
+    for text, ids in zip(texts, encoder.ids(texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.ids([""])[0].tolist() == []
 
 
 def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path):
