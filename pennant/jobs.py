@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators import cleaning, reshape, teams
-from pennant.plans import analysis, honours, imports, pages, presets, reports, storage
+from pennant.plans import analysis, batch, honours, imports, pages, presets, reports, sources_merged, storage
 from pennant.session import stored, work_path
 from pennant.sources import tables as t
 from pennant.sources.csv_lines import csv_scan as _csv_scan
@@ -76,6 +76,12 @@ def normalize_team(spark, folder):
     return teams.team_counts(t.leader_rows(spark, folder), t.team_aliases(spark, folder))
 
 
+def team_map_gaps(spark, folder):
+    """Team names that the alias map misses, with the franchises each may belong to."""
+    return teams.team_map_gaps([t.leader_rows(spark, folder), t.stat_events(spark, folder), t.season_players(spark, folder)],
+                               t.team_aliases(spark, folder))
+
+
 def coerce_numeric(spark, folder):
     """Each raw row's text figure read as a number, null where it is not one."""
     from pyspark.sql import functions as F
@@ -176,10 +182,23 @@ def page_refetch_row_changes(spark, folder):
     return pages.page_refetch_row_changes(t.leader_pages(spark, folder))
 
 
-def scrape_pages_to_tables(spark, folder):
-    """Whole scraper run over stored pages: screened rows, leaders table and players table written."""
+def scrape_pages_to_tables(spark, folder, root=None):
+    """Whole scraper run over stored pages: screened rows, leaders table and players table published together."""
     return storage.scrape_pages_to_tables(t.leader_pages(spark, folder), t.team_aliases(spark, folder),
-                                          work_path(spark, "scrape"))
+                                          root or work_path(spark, "scrape"))
+
+
+def current_page_leaders(spark, folder, root=None):
+    """Leaders and player seasons rebuilt from each page's latest good fetch, so corrections replace outdated rows."""
+    return storage.current_page_leaders(t.leader_pages(spark, folder), t.team_aliases(spark, folder),
+                                        root or work_path(spark, "current_pages"))
+
+
+def consolidate_leader_sources(spark, folder, root=None):
+    """Leader entries of pages, raw rows, loaded events and dropped files in one table that shows where each was found."""
+    return sources_merged.consolidate_leader_sources(
+        t.leader_pages(spark, folder), t.leader_rows(spark, folder), t.stat_events(spark, folder),
+        t.import_lines(spark, folder), t.team_aliases(spark, folder), root or work_path(spark, "all_leaders"))
 
 
 # -- CSV drops -----------------------------------------------------------------
@@ -194,10 +213,16 @@ def infer_types(spark, folder):
     return imports.infer_types(imports.with_file_parts(_csv_scan(t.import_lines(spark, folder))))
 
 
-def import_csv_drops(spark, folder):
+def import_csv_drops(spark, folder, root=None):
     """Load every dropped CSV folder into typed tables and report rows or an error per file."""
     return imports.write_import_tables(spark, t.import_lines(spark, folder), t.team_aliases(spark, folder),
-                                       work_path(spark, "imported"))
+                                       root or work_path(spark, "imported"))
+
+
+def salvage_import_drops(spark, folder, root=None):
+    """Load the sound lines of dropped CSV files, and set the malformed ones aside for mending."""
+    return imports.salvage_import_drops(t.import_lines(spark, folder), t.team_aliases(spark, folder),
+                                        root or work_path(spark, "salvaged"))
 
 
 # -- presets and lookups ---------------------------------------------------
@@ -285,6 +310,15 @@ def preset_menu(spark, folder=None):
     return presets.preset_menu(spark)
 
 
+def run_report_batch(spark, folder, requests=None, root=None):
+    """Run a list of presets and lookups, keep each result, and list what ran (requests: "preset:top_hr;year:2012")."""
+    if isinstance(requests, str):
+        requests = batch.parse_requests(requests)
+    return batch.run_report_batch(t.stat_events(spark, folder), t.season_players(spark, folder),
+                                  root or work_path(spark, "report_batch"),
+                                  batch.DEFAULT_REQUESTS if requests is None else requests)
+
+
 # -- report datasets ------------------------------------------------------------
 
 def pivot_events_wide(spark, folder):

@@ -70,7 +70,7 @@ def quarantine_rejected_rows(rows: DataFrame) -> DataFrame:
                 .where(F.col("reason").isNotNull()))
 
 
-def _valid_entries(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def valid_entries(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rows passing the leaders tests, value as a number and team folded."""
     kept = rows.where(rejection_reason(F.col("statistic"), F.col("player"), F.col("value")).isNull())
     kept = kept.withColumn("value", parse_number(F.col("value")))
@@ -85,12 +85,20 @@ def build_leaders(rows: DataFrame, aliases: DataFrame, order: str = "src_order")
     map; rows then equal in year, league, statistic, player, team and value
     (null equal to null) become one row carrying the smallest ``order``.
     """
-    entries = _valid_entries(rows, aliases)
+    entries = valid_entries(rows, aliases)
     keys = list(vocab.ENTRY_COLUMNS)
     out = entries.groupBy(*keys).agg(F.min(order).alias(order))
     return out.select(order, *keys)
 
 
+def valid_loaded_entries(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Loaded entries with a valid label, no junk player and a value other than 0, team folded."""
+    return map_team(events.where(
+        F.coalesce(F.col("statistic").isin(*vocab.VALID_STATS), F.lit(False))
+        & ~junk_player(F.col("player"))
+        & F.col("value").isNotNull() & (F.col("value") != 0)), aliases)
+
+
 def clean_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Clean the loaded long table: valid labels, no junk players, non-zero values, folded teams.
 
@@ -98,13 +106,7 @@ def clean_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
     ``entry_id`` and that row's ``loaded_at``.  Cleaning the result again
     changes nothing.
     """
-    kept = events.where(
-        F.coalesce(F.col("statistic").isin(*vocab.VALID_STATS), F.lit(False))
-        & ~junk_player(F.col("player"))
-        & F.col("value").isNotNull() & (F.col("value") != 0)
-    )
-    kept = map_team(kept, aliases)
-    return dedup_exact(kept)
+    return dedup_exact(valid_loaded_entries(events, aliases))
 
 
 def dedup_exact(events: DataFrame) -> DataFrame:
@@ -259,6 +261,24 @@ SELECT r.raw_team, COALESCE(a.franchise, r.team_key) AS team, r.rows
 FROM r LEFT JOIN team_aliases a ON a.alias = r.team_key
 """
 
+# Unmapped team names in plain SQL, comparing every gap with every alias.
+TEAM_MAP_GAPS_SQL = f"""
+WITH texts AS (
+  SELECT team FROM leader_rows UNION ALL SELECT team FROM stat_events UNION ALL SELECT team FROM season_players
+), numbered AS (SELECT ROW_NUMBER() OVER () AS row_id, team FROM texts),
+parts AS (
+  SELECT DISTINCT row_id, REGEXP_REPLACE(UNNEST(STRING_SPLIT(team, ' / ')), {SQL_STRIP}, '', 'g') AS team FROM numbered
+), gaps AS (
+  SELECT team, COUNT(*) AS rows FROM parts
+  WHERE team <> '' AND team NOT IN (SELECT alias FROM team_aliases UNION SELECT franchise FROM team_aliases)
+  GROUP BY team
+)
+SELECT g.team, g.rows, STRING_AGG(DISTINCT a.franchise, ', ' ORDER BY a.franchise) AS candidates
+FROM gaps g LEFT JOIN team_aliases a
+  ON LOWER(g.team) IN (LOWER(a.alias), LOWER(a.franchise)) OR STARTS_WITH(LOWER(a.alias), LOWER(g.team) || ' ')
+GROUP BY g.team, g.rows
+"""
+
 _PLAYER_SLUGS = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in vocab.INGEST_STATS.items())
 _FIG = f"REGEXP_REPLACE(value, {SQL_STRIP}, '', 'g')"
 

@@ -46,6 +46,40 @@ def team_counts(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return mapped.select("raw_team", "team", "rows")
 
 
+def bare_names(aliases: DataFrame) -> DataFrame:
+    """(name, franchise) for every text that may stand for a franchise, in lower case.
+
+    These are the aliases, the franchises, and an alias' first words (a bare
+    city), so "starts with" becomes an equality join.
+    """
+    words = F.split(F.lower("alias"), " ")
+    openings = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    return aliases.select("franchise", F.explode(F.concat(openings, F.array(F.lower("franchise")))).alias("name")) \
+        .select("name", "franchise").distinct()
+
+
+def team_map_gaps(tables: list[DataFrame], aliases: DataFrame) -> DataFrame:
+    """Team names in ``tables`` that ``aliases`` lacks: ``team, rows, candidates``.
+
+    A text that joins several clubs by `` / `` names each of them.  ``rows``
+    counts the rows that name the team, and ``candidates`` lists the franchises
+    it may belong to (null if none).  Texts are counted before they are split,
+    so the work after the first pass follows the number of different texts.
+    """
+    texts = [df.groupBy("team").agg(F.count("*").alias("n")) for df in tables]
+    counted = texts[0]
+    for other in texts[1:]:
+        counted = counted.unionByName(other)
+    clubs = F.array_distinct(F.transform(F.split("team", " / "), strip_text))
+    named = counted.select(F.explode(clubs).alias("team"), "n").where("team != ''") \
+        .groupBy("team").agg(F.sum("n").alias("rows"))
+    known = aliases.select(F.explode(F.array("alias", "franchise")).alias("team")).distinct()
+    gaps = named.join(known, "team", "left_anti")
+    found = gaps.join(bare_names(aliases), F.lower("team") == F.col("name"), "left").groupBy("team", "rows") \
+        .agg(F.array_sort(F.collect_set("franchise")).alias("franchises"))
+    return found.select("team", "rows", F.when(F.size("franchises") > 0, F.array_join("franchises", ", ")).alias("candidates"))
+
+
 def alias_closure(aliases: DataFrame) -> DataFrame:
     """Follow alias -> franchise until a name that is not an alias.
 

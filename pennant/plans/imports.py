@@ -8,17 +8,16 @@ table whose column types follow the half-parses rule.
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pennant import vocab
 from pennant.functions.numbers import NUMBER_PATTERN, parse_number
 from pennant.functions.text import junk_player, strip_text
 from pennant.operators.teams import map_team
-from pennant.plans.storage import write_verified
+from pennant.plans.storage import publication, published_path, write_verified
 from pennant.session import stored
 from pennant.sources.csv_lines import csv_scan
 
@@ -97,7 +96,7 @@ def infer_types(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
+def header_field(name: str) -> Column:
     """The field of the column called ``name`` by the file's header, null when absent."""
     pos = F.array_position(F.col("header"), F.lit(name))
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
@@ -111,7 +110,7 @@ def clean_event_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     ev = scanned.select(
         "folder", "file_name", "header", "fields",
-        *[_field(c).alias(c) for c in ("year", "league", "statistic", "player", "team", "value")])
+        *[header_field(c).alias(c) for c in ("year", "league", "statistic", "player", "team", "value")])
     kept = ev.where(
         F.coalesce(F.col("statistic").isin(*vocab.VALID_STATS), F.lit(False))
         & ~junk_player(F.col("player"))
@@ -125,7 +124,7 @@ def clean_event_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
 def clean_player_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rows of players files: junk names dropped, teams folded, one row per season, league and name."""
     pl = scanned.select("folder", "file_name", "header", "fields",
-                        *[_field(c).alias(c) for c in ("year", "league", "player_name", "team")])
+                        *[header_field(c).alias(c) for c in ("year", "league", "player_name", "team")])
     kept = map_team(pl.where(~junk_player(F.col("player_name"))), aliases)
     keys = ["file_name", "year", "league", "player_name"]
     first = F.min(F.struct("team", "header", "fields", "folder")).alias("r")
@@ -188,38 +187,88 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     return rows.select(F.col("folder").alias(PARTITION), *cols)
 
 
-def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
-    """Write every importable file as a typed Parquet table and return the import report.
+def write_typed_tables(scanned: DataFrame, report: DataFrame, aliases: DataFrame, target: str) -> None:
+    """Write every file that ``report`` has without an error as a typed Parquet table below ``target``.
 
     Files that share a table name and inferred schema are written by one job,
     partitioned by folder, so the number of jobs follows the number of
-    distinct schemas, not the number of files.  Each run writes a new
-    version folder under ``root`` (earlier imports stay as they are), and
-    every write is verified by reading its count back.
+    distinct schemas, not the number of files.  Every write is verified by
+    reading its count back.  The table ``files`` says where each file went.
     """
-    target = f"{root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    scanned = stored(with_file_parts(csv_scan(lines)), "csv_rows")
-    report = stored(import_report(lines, aliases, scanned), "import_report")
+    spark = scanned.sparkSession
     ok = report.where(F.col("error").isNull()).select("folder", "table_name")
     types = infer_types(scanned)
     schemas = (types.join(with_file_parts(types.select("file_name").distinct()), "file_name")
                     .withColumn("table_name", F.regexp_replace("base", r"\.csv$", ""))
                     .join(ok, ["folder", "table_name"], "left_semi")
-                    .groupBy("file_name", "table_name")
+                    .groupBy("file_name", "folder", "table_name")
                     .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols")))
-    schemas = stored(schemas.withColumn("schema_id", F.sha2(F.to_json(F.struct("table_name", "cols")), 256)),
-                     "file_schemas")
-    distinct = schemas.groupBy("schema_id").agg(F.first("table_name").alias("table_name"), F.first("cols").alias("cols"),
-                                                F.count(F.lit(1)).alias("files"))
-    for n, r in enumerate(distinct.orderBy("table_name", "schema_id").collect()):
+    place = F.concat(F.lit("tables/"), "table_name", F.lit("/schema="), F.substring(F.sha2(F.to_json("cols"), 256), 1, 16))
+    write_verified(schemas.withColumn("path", place), f"{target}/files")
+    schemas = spark.read.parquet(f"{target}/files")
+    distinct = schemas.groupBy("path").agg(F.first("table_name").alias("table_name"), F.first("cols").alias("cols"),
+                                           F.count(F.lit(1)).alias("files"))
+    for r in distinct.orderBy("path").collect():
         table, cols = r["table_name"], [(c["column_name"], c["inferred_type"]) for c in r["cols"]]
-        part = scanned.join(schemas.where(F.col("schema_id") == r["schema_id"]), "file_name", "left_semi")
+        part = scanned.join(schemas.where(F.col("path") == r["path"]), "file_name", "left_semi")
         if table == "events":
             part = clean_event_lines(part, aliases)
         elif table == "players":
             part = clean_player_lines(part, aliases)
-        path = f"{target}/{table}/schema={n}"
-        written = write_verified(typed_table(part, cols), path, [PARTITION])
-        log.info("imported %s: %d rows from %d files; columns %s", path, written, r["files"],
+        written = write_verified(typed_table(part, cols), f"{target}/{r['path']}", [PARTITION])
+        log.info("imported %s/%s: %d rows from %d files; columns %s", target, r["path"], written, r["files"],
                  ", ".join(c for c, _ in cols))
+
+
+def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
+    """Write every importable file as a typed Parquet table and return the import report.
+
+    The tables and the report are published together as the newest version
+    under ``root``; ``read_imported`` reads a file's table from there.
+    """
+    with publication(spark, root) as target:
+        scanned = stored(with_file_parts(csv_scan(lines)), "csv_rows")
+        write_verified(import_report(lines, aliases, scanned), f"{target}/report")
+        report = spark.read.parquet(f"{target}/report")
+        write_typed_tables(scanned, report, aliases, target)
     return report
+
+
+def salvage_import_drops(lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
+    """Import the sound lines of every file, and set aside those whose field count differs from the header's.
+
+    A file that an import refuses for a few malformed lines thus becomes a table
+    of its other lines, cleaned and typed by these alone.  The tables, the
+    ``quarantine`` and the ``report`` (the import report with the lines loaded
+    and set aside in each file) are published together as the newest version
+    under ``root``.  Returns the quarantine: each malformed line as it was
+    dropped, with the field counts expected and found.  In a file without a
+    header every line is malformed and ``expected`` is null.
+    """
+    spark = lines.sparkSession
+    with publication(spark, root) as target:
+        scanned = stored(with_file_parts(csv_scan(lines, "line")), "csv_rows")
+        found = F.size("fields")
+        expected = F.when(F.col("header").isNotNull(), F.size("header"))
+        sound = found.eqNullSafe(expected)
+        write_verified(scanned.where(~sound).select("file_name", "line_no", "line", expected.cast("long").alias("expected"),
+                                                    found.cast("long").alias("found")), f"{target}/quarantine")
+        good = scanned.where(sound).drop("line")
+        counts = scanned.groupBy("folder", F.regexp_replace("base", r"\.csv$", "").alias("table_name")).agg(
+            F.count_if(sound).alias("lines_loaded"), F.count_if(~sound).alias("lines_set_aside"))
+        report = import_report(lines, aliases, good).join(counts, ["folder", "table_name"], "left")
+        loaded = F.when(F.col("error").isNull(), F.coalesce("lines_loaded", F.lit(0))).otherwise(0)
+        write_verified(report.withColumn("lines_loaded", loaded).fillna(0, ["lines_set_aside"]), f"{target}/report")
+        write_typed_tables(good, spark.read.parquet(f"{target}/report"), aliases, target)
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def read_imported(spark: SparkSession, root: str, file_name: str) -> DataFrame:
+    """The typed table of one dropped file (``folder/file.csv``) in the newest import under ``root``."""
+    version = published_path(spark, root)
+    place = spark.read.parquet(f"{version}/files").where(F.col("file_name") == file_name).first()
+    if place is None:
+        raise FileNotFoundError(f"{file_name} has no table in {version}")
+    table = spark.read.parquet(f"{version}/{place.path}")
+    types = StructType([StructField(PARTITION, StringType()) if f.name == PARTITION else f for f in table.schema])
+    return spark.read.schema(types).parquet(f"{version}/{place.path}").where(F.col(PARTITION) == place.folder).drop(PARTITION)

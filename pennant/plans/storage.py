@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pennant.operators.cleaning import build_leaders, counted_report, row_count_
 from pennant.operators.relations import split_hot_keys_join
 from pennant.operators.reshape import build_players, leader_row_groups, players_from_groups
 from pennant.sources import tables
-from pennant.sources.html_rows import page_cells
+from pennant.sources.html_rows import latest_fetches, page_cells
 
 log = logging.getLogger("pennant")
 
@@ -82,11 +84,31 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
     return path
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
+@contextmanager
+def publication(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folder of a new version that holds several tables.
+
+    Its marker is written when the block ends without an error, so readers see
+    all tables of one run or all of the run before, never some of each.
+    """
+    folder = new_version_path(root)
+    yield folder
+    marker, fs = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
+def published_path(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete version under ``root``."""
     path = latest_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(path)
+    return path
+
+
+def read_published(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The newest version of the table at ``root``, or of one ``table`` of several published together."""
+    path = published_path(spark, root)
+    return spark.read.parquet(f"{path}/{table}" if table else path)
 
 
 class CleaningCounts:
@@ -201,30 +223,50 @@ def catalog_summary(spark: SparkSession, folder: str, names=tables.TABLE_NAMES)
     return out
 
 
+def write_screened_rows(pages: DataFrame, path: str) -> DataFrame:
+    """The screened rows of ``pages``, written once so that the markup is parsed once, and read back.
+
+    Rows are ordered by (page_id, row_index), which plays the part of extraction order.
+    """
+    write_verified(screen_raw_rows(page_cells(pages)).withColumn("src_order", F.struct("page_id", "row_index")), path)
+    return pages.sparkSession.read.parquet(path)
+
+
 def scrape_pages_to_tables(pages: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Whole scraper run over stored pages: extract, screen, write leaders and players tables.
 
-    The screened rows are written once and both tables are built from that
-    copy, so the markup is parsed once.  Rows are ordered within the run by
-    (page_id, row_index), which plays the part of extraction order.
-    Each run writes a new version folder under ``root``.  Returns one row per
-    written table: ``table_name, path, rows``.
+    ``screened_rows``, ``leaders`` and ``players`` are published together as the
+    newest version under ``root``.  Returns one row per written table:
+    ``table_name, path, rows``.
     """
     spark = pages.sparkSession
-    target = new_version_path(root)
-    screened_path = f"{target}/screened_rows"
-    screened = screen_raw_rows(page_cells(pages)).withColumn(
-        "src_order", F.struct("page_id", "row_index"))
-    write_verified(screened, screened_path)
-    rows = spark.read.parquet(screened_path)
-    leaders = build_leaders(rows, aliases).select(
-        F.col("src_order.page_id").alias("page_id"), F.col("src_order.row_index").alias("row_index"),
-        *vocab.ENTRY_COLUMNS)
-    players = build_players(rows, aliases)
-    n_leaders = write_verified(leaders, f"{target}/leaders")
-    n_players = write_verified(players, f"{target}/players")
+    with publication(spark, root) as target:
+        rows = write_screened_rows(pages, f"{target}/screened_rows")
+        leaders = build_leaders(rows, aliases).select("src_order.page_id", "src_order.row_index", *vocab.ENTRY_COLUMNS)
+        n_leaders = write_verified(leaders, f"{target}/leaders")
+        n_players = write_verified(build_players(rows, aliases), f"{target}/players")
     return spark.createDataFrame(
-        [("screened_rows", screened_path, spark.read.parquet(screened_path).count()),
+        [("screened_rows", f"{target}/screened_rows", rows.count()),
          ("leaders", f"{target}/leaders", n_leaders),
          ("players", f"{target}/players", n_players)],
         "table_name string, path string, rows long")
+
+
+def current_page_leaders(pages: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
+    """Rebuild the leaders and player-season tables from each page's latest successful fetch.
+
+    A corrected page thus replaces its outdated rows, and one that has lost its
+    table takes its rows away.  ``leaders``, ``players``, ``screened_rows`` and
+    ``page_rows`` (the fetches used, with the rows found on each) are published
+    together as the newest version under ``root``.  Returns the leaders, each
+    entry with the smallest ``page_id`` that holds it.
+    """
+    spark = pages.sparkSession
+    with publication(spark, root) as target:
+        chosen = latest_fetches(pages)
+        rows = write_screened_rows(pages.join(chosen, "page_id", "left_semi"), f"{target}/screened_rows")
+        write_verified(build_leaders(rows, aliases, "page_id"), f"{target}/leaders")
+        write_verified(build_players(rows, aliases), f"{target}/players")
+        found = rows.groupBy("page_id").agg(F.count("*").alias("rows_found"))
+        write_verified(chosen.join(found, "page_id", "left").fillna(0, ["rows_found"]), f"{target}/page_rows")
+    return spark.read.parquet(f"{target}/leaders")

@@ -38,19 +38,19 @@ def null_markers(fields: Column, markers=vocab.CSV_NULL_TOKENS) -> Column:
     return F.transform(fields, lambda x: F.when(F.array_contains(arr, x), F.lit(None)).otherwise(x))
 
 
-def csv_scan(lines: DataFrame) -> DataFrame:
+def csv_scan(lines: DataFrame, *carried: str) -> DataFrame:
     """Split dropped CSV lines into fields, with their file's header fields.
 
     One row per line except each file's line 1: ``file_name, line_no, header,
-    fields``.  The header is joined by file; files are few next to lines, so
+    fields``, and the columns named in ``carried``.  The header is joined by file; files are few next to lines, so
     Spark broadcasts the header side when it is small and shuffles otherwise.
     """
     headers = (lines.where(F.col("line_no") == 1)
                     .select(F.col("file_name").alias("h_file"), split_fields(F.col("line")).alias("header")))
     body = lines.where(F.col("line_no") != 1).select(
-        "file_name", "line_no", null_markers(split_fields(F.col("line"))).alias("fields"))
+        "file_name", "line_no", null_markers(split_fields(F.col("line"))).alias("fields"), *carried)
     j = body.join(headers, body.file_name == headers.h_file, "left")
-    return j.select("file_name", "line_no", "header", "fields")
+    return j.select("file_name", "line_no", "header", "fields", *carried)
 
 
 def read_csv_files(spark, path: str, markers=vocab.CSV_NULL_TOKENS) -> DataFrame:

@@ -175,6 +175,12 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull() & (F.col("html") != ""))
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """``url, page_id`` of each URL's newest successful fetch (of several at one time, the largest id)."""
+    return fetched_pages(pages).groupBy("url").agg(
+        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+
+
 def page_cells(pages: DataFrame) -> DataFrame:
     """Every table row with at least four ``<td>`` cells, as its first four cell texts.
 

@@ -159,3 +159,15 @@ def test_upsert_replaces_keys_and_keeps_the_rest(spark, odd):
     rest = merged.join(fresh.select(*keys), keys, "left_anti")
     assert rest.exceptAll(untouched).count() == 0 and untouched.exceptAll(rest).count() == 0
     assert rest.where(F.col("player_name").isNull()).count() == stored.where(F.col("player_name").isNull()).count()
+
+
+def test_team_map_gaps_finds_bare_cities_and_joined_clubs(spark):
+    from pennant.operators.teams import team_map_gaps
+    al = aliases(spark, [("New York Owls", "Owls"), ("New York Rams", "Rams"), ("Old York", "Rams"), ("NYC", "Owls")])
+    # made-up team texts
+    first = ["New York", " New York / Jays", "Jays / Jays ", "NEW YORK OWLS", "Owls", "NYC", "", None, "New", "Yor", "rams"]
+    second = ["New York", "Jays/Rams"]
+    found = team_map_gaps([spark.createDataFrame([(t,) for t in texts], "team string") for texts in (first, second)], al)
+    assert {r.team: (r.rows, r.candidates) for r in found.collect()} == {
+        "New York": (3, "Owls, Rams"), "Jays": (2, None), "NEW YORK OWLS": (1, "Owls"), "New": (1, "Owls, Rams"),
+        "Yor": (1, None), "rams": (1, "Rams"), "Jays/Rams": (1, None)}

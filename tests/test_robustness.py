@@ -51,7 +51,7 @@ def test_import_of_awkward_column_names(spark, tmp_path):
     assert {r.table_name: (r.rows, r.error) for r in report.collect()} == {
         "events": (1, None), "players": (1, None), "awards": (1, None),
         "standings": (None, "the header repeats a column name")}
-    version = os.path.join(tmp_path, os.listdir(tmp_path)[0])
+    version = os.path.join(tmp_path, os.listdir(tmp_path)[0], "tables")
     assert sorted(os.listdir(version)) == ["awards", "events", "players"]
     awards = spark.read.parquet(f"{version}/awards/" + os.listdir(f"{version}/awards")[0])
     assert tuple(awards.select("base", "folder", "line_no", "fields").first()) == ("first", "second", 7, "fourth")
