@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +14,17 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 
 
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """``make()``, called once in each Python worker.
+
+    This package travels with every task, so its own globals don't last from one task to the next.
+    """
+    store = vars(sys.modules.setdefault("pennant_kept", ModuleType("pennant_kept")))
+    if name not in store:
+        store[name] = make()
+    return store[name]
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

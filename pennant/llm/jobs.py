@@ -73,10 +73,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What stays of each document without passages of 400 bytes or more that occur anywhere else."""
+    """What stays of each document without passages of 400 bytes or more that occur anywhere else.
+
+    Where a cut splits a character, ``text`` has a replacement character; the hash is of the bytes themselves.
+    """
     found = repeats.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

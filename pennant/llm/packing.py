@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.common import text_of
+from pennant.llm.common import kept, text_of
 from pennant.session import stored
 
 #: How byte-level BPE vocabularies of this family split text before merging.
@@ -32,22 +32,18 @@ LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 #: A place where the pattern always starts a new piece.
 WORD_START = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 
-_encoders: dict[int, tuple] = {}
-
 
 def encoder(ranks_file: bytes) -> tuple:
-    """Tokenizers of a rank file (one base64 token and its id per line), kept for the worker's lifetime.
+    """Tokenizers of a rank file (one base64 token and its id per line), made once for each worker.
 
     The first is for text, the second for what is already known to be one piece.
     """
-    key = zlib.crc32(ranks_file)
-    if key not in _encoders:
+    def make() -> tuple:
         import tiktoken
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        _encoders[key] = tuple(tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
-                                                 special_tokens={END_OF_TEXT: len(ranks)})
-                               for pattern in (PATTERN, "(?s:.+)"))
-    return _encoders[key]
+        return tuple(tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+                     for pattern in (PATTERN, "(?s:.+)"))
+    return kept(f"ranks {zlib.crc32(ranks_file)}", make)
 
 
 def spaced_ids(text: str, encoders: tuple) -> list[int]:

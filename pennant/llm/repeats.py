@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.common import text_of
+from pennant.llm.common import kept, text_of
 from pennant.llm.suffix_order import repeated_starts
 from pennant.session import stored
 
@@ -36,15 +36,13 @@ SHARD_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-_powers: list[np.ndarray] = []
-
-
 def powers(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the hash's base, and of its inverse."""
-    if not _powers or len(_powers[0]) < n:
+    found = kept("powers", list)
+    if not found or len(found[0]) < n:
         size = max(n, 1 << 17)
-        _powers[:] = [np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, x, np.uint64))]) for x in (BASE, INVERSE)]
-    return _powers
+        found[:] = [np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, x, np.uint64))]) for x in (BASE, INVERSE)]
+    return found
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -4,14 +4,14 @@ Assignments to credential names, access keys and long hexadecimal strings are
 found by pattern.  Values in a wider set of credential contexts are judged by
 how many guesses an attacker needs: the cheapest way to build the value from
 words, dates, repeats, keyboard walks and brute-forced characters.  The words
-are those that the corpus itself uses most.
+are those that the corpus itself uses, the usual ones being tried first.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Set
+from collections.abc import Iterator, Mapping
 from math import log10
 
 import pandas as pd
@@ -42,12 +42,17 @@ DATE = re.compile(r"(?:19|20)\d\d|(?:(?:19|20)\d\d)[-/.]?[01]\d[-/.]?[0-3]\d|[0-
 WORD = re.compile(r"[A-Za-z]?[a-z]{2,}")
 LETTERS = re.compile(r"(?<![^\W\d_])[A-Za-z]{3,32}(?![^\W\d_])")
 LONGEST = 32
-#: Size of the dictionary, and documents that a word of it must occur in.
-WORDS, LEAST_DOCUMENTS = 100_000, 2
+NO_WORDS: dict[str, float] = {}
+#: A word of the dictionary occurs in this share of the documents, and in so many at least.
+USUAL, LEAST_DOCUMENTS = 0.001, 10
 
 
-def frequent_words(docs: DataFrame, size: int = WORDS) -> frozenset[str]:
-    """The words that most documents have, in lower case; values in credential contexts don't count as words."""
+def usual_words(docs: DataFrame) -> dict[str, float]:
+    """The corpus' usual words in lower case, most frequent first, with log10 of the guesses that reach each.
+
+    Values in credential contexts don't count as words.  There are at most
+    (different words per document) / USUAL of them, however large the corpus is.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter()
@@ -55,20 +60,21 @@ def frequent_words(docs: DataFrame, size: int = WORDS) -> frozenset[str]:
                 seen.update(set(LETTERS.findall(CONTEXT.sub(" ", text).lower())))
             yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
 
-    counts = docs.select(text_of().alias("text")).mapInPandas(count, "word string, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n"))
-    return frozenset(r.word for r in counts.where(F.col("n") >= LEAST_DOCUMENTS)
-                     .orderBy(F.desc("n"), "word").limit(size).collect())
+    least = max(LEAST_DOCUMENTS, USUAL * docs.count())
+    words = docs.select(text_of().alias("text")).mapInPandas(count, "word string, n long") \
+        .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+    words = words.sort_values(["n", "word"], ascending=[False, True]).word
+    return {word: log10(len(COMMON) + rank) for rank, word in enumerate(words, 2)}
 
 
-def span_cost(part: str, words: Set[str] = frozenset()) -> float:
+def span_cost(part: str, words: Mapping[str, float] = NO_WORDS) -> float:
     """log10 of the guesses for one span as a word, date or keyboard walk; infinite when it is none."""
     low = part.lower()
     cost = float("inf")
     if low in RANK:
         cost = RANK[low] + (low != part) * log10(2)
     elif low in words and WORD.fullmatch(part):
-        cost = 6.0  # some word of a large dictionary
+        cost = words[low] + (low != part) * log10(2)
     if DATE.fullmatch(part):
         cost = min(cost, 4.6)  # a day within about a century
     if len(low) > 2 and all(low[i:i + 2] in STEPS for i in range(len(low) - 1)):
@@ -76,7 +82,7 @@ def span_cost(part: str, words: Set[str] = frozenset()) -> float:
     return cost
 
 
-def guess_cost(value: str, enough: float = float("inf"), words: Set[str] = frozenset()) -> float:
+def guess_cost(value: str, enough: float = float("inf"), words: Mapping[str, float] = NO_WORDS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs, or some figure above ``enough``."""
     alphabet = (26 * bool(re.search("[a-z]", value)) + 26 * bool(re.search("[A-Z]", value))
                 + 10 * bool(re.search("[0-9]", value)) + 33 * bool(re.search("[^A-Za-z0-9]", value)))
@@ -96,7 +102,7 @@ def guess_cost(value: str, enough: float = float("inf"), words: Set[str] = froze
 
 
 def secret_spans(text: str, min_cost: float,
-                 words: Set[str] = frozenset()) -> list[tuple[str, int, int, float | None]]:
+                 words: Mapping[str, float] = NO_WORDS) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, cost) in code points, by start and then kind."""
     found = [("assign", *m.span(), None) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(kind, *m.span(), None) for kind, p in (("access", ACCESS), ("hex", HEX)) for m in p.finditer(text)]
@@ -112,7 +118,7 @@ def find_secrets(docs: DataFrame, min_cost: float = 10.0) -> DataFrame:
     ``cost`` is log10 of the guesses a context value needs; values that need
     fewer than ``min_cost`` aren't reported.  Null text has no spans.
     """
-    words = frequent_words(docs)
+    words = usual_words(docs)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,5 +140,5 @@ def summarised(found: DataFrame) -> DataFrame:
     def of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != "guess")
-    return found.select("doc_id", *[of(k) for k in KINDS], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *[of(k) for k in KINDS[:-1]], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), of("guess"))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.common import text_of
+from pennant.llm.common import kept, text_of
 
 MAGIC = 0x31_53_44_49_4E_4B_4F_54  # "TOKNIDS1" in the file's byte order
 #: Tokens after which a file is closed; a document is never split.
@@ -36,7 +36,6 @@ PIECE = re.compile(r"\s*\S+|\s+")
 REMEMBERED, TOGETHER = 1 << 19, 100
 
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]  # chunks, bitmap words, set bits before each word
-_encoders: dict[int, "Encoder"] = {}
 
 
 class Encoder:
@@ -59,11 +58,8 @@ class Encoder:
 
 
 def encoder(tokenizer: str) -> Encoder:
-    """The encoder of a tokenizer's JSON description, kept for the worker's lifetime."""
-    key = zlib.crc32(tokenizer.encode())
-    if key not in _encoders:
-        _encoders[key] = Encoder(tokenizer)
-    return _encoders[key]
+    """The encoder of a tokenizer's JSON description, made once for each worker."""
+    return kept(f"tokenizer {zlib.crc32(tokenizer.encode())}", lambda: Encoder(tokenizer))
 
 
 def levels_of(ids: np.ndarray) -> list[Level]:
