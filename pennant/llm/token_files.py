@@ -44,16 +44,22 @@ class Encoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := list(set(chain.from_iterable(pieces)).difference(self.known)):
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(new)), "right")).tolist()
-            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            [found] = self.tokenizer.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            # A piece's tokens end where as many bytes have been read as the pieces so far have.
+            ends = np.cumsum([len(piece.encode()) for piece in new])
+            ends = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()
+            self.known.update(zip(new, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
 
 
