@@ -47,17 +47,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (partition pruned), or None before the first."""
-    if not path_exists(spark, path):
-        return None
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None  # only batches that wrote no rows so far
-    return stored.where(F.col("batch_id") < batch_id)
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state on disk, beyond what memory holds."""
+    session = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Else every partition of the state reserves four megabytes of disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    return session
 
 
 def read_sink(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streaming ingest of raw leader rows into the leaders table, and running counts.
 
-Rows are cleaned per micro-batch exactly as ``build_leaders`` cleans a whole
-table.  An entry equal to one an earlier batch already wrote (same six
-cleaned columns, null equal to null, not larger src_order) is not written
-again.  The check is an anti join against earlier batches; the ingest table
-is partitioned by year, and only the seasons present in the batch are read.  Reading the table back keeps the smallest src_order
-per entry, which makes the result independent of batch boundaries and of
-arrival order.
+Rows are cleaned exactly as ``build_leaders`` cleans a whole table.  A keyed
+state store on disk remembers the smallest src_order of every entry ever seen
+(same six cleaned columns, null equal to null), so a batch passes on just the
+entries that are new, or come with a smaller src_order than before, and never
+reads what earlier batches wrote.  Reading the table back keeps the smallest
+src_order per entry, which makes the result independent of batch boundaries and
+of arrival order.
 """
 
 from __future__ import annotations
@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import vocab
-from pennant.operators.cleaning import build_leaders
-from pennant.streaming.common import earlier_batches, read_sink, run, stream_source, write_batch_once
+from pennant.operators.cleaning import valid_entries
+from pennant.streaming.common import read_sink, run, state_session, stream_source, write_batch_once
 
 
-def new_entries(batch: DataFrame, aliases: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """The batch's cleaned entries that no earlier batch wrote with an equal or smaller src_order."""
-    return unseen_entries(build_leaders(batch, aliases), target, batch_id)
+def first_entries(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The cleaned entries of a stream of raw rows with their smallest src_order so far, and whether it ``is_new``.
+
+    All rows of a batch share one timestamp, which the state keeps beside the
+    smallest src_order: where it is the current batch's, that row has just come.
+    """
+    arrived = valid_entries(rows, aliases).withColumn("batch_time", F.current_timestamp())
+    seen = arrived.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min(F.struct("src_order", "batch_time")).alias("first"))
+    is_new = F.col("first.batch_time") == F.current_timestamp()
+    return seen.select("first.src_order", *vocab.ENTRY_COLUMNS, is_new.alias("is_new"))
 
 
 def of_same_seasons(stored: DataFrame, entries: DataFrame) -> DataFrame:
@@ -32,20 +39,6 @@ def of_same_seasons(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return stored.where(wanted | F.col("year").isNull() if None in seasons else wanted)
 
 
-def unseen_entries(cleaned: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Cleaned entries that no batch before ``batch_id`` wrote with an equal or smaller src_order."""
-    spark = cleaned.sparkSession
-    before = earlier_batches(spark, target, batch_id)
-    if before is None:
-        return cleaned
-    b = of_same_seasons(before, cleaned).select(*[F.col(c).alias("b_" + c) for c in ("src_order", *vocab.ENTRY_COLUMNS)])
-    cond = F.lit(True)
-    for c in vocab.ENTRY_COLUMNS:
-        cond = cond & cleaned[c].eqNullSafe(b["b_" + c])
-    cond = cond & (b["b_src_order"] <= cleaned["src_order"])
-    return cleaned.join(b, cond, "left_anti")
-
-
 ENTRY_SCHEMA = ("src_order long, year int, league string, statistic string, player string, "
                 "team string, value double, batch_id long")
 
@@ -67,25 +60,34 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return out.select("src_order", *vocab.ENTRY_COLUMNS)
 
 
-def start_leader_ingest(spark: SparkSession, source: str, aliases: DataFrame, target: str,
-                        checkpoint: str,
-                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    """Start the ingest from the raw rows at ``source`` into ``target`` (by default it
-    drains what is available and stops)."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = build_leaders(batch, aliases).persist()
+def start_entry_stream(spark: SparkSession, source: str, aliases: DataFrame, checkpoint: str, handle,
+                       max_files_per_trigger: int | None, trigger: dict | None):
+    """Start a stream that passes each batch's first entries and its id to ``handle``."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.where("is_new").drop("is_new").persist()  # the state is updated once, however often the entries are read
         try:
-            write_entries(unseen_entries(cleaned, target, batch_id), target, batch_id)
+            entries.count()  # also commits the state of a replayed batch, whose output isn't written again
+            handle(entries, batch_id)
         finally:
-            cleaned.unpersist()
+            entries.unpersist()
 
-    return (stream_source(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(write_batch)
+    rows = stream_source(state_session(spark), source, max_files_per_trigger)
+    return (first_entries(rows, aliases).writeStream.outputMode("update")
+            .foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
+def start_leader_ingest(spark: SparkSession, source: str, aliases: DataFrame, target: str,
+                        checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Start the ingest from the raw rows at ``source`` into ``target`` (by default it
+    drains what is available and stops)."""
+    return start_entry_stream(spark, source, aliases, checkpoint,
+                              lambda entries, batch_id: write_entries(entries, target, batch_id), max_files_per_trigger, trigger)
+
+
 def ingest_leader_stream(spark: SparkSession, source: str, aliases: DataFrame, target: str,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest until the source is drained and return the leaders table."""
@@ -106,31 +108,22 @@ def start_season_counts(spark: SparkSession, source: str, aliases: DataFrame, en
                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Stream raw rows, keep the de-duplicated entries, and refresh counts of the touched seasons.
 
-    After each batch only the (year, league) groups present in the batch are
+    After each batch only the (year, league) groups with new entries are
     recounted, from the entries table pruned to those years, and written as
     that batch's folder of the counts table.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = build_leaders(batch, aliases).persist()
+    def count(entries: DataFrame, batch_id: int) -> None:
+        write_entries(entries, entries_path, batch_id)
+        touched = entries.select("year", "league").distinct()
         try:
-            write_entries(unseen_entries(cleaned, entries_path, batch_id), entries_path, batch_id)
-            touched = cleaned.select("year", "league").distinct()
-            try:
-                stored = spark.read.parquet(entries_path)
-            except AnalysisException:
-                return  # no entry has been stored yet, so there is nothing to count
-            current = of_same_seasons(stored.where(F.col("batch_id") <= batch_id), cleaned)
-            entries = current.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
-            counts = season_counts(entries).join(touched, ["year", "league"], "left_semi")
-            write_batch_once(counts, counts_path, batch_id)
-        finally:
-            cleaned.unpersist()
-
-    return (stream_source(spark, source, max_files_per_trigger).writeStream
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+            stored = entries.sparkSession.read.parquet(entries_path)
+        except AnalysisException:
+            return  # no entry has been stored yet, so there is nothing to count
+        current = of_same_seasons(stored.where(F.col("batch_id") <= batch_id), entries)
+        known = current.groupBy(*vocab.ENTRY_COLUMNS).agg(F.min("src_order").alias("src_order"))
+        write_batch_once(season_counts(known).join(touched, ["year", "league"], "left_semi"), counts_path, batch_id)
+
+    return start_entry_stream(spark, source, aliases, checkpoint, count, max_files_per_trigger, trigger)
 
 
 def read_latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:

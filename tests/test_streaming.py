@@ -1,7 +1,6 @@
 """Streaming jobs: results after stops and restarts equal the batch results."""
 
 import os
-import re
 import time
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pennant.sources import tables
 from pennant.streaming import leaders as sl
 from pennant.streaming import pages as sp
 from pennant.streaming import volume as sv
-from pennant.streaming.common import run, write_batch_once
+from pennant.streaming.common import run
 
 FIRST_ARRIVAL = time.time() - 100_000
 
@@ -52,28 +51,24 @@ def test_leader_ingest_survives_restarts(spark, small, tmp_path):
     assert stored.count() == want.count()
 
 
-def test_replayed_batch_is_written_once(spark, small, tmp_path):
-    rows = tables.leader_rows(spark, small)
-    al = tables.team_aliases(spark, small)
-    target = str(tmp_path / "leaders")
-    middle = rows.agg(F.percentile_approx("src_order", 0.5)).first()[0]
-    first, second = rows.where(F.col("src_order") <= middle), rows.where(F.col("src_order") > middle)
-    write_batch_once(sl.new_entries(first, al, target, 0), target, 0, ("year",))
-    write_batch_once(sl.new_entries(second, al, target, 1), target, 1, ("year",))
-    stored_once = spark.read.parquet(target).count()
-    write_batch_once(sl.new_entries(second, al, target, 1), target, 1, ("year",))
-    assert spark.read.parquet(target).count() == stored_once == build_leaders(rows, al).count()
-    assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(build_leaders(rows, al))
+def test_out_of_order_batches_keep_smallest_src_order(spark, small, tmp_path):
+    src = _sorted_table(tables.table_path(small, "leader_rows"), "src_order")
+    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "leaders"), str(tmp_path / "ckpt")
+    al, n = tables.team_aliases(spark, small), src.num_rows
+    backwards = src.take(list(range(n - 1, -1, -1)))
+    _land(backwards, land, 0, n, n // 4)
+    run(sl.start_leader_ingest(spark, land, al, target, ckpt, max_files_per_trigger=1))
+    assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(build_leaders(tables.leader_rows(spark, small), al))
 
 
-def test_out_of_order_batches_keep_smallest_src_order(spark, small, tmp_path):
-    rows = tables.leader_rows(spark, small)
-    al = tables.team_aliases(spark, small)
-    target = str(tmp_path / "leaders")
-    odd, even = rows.where(F.col("src_order") % 2 == 1), rows.where(F.col("src_order") % 2 == 0)
-    write_batch_once(sl.new_entries(odd, al, target, 0), target, 0, ("year",))
-    write_batch_once(sl.new_entries(even, al, target, 1), target, 1, ("year",))
-    assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(build_leaders(rows, al))
+def test_a_batch_reads_no_earlier_entries(spark, small, tmp_path):
+    src = _sorted_table(tables.table_path(small, "leader_rows"), "src_order")
+    land, target, ckpt = str(tmp_path / "land"), str(tmp_path / "leaders"), str(tmp_path / "ckpt")
+    _land(src, land, 0, 900, 300)
+    query = sl.start_leader_ingest(spark, land, tables.team_aliases(spark, small), target, ckpt, max_files_per_trigger=1)
+    run(query)
+    plan = query._jsq.explainInternal(True)
+    assert "StateStoreRestore" in plan and "leaders" not in plan, plan[-3000:]
 
 
 def test_season_counts_stream(spark, small, tmp_path):
@@ -178,13 +173,3 @@ def test_ingest_after_an_empty_first_batch(spark, small, tmp_path):
     run(sl.start_leader_ingest(spark, land, al, target, ckpt))
     want = build_leaders(tables.leader_rows(spark, small), al)
     assert sorted_rows(sl.read_ingested(spark, target)) == sorted_rows(want)
-
-
-def test_only_the_batchs_seasons_are_read(spark, small, tmp_path):
-    target = str(tmp_path / "leaders")
-    entries = build_leaders(tables.leader_rows(spark, small), tables.team_aliases(spark, small))
-    sl.write_entries(entries, target, 0)
-    season = entries.first().year
-    one = entries.where(F.col("year") == season)
-    plan = sl.unseen_entries(one, target, 1)._jdf.queryExecution().executedPlan().toString()
-    assert any("year" in filters and str(season) in filters for filters in re.findall(r"PartitionFilters: \[(.*?)\]", plan))
