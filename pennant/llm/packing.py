@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,43 +101,45 @@ def token_pieces(docs: DataFrame, ranks_file: bytes, capacity: int = 2048, separ
 
 
 def fillings(counts: np.ndarray, room: int, width: int, tries: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the lengths in ``counts``, least waste first.
+    """Undominated ways to fill ``room`` from the lengths in ``counts``, least waste first, ``width`` at most.
 
     A filling is dominated when another available length still fits beside it
-    or could replace one of its lengths by a longer one.  The search stops at
-    the first filling without waste, which dominates all others, or after
-    ``tries`` partial fillings.
+    or could replace one of its lengths by a longer one.  Every length is tried
+    in every place, longest first.  The search stops at the first filling
+    without waste, which dominates all others, or after ``tries`` steps.
     """
     found: dict[tuple[int, ...], int] = {}
-    lengths = np.flatnonzero(counts[:room + 1])
-    if not len(lengths):
-        return [()]
-    smallest, visited = int(lengths[0]), 0
+    lengths = np.flatnonzero(counts[:room + 1]).tolist()
 
     def dominated(chosen: tuple[int, ...], waste: int) -> bool:
         return any(counts[y] > chosen.count(y) for x in set(chosen) for y in range(x + 1, min(x + waste, room) + 1))
 
-    stack = [((), room, room)]
-    while stack and visited < tries:
+    stack = [((), room, room)]  # chosen so far, what is left, the longest that may follow
+    while stack and (tries or not found):
         chosen, left, limit = stack.pop()
-        visited += 1
-        if left <= limit and counts[left] > chosen.count(left) and left:
+        tries = max(tries - 1, 0)
+        if 0 < left <= limit and counts[left] > chosen.count(left):
             return [(*chosen, left)]
-        fits = [int(x) for x in lengths[:np.searchsorted(lengths, min(left, limit), "right")][-width:]
-                if counts[x] > chosen.count(int(x))]
-        if left < smallest or not fits:
-            if not dominated(chosen, left):
-                found[chosen] = left
-            continue
-        stack += [((*chosen, x), left - x, x) for x in fits]
-    if not found:  # the tries ran out on the way down: take the longest that fits, again and again
-        chosen, left = (), room
-        while len(fit := [x for x in lengths[lengths <= left] if counts[x] > chosen.count(int(x))]):
-            chosen, left = (*chosen, int(fit[-1])), left - int(fit[-1])
-        found[chosen] = left
+        at = bisect_right(lengths, min(left, limit)) - 1
+        while at >= 0 and counts[lengths[at]] <= chosen.count(lengths[at]):
+            at -= 1
+        if at >= 0:
+            stack += [(chosen, left, lengths[at] - 1), ((*chosen, lengths[at]), left - lengths[at], lengths[at])]
+        elif not dominated(chosen, left):
+            found[chosen] = left
     return sorted(found, key=found.get)[:width]
 
 
+def fewest_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no plan can beat.
+
+    All tokens must fit, and of pieces longer than a (k + 1)th of a sequence at most k fit in one.
+    """
+    longer = np.cumsum(counts[::-1])[::-1]  # pieces of at least each length
+    by_size = [-(-int(longer[capacity // (k + 1) + 1]) // k) for k in range(1, capacity)]
+    return max(-(-int((np.arange(len(counts)) * counts).sum()) // capacity), *by_size, 0)
+
+
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """The incumbent to beat: always take the longest piece, then the longest that still fits."""
     counts, plan = counts.copy(), []
@@ -155,7 +158,7 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return plan
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, width: int = 4, tries: int = 400,
+def plan_sequences(counts: np.ndarray, capacity: int, width: int = 4, tries: int = 2_000,
                    nodes: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Fillings and how often each is used, for ``counts[n]`` pieces of each length ``n``.
 
@@ -168,7 +171,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, width: int = 4, tries: int
     total = int((np.arange(len(counts)) * counts).sum())
     best = best_fit(counts, capacity)
     used = sum(n for _, n in best)
-    fewest = -(-total // capacity)
+    fewest = fewest_sequences(counts, capacity)
     stack = [(counts.astype(np.int64), (), 0, 0)]  # counts left, plan as a linked list, sequences, waste
     while stack and used > fewest and nodes:
         nodes -= 1
