@@ -2,13 +2,17 @@
 
 A document's words, symbols and repetitions are counted with built-in
 functions.  For every language and source, the minimum-covariance-determinant
-method estimates where most documents lie: it starts from medians, then
-repeatedly takes mean and covariance of the closest three quarters.  Documents
-far from there, by Mahalanobis distance, are rejected.
+method estimates where most documents lie.  From several starts it repeatedly
+takes mean and covariance of the closest three quarters, until the covariance's
+determinant stops falling, and the start with the smallest determinant wins.
+Documents far from there, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,27 +85,40 @@ def factored(groups: DataFrame, names: list[str]) -> DataFrame:
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             groups = groups.withColumn(f"l_{i}_{j}", F.sqrt(value) if i == j else value / F.col(f"l_{j}_{j}"))
-    return groups.select("kind", *[f"mean_{i}" for i in range(len(names))],
+    det = reduce(mul, [F.col(f"l_{i}_{i}") ** 2 for i in range(len(names))])
+    return groups.select("kind", det.alias("determinant"), *[f"mean_{i}" for i in range(len(names))],
                          *[f"l_{i}_{j}" for i in range(len(names)) for j in range(i + 1)])
 
 
-def estimates(rows: DataFrame, names: list[str], steps: int = 3, share: float = 0.75) -> DataFrame:
-    """Per group (``kind``): mean and Cholesky factor of the ``share`` of its rows that lie closest together."""
-    medians = rows.groupBy("kind").agg(
+def estimates(rows: DataFrame, names: list[str], share: float = 0.75, starts: int = 5) -> DataFrame:
+    """Per group (``kind``): mean and Cholesky factor of the ``share`` of its rows that lie closest together.
+
+    The first start is the median of the group, the others those of parts of
+    it, dealt by hash.  All starts of all groups take their steps together.
+    """
+    start = F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))
+    trials = rows.select("kind", *names, start.alias("start"))
+    in_start = (F.col("start") == 0) | (F.pmod(F.xxhash64("start", *names), F.lit(4)) == 0)
+    trials = trials.select(F.concat_ws(" ", "start", "kind").alias("kind"), *names, in_start.alias("in_start"))
+    found = trials.where("in_start").groupBy("kind").agg(
         *[F.percentile_approx(n, 0.5).alias(f"mean_{i}") for i, n in enumerate(names)])
     for i in range(len(names)):
         for j in range(i + 1):
-            medians = medians.withColumn(f"cov_{i}_{j}", F.lit(0.0))
-    found = stored(factored(medians, names), "group_estimates")
-    for _ in range(steps):
-        near = join_summary(rows, found, "kind").select("kind", *names, distance(names).alias("far"))
+            found = found.withColumn(f"cov_{i}_{j}", F.lit(0.0))
+    found = stored(factored(found, names).withColumn("determinant", F.lit(float("inf"))), "group_estimates")
+    while True:
+        near = join_summary(trials, found, "kind").select("kind", *names, distance(names).alias("far"))
         limits = stored(near.groupBy("kind").agg(F.percentile_approx("far", share).alias("limit")), "group_limits")
         core = join_summary(near, limits, "kind").where("far <= limit")
         moments = core.groupBy("kind").agg(
             *[F.avg(n).alias(f"mean_{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
-        found = stored(factored(moments, names), "group_estimates")
-    return found
+        before, found = found.select("kind", F.col("determinant").alias("before")), stored(factored(moments, names), "group_estimates")
+        if found.join(before, "kind").where(F.col("determinant") < 0.99 * F.col("before")).isEmpty():
+            break
+    found = found.withColumn("kind", F.expr("substring(kind, 2 + length(substring_index(kind, ' ', 1)))"))
+    return stored(found.groupBy("kind").agg(F.min_by(F.struct(*found.columns[1:]), "determinant").alias("best"))
+                  .select("kind", "best.*"), "group_estimates")
 
 
 def apply_rules(docs: DataFrame, least_words: int = 20, most_repeated: int = 30, cutoff: float = 60.0) -> DataFrame:
