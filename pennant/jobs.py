@@ -507,7 +507,7 @@ def franchise_leader_share(spark, folder):
 
 def record_progression(spark, folder):
     """When each league's highest figure in a statistic was set, by whom, and how long it stood."""
-    return honours.record_progression(_clean_events(spark, folder))
+    return honours.record_progression(_stored_entries(spark, folder))
 
 
 def triple_crown_seasons(spark, folder):

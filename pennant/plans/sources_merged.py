@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant import vocab
 from pennant.functions.numbers import parse_number
-from pennant.operators.cleaning import valid_entries, valid_loaded_entries
+from pennant.operators.cleaning import drop_null_keys, valid_entries, valid_loaded_entries
 from pennant.plans.imports import header_field, with_file_parts
 from pennant.plans.pages import extract_leader_rows
 from pennant.plans.storage import publication, write_verified
@@ -24,7 +24,7 @@ def dropped_entries(lines: DataFrame) -> DataFrame:
     scanned = with_file_parts(csv_scan(lines)).where((F.col("base") == "events.csv") & (F.size("fields") == F.size("header")))
     entries = scanned.select(*[header_field(c).alias(c) for c in vocab.ENTRY_COLUMNS])
     year = parse_number(F.col("year"))
-    return entries.withColumn("year", F.when(year % 1 == 0, year.try_cast("int"))).where("year IS NOT NULL")
+    return drop_null_keys(entries.withColumn("year", F.when(year % 1 == 0, year.try_cast("int"))), ["year", "statistic", "player"])
 
 
 def consolidate_leader_sources(pages: DataFrame, rows: DataFrame, events: DataFrame, lines: DataFrame,
