@@ -45,7 +45,7 @@ def test_csv_export_round_trip(spark, odd):
 def test_named_query_runs_each_preset(spark, small):
     ev, pl = tables.stat_events(spark, small), tables.season_players(spark, small)
     for name in presets.PRESETS:
-        assert presets.run_preset(name, ev, pl).count() >= 0
+        assert sorted_rows(presets.run_preset(name, ev, pl)) == sorted_rows(getattr(jobs, name)(spark, small)), name
     assert sorted_rows(jobs.run_named_query(spark, small)) == sorted_rows(jobs.top_hr(spark, small))
 
 
