@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators import cleaning, reshape, teams
-from pennant.plans import analysis, batch, honours, imports, pages, presets, reports, sources_merged, storage
+from pennant.plans import (analysis, batch, dashboard, drops_merged, honours, imports, names_unified, page_history, pages, presets,
+                           reports, sources_merged, storage)
 from pennant.session import stored, work_path
 from pennant.sources import tables as t
 from pennant.sources.csv_lines import csv_scan as _csv_scan
@@ -201,6 +202,23 @@ def consolidate_leader_sources(spark, folder, root=None):
         t.import_lines(spark, folder), t.team_aliases(spark, folder), root or work_path(spark, "all_leaders"))
 
 
+def backfill_seasons(spark, folder, root=None, start=2000, end=2023):
+    """Scrape the seasons ``start`` to ``end`` again and replace just those in the stored tables."""
+    return page_history.backfill_seasons(
+        t.leader_pages(spark, folder), t.stat_events(spark, folder), t.season_players(spark, folder), t.team_aliases(spark, folder),
+        root or work_path(spark, "backfill"), int(start), int(end))
+
+
+def leader_entry_history(spark, folder, root=None):
+    """When each leader entry appeared on its page and when it vanished, for reports as of any date."""
+    return page_history.leader_entry_history(t.leader_pages(spark, folder), root or work_path(spark, "entry_history"))
+
+
+def refresh_dashboard(spark, folder, root=None):
+    """The whole project in one go: stored pages in, tables and every dashboard panel out."""
+    return dashboard.refresh_dashboard(t.leader_pages(spark, folder), t.team_aliases(spark, folder), root or work_path(spark, "dashboard"))
+
+
 # -- CSV drops -----------------------------------------------------------------
 
 def csv_scan(spark, folder):
@@ -225,6 +243,18 @@ def salvage_import_drops(spark, folder, root=None):
                                         root or work_path(spark, "salvaged"))
 
 
+def merge_import_drops(spark, folder, root=None):
+    """Combine the dropped files of all folders into one typed table per file name."""
+    return drops_merged.merge_import_drops(t.import_lines(spark, folder), t.team_aliases(spark, folder),
+                                           root or work_path(spark, "merged_drops"))
+
+
+def club_records_and_leads(spark, folder):
+    """Each club's season record from the dropped standings beside its players' leads."""
+    return drops_merged.club_records_and_leads(t.import_lines(spark, folder), _clean_events(spark, folder),
+                                               t.team_aliases(spark, folder))
+
+
 # -- presets and lookups ---------------------------------------------------
 
 def top_hr(spark, folder):
@@ -396,6 +426,12 @@ def filter_domains(spark, folder, root=None):
     return reports.filter_domains(stored(_player_seasons(spark, folder, root), "player_seasons"), t.stat_events(spark, folder))
 
 
+def run_dashboard_selections(spark, folder, root=None, selections=dashboard.DEFAULT_SELECTIONS, stats=("home_runs", "batting_avg")):
+    """The whole dashboard for each of a list of filter selections, with the headline figures of each."""
+    return dashboard.run_dashboard_selections(stored(_player_seasons(spark, folder), "player_seasons"), t.stat_events(spark, folder),
+                                              root or work_path(spark, "selections"), selections, stats)
+
+
 # -- analyses ---------------------------------------------------------------------
 
 def season_stat_leaders(spark, folder):
@@ -453,6 +489,12 @@ def name_variant_groups(spark, folder):
     return analysis.name_variant_groups(t.stat_events(spark, folder), t.season_players(spark, folder))
 
 
+def unify_player_names(spark, folder, root=None):
+    """One name for each player in all tables, so that careers split by spelling count as one."""
+    return names_unified.unify_player_names(t.stat_events(spark, folder), t.season_players(spark, folder), t.team_aliases(spark, folder),
+                                            root or work_path(spark, "unified_names"))
+
+
 def approx_distinct_players(spark, folder):
     """Estimated distinct leader players per season and league."""
     return analysis.approx_distinct_players(t.stat_events(spark, folder))

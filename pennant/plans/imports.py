@@ -49,8 +49,20 @@ def unusable_headers(scanned: DataFrame) -> DataFrame:
         F.max((F.size(F.array_distinct(names)) < F.size(names)).cast("int")).cast("boolean").alias("unusable"))
 
 
-def _parses(field: Column) -> Column:
-    return strip_text(field).rlike(NUMBER_PATTERN)
+def field_counts(field: Column) -> list[Column]:
+    """Aggregates that decide a column's type: its fields that are not null, that parse, and that parse to a fraction."""
+    parsed = strip_text(field).rlike(NUMBER_PATTERN)
+    value = F.when(parsed, strip_text(field).try_cast("double"))
+    return [F.count(field).alias("non_null"), F.count_if(parsed).alias("parsed"), F.count_if(value % 1 != 0).alias("fractional")]
+
+
+def half_parses() -> list[Column]:
+    """``inferred_type, non_null, nulls_added`` of a column, from its ``field_counts``."""
+    numeric = (F.col("parsed") >= 1) & (F.col("parsed") * 2 >= F.col("non_null"))
+    kind = (F.when(numeric & (F.col("fractional") == 0), F.lit("BIGINT"))
+             .when(numeric, F.lit("DOUBLE")).otherwise(F.lit("STRING")))
+    return [kind.alias("inferred_type"), F.col("non_null").cast("bigint").alias("non_null"),
+            F.when(numeric, F.col("non_null") - F.col("parsed")).otherwise(F.lit(0)).cast("bigint").alias("nulls_added")]
 
 
 def infer_types(scanned: DataFrame) -> DataFrame:
@@ -72,28 +84,13 @@ def infer_types(scanned: DataFrame) -> DataFrame:
     cells = (scanned.select("file_name", "header", ragged_line.alias("ragged"),
                             F.posexplode("fields").alias("pos", "field"))
                     .withColumn("column_name", F.try_element_at(F.col("header"), (F.col("pos") + 1).cast("int"))))
-    parsed = _parses(F.col("field"))
-    value = F.when(parsed, strip_text(F.col("field")).try_cast("double"))
     # column_name is fixed by (file, position), so grouping on it keeps the
     # same groups while carrying the name through a hash aggregate.
     stats = cells.groupBy("file_name", "pos", "column_name").agg(
-        F.count("field").alias("non_null"),
-        F.sum(F.when(F.col("field").isNotNull() & parsed, 1).otherwise(0)).alias("parsed"),
-        F.sum(F.when(value.isNotNull() & (value % 1 != 0), 1).otherwise(0)).alias("fractional"),
-        F.max("ragged").alias("ragged"),
-    )
+        *field_counts(F.col("field")), F.max("ragged").alias("ragged"))
     ragged_files = stats.groupBy("file_name").agg(F.max("ragged").alias("file_ragged"))
     j = stats.join(ragged_files.where(F.col("file_ragged") == 0), "file_name", "left_semi")
-    numeric = (F.col("parsed") >= 1) & (F.col("parsed") * 2 >= F.col("non_null"))
-    kind = (F.when(numeric & (F.col("fractional") == 0), F.lit("BIGINT"))
-             .when(numeric, F.lit("DOUBLE")).otherwise(F.lit("STRING")))
-    return j.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("position"),
-        "column_name",
-        kind.alias("inferred_type"),
-        F.col("non_null").cast("bigint").alias("non_null"),
-        F.when(numeric, F.col("non_null") - F.col("parsed")).otherwise(F.lit(0)).cast("bigint").alias("nulls_added"),
-    )
+    return j.select("file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name", *half_parses())
 
 
 def header_field(name: str) -> Column:
@@ -102,11 +99,12 @@ def header_field(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
-def clean_event_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_event_lines(scanned: DataFrame, aliases: DataFrame, within=("file_name",)) -> DataFrame:
     """Rows of events files cleaned as leader rows are: labels, players, numbers, teams, repeats.
 
-    Keeps ``folder, file_name, header, fields`` plus the six cleaned entry
-    columns (value as a number, team folded).
+    Keeps ``folder, header, fields`` and the columns of ``within``, the range in
+    which repeats count as one, plus the six cleaned entry columns (value as a
+    number, team folded).
     """
     ev = scanned.select(
         "folder", "file_name", "header", "fields",
@@ -116,17 +114,17 @@ def clean_event_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
         & ~junk_player(F.col("player"))
         & F.coalesce(parse_number(F.col("value")) != 0, F.lit(False)))
     kept = map_team(kept.withColumn("value", parse_number(F.col("value"))), aliases)
-    keys = ["file_name", *vocab.ENTRY_COLUMNS]
+    keys = [*within, *vocab.ENTRY_COLUMNS]
     first = F.min(F.struct("header", "fields", "folder")).alias("r")
     return kept.groupBy(*keys).agg(first).select("r.folder", *keys, "r.header", "r.fields")
 
 
-def clean_player_lines(scanned: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rows of players files: junk names dropped, teams folded, one row per season, league and name."""
+def clean_player_lines(scanned: DataFrame, aliases: DataFrame, within=("file_name",)) -> DataFrame:
+    """Rows of players files: junk names dropped, teams folded, one row per season, league and name ``within`` a file."""
     pl = scanned.select("folder", "file_name", "header", "fields",
                         *[header_field(c).alias(c) for c in ("year", "league", "player_name", "team")])
     kept = map_team(pl.where(~junk_player(F.col("player_name"))), aliases)
-    keys = ["file_name", "year", "league", "player_name"]
+    keys = [*within, "year", "league", "player_name"]
     first = F.min(F.struct("team", "header", "fields", "folder")).alias("r")
     return kept.groupBy(*keys).agg(first).select("r.folder", *keys, "r.team", "r.header", "r.fields")
 
@@ -168,6 +166,15 @@ def import_report(lines: DataFrame, aliases: DataFrame, scanned: DataFrame | Non
         F.when(error.isNull(), rows).cast("bigint").alias("rows"), error.alias("error"))
 
 
+def typed_field(field: Column, kind: str) -> Column:
+    """A field as the inferred type; what doesn't parse in a numeric column is null."""
+    text = field.cast("string")
+    if kind == "STRING":
+        return text
+    number = parse_number(text, remove_commas=False)
+    return number.try_cast("bigint") if kind == "BIGINT" else number
+
+
 def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     """Cast a file's fields to the inferred ``(column_name, type)`` list.
 
@@ -177,13 +184,7 @@ def typed_table(rows: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
     cols = []
     for i, (name, kind) in enumerate(types, start=1):
         cleaned = name in rows.columns and name not in OWN_COLUMNS
-        f = F.col(name) if cleaned else F.try_element_at(F.col("fields"), F.lit(i))
-        if kind == "BIGINT":
-            cols.append(parse_number(f.cast("string"), remove_commas=False).try_cast("bigint").alias(name))
-        elif kind == "DOUBLE":
-            cols.append(parse_number(f.cast("string"), remove_commas=False).alias(name))
-        else:
-            cols.append(f.cast("string").alias(name))
+        cols.append(typed_field(F.col(name) if cleaned else F.try_element_at(F.col("fields"), F.lit(i)), kind).alias(name))
     return rows.select(F.col("folder").alias(PARTITION), *cols)
 
 
@@ -234,6 +235,19 @@ def write_import_tables(spark: SparkSession, lines: DataFrame, aliases: DataFram
     return report
 
 
+def is_sound() -> Column:
+    """Whether a scanned line has as many fields as its file's header."""
+    return F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
+
+
+def without_malformed(scanned: DataFrame, quarantine: str) -> DataFrame:
+    """The sound lines; the others are written to ``quarantine`` as they were dropped, with both field counts."""
+    expected = F.when(F.col("header").isNotNull(), F.size("header"))
+    write_verified(scanned.where(~is_sound()).select("file_name", "line_no", "line", expected.cast("long").alias("expected"),
+                                                     F.size("fields").cast("long").alias("found")), quarantine)
+    return scanned.where(is_sound()).drop("line")
+
+
 def salvage_import_drops(lines: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Import the sound lines of every file, and set aside those whose field count differs from the header's.
 
@@ -248,12 +262,8 @@ def salvage_import_drops(lines: DataFrame, aliases: DataFrame, root: str) -> Dat
     spark = lines.sparkSession
     with publication(spark, root) as target:
         scanned = stored(with_file_parts(csv_scan(lines, "line")), "csv_rows")
-        found = F.size("fields")
-        expected = F.when(F.col("header").isNotNull(), F.size("header"))
-        sound = found.eqNullSafe(expected)
-        write_verified(scanned.where(~sound).select("file_name", "line_no", "line", expected.cast("long").alias("expected"),
-                                                    found.cast("long").alias("found")), f"{target}/quarantine")
-        good = scanned.where(sound).drop("line")
+        sound = is_sound()
+        good = without_malformed(scanned, f"{target}/quarantine")
         counts = scanned.groupBy("folder", F.regexp_replace("base", r"\.csv$", "").alias("table_name")).agg(
             F.count_if(sound).alias("lines_loaded"), F.count_if(~sound).alias("lines_set_aside"))
         report = import_report(lines, aliases, good).join(counts, ["folder", "table_name"], "left")

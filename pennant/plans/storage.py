@@ -252,6 +252,15 @@ def scrape_pages_to_tables(pages: DataFrame, aliases: DataFrame, root: str) -> D
         "table_name string, path string, rows long")
 
 
+def write_current_rows(pages: DataFrame, target: str) -> DataFrame:
+    """Write the screened rows of each page's latest successful fetch, and how many each one holds; return the rows."""
+    chosen = latest_fetches(pages)
+    rows = write_screened_rows(pages.join(chosen, "page_id", "left_semi"), f"{target}/screened_rows")
+    found = rows.groupBy("page_id").agg(F.count("*").alias("rows_found"))
+    write_verified(chosen.join(found, "page_id", "left").fillna(0, ["rows_found"]), f"{target}/page_rows")
+    return rows
+
+
 def current_page_leaders(pages: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Rebuild the leaders and player-season tables from each page's latest successful fetch.
 
@@ -263,10 +272,7 @@ def current_page_leaders(pages: DataFrame, aliases: DataFrame, root: str) -> Dat
     """
     spark = pages.sparkSession
     with publication(spark, root) as target:
-        chosen = latest_fetches(pages)
-        rows = write_screened_rows(pages.join(chosen, "page_id", "left_semi"), f"{target}/screened_rows")
+        rows = write_current_rows(pages, target)
         write_verified(build_leaders(rows, aliases, "page_id"), f"{target}/leaders")
         write_verified(build_players(rows, aliases), f"{target}/players")
-        found = rows.groupBy("page_id").agg(F.count("*").alias("rows_found"))
-        write_verified(chosen.join(found, "page_id", "left").fillna(0, ["rows_found"]), f"{target}/page_rows")
     return spark.read.parquet(f"{target}/leaders")

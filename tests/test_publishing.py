@@ -1,31 +1,14 @@
 """Jobs that publish several tables as one version: pages, dropped files, report batches and merged sources."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import aliases, sorted_rows
+from helpers import aliases, dropped, fetches, page, sorted_rows
 from pennant import cli, jobs, vocab
 from pennant.operators.cleaning import build_leaders, clean_events
 from pennant.plans import batch, imports, presets, sources_merged, storage
 from pennant.sources import tables
 
-PAGES = "page_id long, url string, year int, league string, fetched_at timestamp, status int, html string"
-LINES = "file_name string, line_no long, line string"
-DAY = dt.datetime(2024, 3, 1)
-
-
-def page(*rows):
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>" for r in rows) + "</table>"
-
-
-def fetches(spark, *rows):
-    """rows: (page_id, url, hours after the first fetch, status, html)."""
-    return spark.createDataFrame([(i, url, 2001, "AL", DAY + dt.timedelta(hours=h), status, html)
-                                  for i, url, h, status, html in rows], PAGES)
-
-
 # Made-up leader rows.
 HR, HITS, WINS = ("Home Runs", "Ann Vale", "Cincinnati", "47"), ("Hits", "Bo Reed", "", "1,200"), ("Wins", "Cy Lund", "Jays", "20")
 FIXED = ("Home Runs", "Ann Vale", "Cincinnati", "48")
@@ -67,10 +50,6 @@ def test_a_run_that_fails_part_way_leaves_all_tables_as_they_were(spark, tmp_pat
     assert [r.home_runs for r in storage.read_published(spark, root, "players").collect()] == [48.0]
 
 
-def dropped(spark, files):
-    return spark.createDataFrame([(f, i, x) for f, xs in files.items() for i, x in enumerate(xs, 1)], LINES)
-
-
 # Made-up drops with malformed lines.
 DROPS = {
     "1/events.csv": ["year,league,statistic,player,team,value", "2001,AL,Home Runs,Ann Vale,Cincinnati,47", "2001,AL,Hits",
