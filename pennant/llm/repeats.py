@@ -13,15 +13,18 @@ candidates together, so the corpus is first dealt into independent shards:
 * Of the rest, each gram's different stretches go to one shard, whose suffixes
   are sorted by ``suffix_order``.  A gram with many stretches is split by where
   in the string it lies, which is the same for equal strings.
+* A gram with so many stretches that even one place in the string holds too many
+  for a task is counted instead of sorted: each of its strings by its digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant.llm.common import kept, text_of
@@ -87,6 +90,13 @@ def index(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(find, "node string, first long, starts long, gram long, content long, again long")
 
 
+def with_stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts that hold wanted stretches, each with a list of them."""
+    lists = stored(wanted.groupBy("node").agg(
+        F.collect_list(F.struct("first", "starts", "gram", "content", "parts")).alias("stretches")), "wanted_stretches")
+    return texts.join(lists, "node").select("text", "stretches")
+
+
 def cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted stretches, split into parts by where the gram lies in each string."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,9 +117,7 @@ def cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                              for a, b in zip(cuts, [*cuts[1:], s["starts"]])]
             yield pd.DataFrame(rows, columns=["gram", "content", "part", "skip", "data"])
 
-    lists = stored(wanted.groupBy("node").agg(
-        F.collect_list(F.struct("first", "starts", "gram", "content", "parts")).alias("stretches")), "wanted_stretches")
-    return texts.join(lists, "node").select("text", "stretches") \
+    return with_stretches(texts, wanted) \
         .mapInPandas(read, "gram long, content long, part long, skip long, data binary") \
         .dropDuplicates(["gram", "content", "part", "skip"])
 
@@ -149,16 +157,38 @@ def sort_shards(pieces: DataFrame, length: int) -> DataFrame:
         .mapInPandas(shards, "gram long, content long, `from` long, `to` long")
 
 
+def counted_strings(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """What ``sort_shards`` gives, for grams with any number of stretches: every string's digest is counted."""
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, stretch_list in zip(batch.text, batch.stretches):
+                data = text.encode()
+                for s in stretch_list:
+                    begin = range(s["first"], s["first"] + s["starts"])
+                    yield pd.DataFrame({"gram": s["gram"], "content": s["content"], "at": range(len(begin)),
+                                        "string": [blake2b(data[b:b + length], digest_size=16).digest() for b in begin]})
+
+    strings = stored(with_stretches(texts, wanted).mapInPandas(digests, "gram long, content long, at long, string binary"), "strings")
+    # Stored, so that the join can split a string that very many stretches hold.
+    repeated = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "repeated_strings")
+    nth = F.row_number().over(Window.partitionBy("gram", "content").orderBy("at"))
+    return strings.join(repeated, "string").withColumn("run", F.col("at") - nth).groupBy("gram", "content", "run") \
+        .agg(F.min("at").alias("from"), (F.max("at") + 1).alias("to")).drop("run")
+
+
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """(node, spans): the repeated strings' starts in each text that has any, as (from, to)."""
     found = stored(index(texts, length), "stretches")
     different = stored(found.groupBy("gram", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("node", "first", "starts")).alias("one"),
         F.max("again").alias("again")), "different_stretches")
-    many = different.groupBy("gram").agg(F.ceil(F.count("*") / STRETCHES).alias("parts"), (F.count("*") + F.max("again")).alias("k")) \
-        .where("k > 1").select("gram", "parts")
+    many = stored(different.groupBy("gram").agg(F.ceil(F.count("*") / STRETCHES).alias("parts"), (F.count("*") + F.max("again")).alias("k")) \
+        .where("k > 1").select("gram", "parts"), "repeated_grams")
     wanted = different.join(many, "gram").select("one.*", "gram", "content", "parts")
-    partly = sort_shards(cut_out(texts, wanted, length), length)
+    crowded = F.col("parts") > length - GRAM + 1  # more parts than places in a string
+    partly = sort_shards(cut_out(texts, wanted.where(~crowded), length), length)
+    if not many.where(crowded).isEmpty():
+        partly = partly.unionByName(counted_strings(texts, wanted.where(crowded), length))
     wholly = different.where("n > 1").select("gram", "content", F.lit(0).cast("long").alias("from"),
                                              F.col("one.starts").alias("to"))
     hits = stored(partly.unionByName(wholly), "repeated_stretches")
