@@ -112,6 +112,20 @@ class TokenFile:
             np.cumsum([0, *(len(ids) for _, ids in documents)]).astype("<u8"),
             np.array([len(chunks) for chunks, _, _ in levels], "<u8"), *chain.from_iterable(levels)))
 
+    def between(self, first: int, end: int) -> np.ndarray:
+        """The tokens from ``first`` to ``end``, read through each level in order."""
+        ids, asked = np.zeros(end - first, "<u4"), np.arange(end - first)
+        for k, (chunks, words, before) in enumerate(self.levels):
+            if not len(asked):
+                break
+            ids[asked] |= chunks[first:first + len(asked)].astype(np.uint32) << np.uint32(8 * k)
+            bits = np.unpackbits(words[first >> 6:(first + len(asked) + 63) >> 6].view(np.uint8), bitorder="little")
+            skipped = first & 63
+            more = bits[skipped:skipped + len(asked)].astype(bool)
+            first = int(before[first >> 6]) + int(np.count_nonzero(bits[:skipped]))
+            asked = asked[more]
+        return ids
+
     def tokens(self, at: np.ndarray) -> np.ndarray:
         """The tokens at any places of the file."""
         ids, asked = np.zeros(len(at), "<u4"), np.arange(len(at))
@@ -182,7 +196,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 f, first = TokenFile(data), 0
                 while first < len(f.doc_ids):  # about 100,000 tokens at a time
                     end = max(first + 1, int(np.searchsorted(f.starts, f.starts[first] + 100_000)) - 1)
-                    ids = f.tokens(np.arange(f.starts[first], f.starts[end])).tobytes()
+                    ids = f.between(int(f.starts[first]), int(f.starts[end])).tobytes()
                     cuts = 4 * (f.starts[first:end + 1] - f.starts[first])
                     yield pd.DataFrame({
                         "doc_id": pd.arrays.IntegerArray(f.doc_ids[first:end].copy(), ~f.known[first:end]),

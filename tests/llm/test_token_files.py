@@ -60,3 +60,10 @@ def test_empty_table(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     token_files.write_tokens(spark.createDataFrame([], SCHEMA), byte_bpe_json(), folder)
     assert token_files.read_documents(spark, folder).count() == 0
+
+
+def test_a_range_holds_the_same_tokens_as_single_reads():
+    ids = np.random.default_rng(5).choice(np.array([0, 7, 255, 256, 50_000, 70_000, 1 << 31], "<u4"), 1000)
+    f = token_files.TokenFile(token_files.TokenFile.build(0, 0, [(1, ids)]))
+    for first, end in ((0, 1000), (0, 0), (63, 64), (64, 65), (1, 129), (640, 1000), (999, 1000), (1000, 1000)):
+        assert f.between(first, end).tolist() == f.tokens(np.arange(first, end)).tolist() == ids[first:end].tolist()
