@@ -40,6 +40,14 @@ def test_pieces_are_encoded_as_the_whole_text(tokenizer):
     assert encoder.ids([""])[0].tolist() == []
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(tokenizer):
+    encoder = token_files.Encoder(byte_bpe_json())
+    texts = ["a word, a word. a word's a word1 a wordé", "it don't a  word;\n word!"]
+    for text, ids in zip(texts, encoder.ids(texts)):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [piece for piece in encoder.known if piece.startswith(" word")] in ([" word", " wordé"], [" wordé", " word"])
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path):
     texts = [(5, "five words are in here"), (3, None), (4, ""), (None, "no id"), (9, "twice"), (9, "twice"), (9, "thrice"),
              (1 << 60, "a far id " * 3000), *((i, f"number {i}") for i in range(100, 160))]
